@@ -13,7 +13,7 @@ DAY_DIGITS = "^[0-9]{8}$"
 
 def parse_day_digits(text: Column) -> Column:
     """``YYYYMMDD`` text as a date; NULL unless it is eight digits forming a real date."""
-    return F.when(text.rlike(DAY_DIGITS), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(text.rlike(DAY_DIGITS), F.try_to_date(text, "yyyyMMdd"))
 
 
 def shard_day(table_suffix: Column) -> Column:

@@ -16,6 +16,8 @@ from covisit.operators import neighbors as nb
 from covisit.operators import profiles as pf
 from covisit.operators import similarity as sim
 from covisit.plans import defaults as D
+from covisit.session import work_dir
+from covisit.sources.stores import read_neighbor_matrix, write_neighbor_matrix
 from covisit.sources.tables import read_table
 
 
@@ -94,5 +96,8 @@ def prune_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.prune_similarities(sim.item_cosine(kept), D.FLOOR)
 
 
-def neighbor_lists_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nb.neighbor_lists(nb.mirror_pairs(cosine_exact(spark, data_dir)))
+def neighbor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact neighbour lists, written as the neighbour matrix files and read back."""
+    path = work_dir(spark, "neighbor_lists") + "/neighbors"
+    write_neighbor_matrix(nb.neighbor_lists(nb.mirror_pairs(cosine_exact(spark, data_dir))), path)
+    return read_neighbor_matrix(spark, path)
