@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 _TWO_POW_53 = float(2 ** 53)
 
 
-def uniform_draw(seed: int, *keys: Column) -> Column:
-    """A value in [0, 1) determined by ``seed`` and ``keys`` only."""
-    hashed = F.xxhash64(F.lit(int(seed)).cast("long"), *keys)
+def uniform_draw(seed, *keys: Column) -> Column:
+    """A value in [0, 1) determined by ``seed`` (an int or a column) and ``keys`` only."""
+    seed_col = seed if isinstance(seed, Column) else F.lit(int(seed))
+    hashed = F.xxhash64(seed_col.cast("long"), *keys)
     return F.shiftrightunsigned(hashed, 11).cast("double") / F.lit(_TWO_POW_53)

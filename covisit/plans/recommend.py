@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from covisit.operators import neighbors as nb
 from covisit.operators import recommend as rc
 from covisit.plans import defaults as D
-from covisit.plans.similarity import cosine_exact, merged_profiles
+from covisit.plans.similarity import cosine_exact, exact_cosine_from_interactions, merged_profiles
 from covisit.sources.tables import read_table
 
 
@@ -64,3 +64,18 @@ def user_top10_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     model = exact_serving_from_profiles(spark, data_dir)
     merged = merged_profiles(spark, data_dir).select("user", "item", "score")
     return rc.recommend_for_profiles(merged, model, rc.DEFAULT_N)
+
+
+def recommend_from_interactions(interactions: DataFrame, key: str = "user", k: int = D.SERVING_CAP,
+                                n: int = rc.DEFAULT_N, min_items: int = D.MIN_ITEMS,
+                                max_items: int | None = D.EXACT_MAX_ITEMS) -> DataFrame:
+    """End to end from weighted interactions ``(key, item, weight)``.
+
+    Exact cosine over profiles of ``min_items..max_items`` items, each
+    item's ``k`` best neighbours as the model, then every profile (with no
+    size filter) scored against the model and cut to its top ``n``.
+    """
+    scores = interactions.groupBy(key, "item").agg(F.sum("weight").alias("score"))
+    sims = exact_cosine_from_interactions(interactions, key, min_items, max_items)
+    model = nb.serving_rows(nb.mirror_pairs(sims), k)
+    return rc.recommend_for_profiles(scores, model, n, key)

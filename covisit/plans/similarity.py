@@ -101,3 +101,16 @@ def neighbor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "neighbor_lists") + "/neighbors"
     write_neighbor_matrix(nb.neighbor_lists(nb.mirror_pairs(cosine_exact(spark, data_dir))), path)
     return read_neighbor_matrix(spark, path)
+
+
+def exact_cosine_from_interactions(interactions: DataFrame, key: str = "user", min_items: int = D.MIN_ITEMS,
+                                   max_items: int | None = D.EXACT_MAX_ITEMS) -> DataFrame:
+    """Exact cosine from raw weighted interactions ``(key, item, weight)``.
+
+    Weights are summed per (key, item) (repeats count), profiles outside
+    ``min_items..max_items`` are dropped whole, and one triangle of the
+    similarity matrix is returned.
+    """
+    scores = interactions.groupBy(key, "item").agg(F.sum("weight").alias("score"))
+    kept = pf.filter_profile_size(scores, min_items, max_items, key=key)
+    return sim.item_cosine(kept.select(key, "item", "score"), key=key)
