@@ -77,20 +77,18 @@ def dimsum_threshold_sweep(spark: SparkSession, data_dir: str, thresholds=SWEEP_
     return out
 
 
-def dimsum_seed_average(spark: SparkSession, data_dir: str, threshold: float = D.THRESHOLD,
-                        seeds: int = SEED_COUNT) -> DataFrame:
-    """Per exact pair: the exact cosine and the mean of unfloored estimates over ``seeds`` seeds.
+def seed_average(kept: DataFrame, threshold: float = D.THRESHOLD, seeds: int = SEED_COUNT) -> DataFrame:
+    """Per exact pair: exact cosine and the mean of unfloored estimates over ``seeds`` seeds.
 
-    All seeds run in one plan: entries are replicated once per seed by a
-    generator and the seed becomes part of the row key, so the work is one
-    job rather than a driver loop.
+    ``kept`` is the size-filtered long form (user, item, score).  All seeds
+    run in one plan: entries are replicated once per seed by a generator and
+    the seed becomes part of the row key, so the work is one job rather than
+    a driver loop.
     """
-    kept = kept_profiles(spark, data_dir).select("user", "item", "score")
     exact = sim.item_cosine(kept)
+    params = sim.sampling_parameters(sim.item_norms(kept), threshold)
     replicated = kept.select(F.explode(F.sequence(F.lit(0), F.lit(seeds - 1))).alias("seed"),
                              "user", "item", "score")
-    norms = sim.item_norms(kept)
-    params = sim.sampling_parameters(norms, threshold)
     joined = replicated.join(params.select("item", "p", "q"), "item")
     draw = uniform_draw(F.col("seed"), F.col("user"), F.col("item"))
     sampled = joined.where((F.col("p") >= 1.0) | (draw < F.col("p"))).select("seed", "user", "item", "score", "q")
@@ -102,3 +100,8 @@ def dimsum_seed_average(spark: SparkSession, data_dir: str, threshold: float = D
             .select("item_a", "item_b", F.col("similarity").alias("exact"),
                     F.coalesce("mean_estimate", F.lit(0.0)).alias("mean_estimate"),
                     F.lit(seeds).alias("seeds")))
+
+
+def dimsum_seed_average(spark: SparkSession, data_dir: str, threshold: float = D.THRESHOLD,
+                        seeds: int = SEED_COUNT) -> DataFrame:
+    return seed_average(kept_profiles(spark, data_dir).select("user", "item", "score"), threshold, seeds)
