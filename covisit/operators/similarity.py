@@ -81,38 +81,28 @@ def sample_entries(entries: DataFrame, params: DataFrame, seed: int = 0, key: st
     return kept.select(*entries.columns, "q", (F.col("score") / F.col("q")).alias("scaled"))
 
 
-def pairs_of(sorted_entries: Column, fields: dict[str, Column] | None = None) -> Column:
-    """All unordered position pairs of an item-sorted array of structs.
-
-    Element ``k`` is paired with every later element, so with items sorted
-    ascending ``item_a < item_b`` holds in each pair.  ``fields`` maps output
-    names to functions of (x, y); the default is the score product.
-    """
-    def pair(x, y):
-        cols = [x["item"].alias("item_a"), y["item"].alias("item_b"),
-                (x["score"].cast("double") * y["score"].cast("double")).alias("product")]
-        for name, fn in (fields or {}).items():
-            cols.append(fn(x, y).alias(name))
-        return F.struct(*cols)
-
-    return F.flatten(F.transform(
-        sorted_entries,
-        lambda x, k: F.transform(F.slice(sorted_entries, k + 2, F.greatest(F.size(sorted_entries), F.lit(1))),
-                                 lambda y: pair(x, y))))
-
-
 def item_pairs(entries: DataFrame, key: str | list[str] = "user", carry_q: bool = False) -> DataFrame:
     """One row per row key and unordered item pair, with the score product.
 
-    Entries must be size-filtered, which bounds each gathered row.  With
-    ``carry_q`` the items' ``q`` values travel with the pair.
+    Entries must be size-filtered, which bounds each gathered row.  Each
+    row's entries are sorted by item; entry ``k`` is paired with the slice
+    after it, so ``item_a < item_b`` holds in string order.  Both steps are
+    generators (``posexplode``, ``explode``), which stay inside whole-stage
+    code generation.  With ``carry_q`` the items' ``q`` values travel with
+    the pair.
     """
     keys = [key] if isinstance(key, str) else list(key)
     fields = ["item", "score"] + (["q"] if carry_q else [])
-    extra = {"q_a": lambda x, y: x["q"], "q_b": lambda x, y: y["q"]} if carry_q else None
     rows = entries.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in fields]))).alias("xs"))
-    return rows.select(*keys, F.inline(pairs_of(F.col("xs"), extra)))
+    firsts = rows.select(*keys, "xs", F.posexplode("xs").alias("k", "x"))
+    later = F.slice("xs", F.col("k") + 2, F.greatest(F.size("xs"), F.lit(1)))
+    pairs = firsts.select(*keys, "x", F.explode(later).alias("y"))
+    cols = [F.col("x.item").alias("item_a"), F.col("y.item").alias("item_b"),
+            (F.col("x.score") * F.col("y.score")).alias("product")]
+    if carry_q:
+        cols += [F.col("x.q").alias("q_a"), F.col("y.q").alias("q_b")]
+    return pairs.select(*keys, *cols)
 
 
 def pair_dot_products(pairs: DataFrame) -> DataFrame:
