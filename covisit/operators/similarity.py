@@ -81,18 +81,18 @@ def sample_entries(entries: DataFrame, params: DataFrame, seed: int = 0, key: st
     return kept.select(*entries.columns, "q", (F.col("score") / F.col("q")).alias("scaled"))
 
 
-def item_pairs(entries: DataFrame, key: str | list[str] = "user", carry_q: bool = False) -> DataFrame:
+def item_pairs(entries: DataFrame, key: str | list[str] = "user", carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per row key and unordered item pair, with the score product.
 
     Entries must be size-filtered, which bounds each gathered row.  Each
     row's entries are sorted by item; entry ``k`` is paired with the slice
     after it, so ``item_a < item_b`` holds in string order.  Both steps are
     generators (``posexplode``, ``explode``), which stay inside whole-stage
-    code generation.  With ``carry_q`` the items' ``q`` values travel with
-    the pair.
+    code generation.  Each column named in ``carry`` travels with the pair
+    as ``<name>_a`` and ``<name>_b``.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    fields = ["item", "score"] + (["q"] if carry_q else [])
+    fields = ["item", "score", *carry]
     rows = entries.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in fields]))).alias("xs"))
     firsts = rows.select(*keys, "xs", F.posexplode("xs").alias("k", "x"))
@@ -100,8 +100,8 @@ def item_pairs(entries: DataFrame, key: str | list[str] = "user", carry_q: bool
     pairs = firsts.select(*keys, "x", F.explode(later).alias("y"))
     cols = [F.col("x.item").alias("item_a"), F.col("y.item").alias("item_b"),
             (F.col("x.score") * F.col("y.score")).alias("product")]
-    if carry_q:
-        cols += [F.col("x.q").alias("q_a"), F.col("y.q").alias("q_b")]
+    for c in carry:
+        cols += [F.col(f"x.{c}").alias(f"{c}_a"), F.col(f"y.{c}").alias(f"{c}_b")]
     return pairs.select(*keys, *cols)
 
 
@@ -120,16 +120,17 @@ def item_cosine(entries: DataFrame, key: str | list[str] = "user", threshold: fl
     Estimates are never clamped, so a sampled value may exceed 1.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    norms = item_norms(entries)
+    norms = item_norms(entries).where(F.col("norm") > 0)
     if is_exact(threshold):
-        stats = norms.where(F.col("norm") > 0).select("item", F.col("norm").alias("q"))
-        scored = entries.join(stats, "item").select(*keys, "item", "score", "q")
+        stats = norms.select("item", F.col("norm").alias("q"), F.lit(float("inf")).alias("p"))
     else:
-        params = sampling_parameters(norms.where(F.col("norm") > 0), threshold)
-        scored = sample_entries(entries.select(*keys, "item", "score"), params, seed, keys)
-    pairs = item_pairs(scored.select(*keys, "item", "score", "q"), keys, carry_q=True)
-    sims = (pairs.groupBy("item_a", "item_b", "q_a", "q_b")
-            .agg(F.sum("product").alias("dot"))
+        stats = sampling_parameters(norms, threshold).select("item", "q", "p")
+    scored = entries.select(*keys, "item", "score").join(stats, "item")
+    if not is_exact(threshold):
+        draw = uniform_draw(seed, *[F.col(k) for k in keys], F.col("item"))
+        scored = scored.where((F.col("p") >= 1.0) | (draw < F.col("p")))
+    pairs = item_pairs(scored.select(*keys, "item", "score", "q"), keys, carry=("q",))
+    sims = (pairs.groupBy("item_a", "item_b", "q_a", "q_b").agg(F.sum("product").alias("dot"))
             .select("item_a", "item_b", (F.col("dot") / (F.col("q_a") * F.col("q_b"))).alias("similarity")))
     if floor is not None:
         sims = sims.where(F.col("similarity") > floor)

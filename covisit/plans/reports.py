@@ -92,7 +92,7 @@ def seed_average(kept: DataFrame, threshold: float = D.THRESHOLD, seeds: int = S
     joined = replicated.join(params.select("item", "p", "q"), "item")
     draw = uniform_draw(F.col("seed"), F.col("user"), F.col("item"))
     sampled = joined.where((F.col("p") >= 1.0) | (draw < F.col("p"))).select("seed", "user", "item", "score", "q")
-    pairs = sim.item_pairs(sampled, ["seed", "user"], carry_q=True)
+    pairs = sim.item_pairs(sampled, ["seed", "user"], carry=("q",))
     summed = (pairs.groupBy("item_a", "item_b", "q_a", "q_b").agg(F.sum("product").alias("dot"))
               .select("item_a", "item_b", (F.col("dot") / (F.col("q_a") * F.col("q_b")) / F.lit(seeds))
                       .alias("mean_estimate")))

@@ -44,10 +44,11 @@ def test_projection_is_pruned(spark, sf0001):
 
 
 def test_sampling_count_is_a_scalar_subquery(spark, sf0001):
-    plan = _plan(similarity.cosine_dimsum(spark, sf0001))
+    plan = _plan(similarity.sampling_parameters(spark, sf0001))
     assert "Subquery" in plan
 
 
+
 def test_training_rejects_unknown_algorithm(spark, sf0001):
     with pytest.raises(ValueError):
         training.similarities(refresh.explode_profiles(spark, sf0001), "als")
