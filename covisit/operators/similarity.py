@@ -68,6 +68,12 @@ def scale_scores(entries: DataFrame, norms: DataFrame) -> DataFrame:
             .select(*[c for c in entries.columns], (F.col("score") / F.col("norm")).alias("scaled")))
 
 
+def kept_by_draw(seed, keys: list[str]) -> Column:
+    """True for entries kept by the DIMSUM draw: ``p >= 1`` or ``draw(seed, keys, item) < p``."""
+    draw = uniform_draw(seed, *[F.col(k) for k in keys], F.col("item"))
+    return (F.col("p") >= 1.0) | (draw < F.col("p"))
+
+
 def sample_entries(entries: DataFrame, params: DataFrame, seed: int = 0, key: str | list[str] = "user") -> DataFrame:
     """Keep entry (key, item) with probability ``min(1, p(item))``; add ``q`` and ``scaled = score/q``.
 
@@ -76,8 +82,7 @@ def sample_entries(entries: DataFrame, params: DataFrame, seed: int = 0, key: st
     """
     keys = [key] if isinstance(key, str) else list(key)
     joined = entries.join(params.select("item", "p", "q"), "item")
-    draw = uniform_draw(seed, *[F.col(k) for k in keys], F.col("item"))
-    kept = joined.where((F.col("p") >= 1.0) | (draw < F.col("p")))
+    kept = joined.where(kept_by_draw(seed, keys))
     return kept.select(*entries.columns, "q", (F.col("score") / F.col("q")).alias("scaled"))
 
 
@@ -127,8 +132,7 @@ def item_cosine(entries: DataFrame, key: str | list[str] = "user", threshold: fl
         stats = sampling_parameters(norms, threshold).select("item", "q", "p")
     scored = entries.select(*keys, "item", "score").join(stats, "item")
     if not is_exact(threshold):
-        draw = uniform_draw(seed, *[F.col(k) for k in keys], F.col("item"))
-        scored = scored.where((F.col("p") >= 1.0) | (draw < F.col("p")))
+        scored = scored.where(kept_by_draw(seed, keys))
     pairs = item_pairs(scored.select(*keys, "item", "score", "q"), keys, carry=("q",))
     sims = (pairs.groupBy("item_a", "item_b", "q_a", "q_b").agg(F.sum("product").alias("dot"))
             .select("item_a", "item_b", (F.col("dot") / (F.col("q_a") * F.col("q_b"))).alias("similarity")))

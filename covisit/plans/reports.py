@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.functions.sampling import uniform_draw
 from covisit.operators import similarity as sim
 from covisit.plans import defaults as D
 from covisit.plans.similarity import kept_profiles
@@ -90,8 +89,7 @@ def seed_average(kept: DataFrame, threshold: float = D.THRESHOLD, seeds: int = S
     replicated = kept.select(F.explode(F.sequence(F.lit(0), F.lit(seeds - 1))).alias("seed"),
                              "user", "item", "score")
     joined = replicated.join(params.select("item", "p", "q"), "item")
-    draw = uniform_draw(F.col("seed"), F.col("user"), F.col("item"))
-    sampled = joined.where((F.col("p") >= 1.0) | (draw < F.col("p"))).select("seed", "user", "item", "score", "q")
+    sampled = joined.where(sim.kept_by_draw(F.col("seed"), ["user"])).select("seed", "user", "item", "score", "q")
     pairs = sim.item_pairs(sampled, ["seed", "user"], carry=("q",))
     summed = (pairs.groupBy("item_a", "item_b", "q_a", "q_b").agg(F.sum("product").alias("dot"))
               .select("item_a", "item_b", (F.col("dot") / (F.col("q_a") * F.col("q_b")) / F.lit(seeds))
