@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from covisit.operators import neighbors as nb
 from covisit.operators import recommend as rc
 from covisit.plans import defaults as D
-from covisit.plans.similarity import cosine_exact, exact_cosine_from_interactions, merged_profiles
+from covisit.plans.similarity import cosine_exact, cosine_from_scores, merged_profiles
+from covisit.session import materialize
 from covisit.sources.tables import read_table
 
 
@@ -61,8 +62,8 @@ def exact_serving_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def user_top10_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end on stored profiles: exact neighbours (top 20) -> each user's top 10."""
-    model = exact_serving_from_profiles(spark, data_dir)
-    merged = merged_profiles(spark, data_dir).select("user", "item", "score")
+    merged = materialize(merged_profiles(spark, data_dir).select("user", "item", "score"))
+    model = nb.serving_rows(nb.mirror_pairs(cosine_from_scores(merged, "user")), D.SERVING_CAP)
     return rc.recommend_for_profiles(merged, model, rc.DEFAULT_N)
 
 
@@ -75,7 +76,7 @@ def recommend_from_interactions(interactions: DataFrame, key: str = "user", k: i
     item's ``k`` best neighbours as the model, then every profile (with no
     size filter) scored against the model and cut to its top ``n``.
     """
-    scores = interactions.groupBy(key, "item").agg(F.sum("weight").alias("score"))
-    sims = exact_cosine_from_interactions(interactions, key, min_items, max_items)
+    scores = materialize(interactions.groupBy(key, "item").agg(F.sum("weight").alias("score")))
+    sims = cosine_from_scores(scores, key, min_items, max_items)
     model = nb.serving_rows(nb.mirror_pairs(sims), k)
     return rc.recommend_for_profiles(scores, model, n, key)

@@ -16,7 +16,7 @@ from covisit.operators import neighbors as nb
 from covisit.operators import profiles as pf
 from covisit.operators import similarity as sim
 from covisit.plans import defaults as D
-from covisit.session import work_dir
+from covisit.session import materialize, work_dir
 from covisit.sources.stores import read_neighbor_matrix, write_neighbor_matrix
 from covisit.sources.tables import read_table
 
@@ -32,8 +32,12 @@ def merged_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kept_profiles(spark: SparkSession, data_dir: str, min_items: int = D.MIN_ITEMS,
                   max_items: int = D.SAMPLED_MAX_ITEMS) -> DataFrame:
-    """Merged (user, item, score, n_items) of users with min..max items."""
-    merged = merged_profiles(spark, data_dir).select("user", "item", "score")
+    """Merged (user, item, score, n_items) of users with min..max items.
+
+    The merged scores feed both the size count and the kept rows, and the
+    kept rows feed norms and pairs, so they are materialised once.
+    """
+    merged = materialize(merged_profiles(spark, data_dir).select("user", "item", "score"))
     return pf.filter_profile_size(merged, min_items, max_items)
 
 
@@ -111,6 +115,12 @@ def exact_cosine_from_interactions(interactions: DataFrame, key: str = "user", m
     ``min_items..max_items`` are dropped whole, and one triangle of the
     similarity matrix is returned.
     """
-    scores = interactions.groupBy(key, "item").agg(F.sum("weight").alias("score"))
+    scores = materialize(interactions.groupBy(key, "item").agg(F.sum("weight").alias("score")))
+    return cosine_from_scores(scores, key, min_items, max_items)
+
+
+def cosine_from_scores(scores: DataFrame, key: str = "user", min_items: int = D.MIN_ITEMS,
+                       max_items: int | None = D.EXACT_MAX_ITEMS) -> DataFrame:
+    """Exact cosine from summed scores ``(key, item, score)`` of profiles with min..max items."""
     kept = pf.filter_profile_size(scores, min_items, max_items, key=key)
     return sim.item_cosine(kept.select(key, "item", "score"), key=key)

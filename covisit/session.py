@@ -68,3 +68,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared root."""
     return os.path.join(checkpoint_root(spark), "covisit", job, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Compute ``df`` once and reuse it: a reliable checkpoint under ``spark.checkpoint.dir``.
+
+    For an intermediate that several branches of a plan read (sizes, norms,
+    pairs all read the summed scores): without it each branch would repeat
+    the scan, join and shuffle behind it.  The checkpoint also cuts lineage,
+    so a lost executor re-reads the files instead of recomputing upstream.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
