@@ -53,5 +53,5 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily nested profiles from the exports, written one folder per day."""
     path = work_dir(spark, "user_profiles")
     profiles = ix.user_profiles(_exports(spark, data_dir))
-    profiles.write.mode("overwrite").partitionBy("day").parquet(path)
+    profiles.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
     return spark.read.schema(USER_PROFILE).parquet(path).select("user", "day", "interactions")
