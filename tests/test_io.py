@@ -5,6 +5,8 @@ import os
 import tempfile
 
 
+from pyspark.sql import functions as F
+
 from covisit.operators import interactions as ix
 from covisit.operators import neighbors as nb
 from covisit.operators import profiles as pf
@@ -63,3 +65,13 @@ def test_snapshot_never_overwrites(spark):
     stores.write_snapshot(df, root, "s1")
     with pytest.raises(Exception):
         stores.write_snapshot(df, root, "s1")
+
+
+def test_store_window_read_prunes_partitions(spark):
+    store = stores.ProfileStore(spark, tempfile.mkdtemp(prefix="store-") + "/p")
+    days = [dt.date(2024, 3, d) for d in range(1, 6)]
+    store.write_days(spark.createDataFrame([("u", [("a", 1.0)], d) for d in days], stores.STORED_PROFILE))
+    window = store.read().where(F.col("day").between(F.lit(days[1]), F.lit(days[2])))
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert sorted(r.day for r in window.collect()) == days[1:3]

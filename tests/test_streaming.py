@@ -91,3 +91,59 @@ def test_upsert_log_takes_latest_version(spark):
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.DoubleType())])
     assert {r.k: r.v for r in read_latest(spark, out, schema, ["k"]).collect()} == {"a": 5.0, "b": 2.0}
+
+
+def _landing_run(spark, df, parts, start):
+    """Land ``df`` in ``parts`` files over two runs of ``start(stream)``, then run once more."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    slices = _split(df, work + "/slices", parts)
+    landing = work + "/landing"
+
+    def run():
+        stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", "1").parquet(landing)
+        jobs.run_until_caught_up(start(stream, work))
+
+    _arrive(spark, slices, landing, parts // 2)
+    run()
+    _arrive(spark, slices, landing, parts)
+    run()
+    run()
+    return work
+
+
+def test_profile_merge_survives_restart(spark, sf0001):
+    exports = read_table(spark, sf0001, "interaction_exports")
+    stored = read_table(spark, sf0001, "profile_store")
+    work = _landing_run(spark, exports, 4,
+                        lambda s, w: jobs.start_profile_merge(s, w + "/arrived", w + "/ckpt"))
+    got = {(r.user, r.day, r.item): r.score for r in jobs.read_merged_profiles(spark, stored, work + "/arrived").collect()}
+    from covisit.operators import profiles as pf
+    want = {}
+    for r in pf.explode_profiles(stored).collect():
+        want[(r.user, r.day, r.item)] = want.get((r.user, r.day, r.item), 0.0) + r.score
+    for r in ix.weight_interactions(exports).collect():
+        want[(r.user, r.day, r.item)] = want.get((r.user, r.day, r.item), 0.0) + r.weight
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_published_entries_pool_rows_across_batches(spark, sf0001):
+    import datetime as dt
+
+    from covisit.plans.serving import publish
+    files = read_table(spark, sf0001, "similarity_files")
+    serving = read_table(spark, sf0001, "serving_store")
+    folder = "neighbors/2024-03-31/"
+    # the same item arrives in two batches: its elements must be pooled
+    first = files.where(F.col("file_name").startswith(folder)).limit(1)
+    doubled = files.unionByName(first.withColumn("file_name", F.concat(F.lit(folder), F.lit("extra-part"))))
+    work = _landing_run(spark, doubled, 4,
+                        lambda s, w: jobs.start_publish_neighbors(s, folder, w + "/serving", w + "/ckpt", k=20))
+    cols = ["item", "kind", "items", "scores", "published"]
+    got = Counter(tuple(map(lambda v: tuple(v) if isinstance(v, list) else v, r))
+                  for r in jobs.read_published(spark, serving, work + "/serving").select(*cols).collect())
+    batch = publish(spark, doubled, serving, tempfile.mkdtemp(prefix="snap-"), folder, 20,
+                    dt.datetime(2024, 3, 31, tzinfo=dt.timezone.utc))
+    want = Counter(tuple(map(lambda v: tuple(v) if isinstance(v, list) else v, r))
+                   for r in batch.select(*cols).collect())
+    assert got == want
