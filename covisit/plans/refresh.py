@@ -50,7 +50,7 @@ def plan_refresh(spark: SparkSession, stored: DataFrame, exports: DataFrame, as_
 @dataclass
 class RefreshResult:
     profiles: DataFrame   # (user, day, item, score, origin) of the window
-    report: list          # [(day, stored_rows, export_lines, status), ...]
+    report: list          # [(day, stored_rows, export_lines or None when not scanned, status), ...]
 
 
 def refresh_profiles(spark: SparkSession, exports: DataFrame, store: ProfileStore, as_of=D.AS_OF,
@@ -58,22 +58,35 @@ def refresh_profiles(spark: SparkSession, exports: DataFrame, store: ProfileStor
                      weights: Weights = DEFAULT_WEIGHTS) -> RefreshResult:
     """Bring ``store`` up to date for the window and return its profiles.
 
-    The plan has one row per wanted day, so collecting it is bounded by the
-    window length.  Rebuilt days are computed from every export line of the
-    day (all files, retry copies included), summed per user and item.
+    Stored days are counted first (a partition-pruned read of the store);
+    export lines are then scanned only for the days that may be rebuilt,
+    so a routine run with one new day reads one day of exports.  Both
+    summaries have one row per day, so collecting them is bounded by the
+    window length.  Rebuilt days use every export line of the day (all
+    files, retry copies included), summed per user and item.
     """
     first, last = window_days(as_of, days_init, days_end)
-    report = [tuple(r) for r in plan_refresh(spark, store.read(), exports, as_of, days_init, days_end, force)
-              .orderBy("day").collect()]
+    wanted = wanted_days(as_of, days_init, days_end)
+    stored = {r.day: r.n for r in store.read().where(F.col("day").between(F.lit(first), F.lit(last)))
+              .groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
+    candidates = [d for d in wanted if force or not stored.get(d)]
+    lines = {}
+    if candidates:
+        lines = {r.day: r.n for r in exports.where(F.col("export_day").isin(candidates) & ix.is_valid_line())
+                 .groupBy(F.col("export_day").alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    report = []
+    for d in wanted:
+        status = "kept" if d not in candidates else ("built" if lines.get(d) else "missing")
+        report.append((d, stored.get(d, 0), lines.get(d, 0) if d in candidates else None, status))
     built = [r[0] for r in report if r[3] == "built"]
     if built:
-        lines = exports.where(F.col("export_day").isin(built))
-        store.write_days(ix.nest_profiles(ix.user_item_scores(lines, weights)))
+        day_lines = exports.where(F.col("export_day").isin(built))
+        store.write_days(ix.nest_profiles(ix.user_item_scores(day_lines, weights)))
     kept = [r[0] for r in report if r[3] == "kept"]
-    in_window = store.read().where(F.col("day").between(F.lit(first), F.lit(last)))
-    chosen = in_window.where(F.col("day").isin(built + kept)) if (built or kept) else in_window.limit(0)
+    in_window = store.read().where(F.col("day").isin(built + kept)) if (built or kept) \
+        else store.read().limit(0)
     origin = F.when(F.col("day").isin(built), "built").otherwise("kept") if built else F.lit("kept")
-    profiles = pf.explode_profiles(chosen).withColumn("origin", origin)
+    profiles = pf.explode_profiles(in_window).withColumn("origin", origin)
     return RefreshResult(profiles, report)
 
 
