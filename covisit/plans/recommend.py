@@ -63,8 +63,8 @@ def exact_serving_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame
 def user_top10_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end on stored profiles: exact neighbours (top 20) -> each user's top 10."""
     merged = materialize(merged_profiles(spark, data_dir).select("user", "item", "score"))
-    model = nb.serving_rows(nb.mirror_pairs(cosine_from_scores(merged, "user")), D.SERVING_CAP)
-    return rc.recommend_for_profiles(merged, model, rc.DEFAULT_N)
+    model = nb.rank_neighbors(nb.mirror_pairs(cosine_from_scores(merged, "user")), D.SERVING_CAP)
+    return rc.recommend_from_edges(merged, model, rc.DEFAULT_N)
 
 
 def recommend_from_interactions(interactions: DataFrame, key: str = "user", k: int = D.SERVING_CAP,
@@ -78,5 +78,5 @@ def recommend_from_interactions(interactions: DataFrame, key: str = "user", k: i
     """
     scores = materialize(interactions.groupBy(key, "item").agg(F.sum("weight").alias("score")))
     sims = cosine_from_scores(scores, key, min_items, max_items)
-    model = nb.serving_rows(nb.mirror_pairs(sims), k)
-    return rc.recommend_for_profiles(scores, model, n, key)
+    model = nb.rank_neighbors(nb.mirror_pairs(sims), k)
+    return rc.recommend_from_edges(scores, model, n, key)
