@@ -1,6 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
 
 from covisit.operators import neighbors as nb
 from covisit.sources import schemas

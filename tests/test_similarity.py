@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from covisit.operators import neighbors as nb
 from covisit.operators import profiles as pf
