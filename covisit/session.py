@@ -1,10 +1,13 @@
 """Session settings and the shared working folder.
 
-``recommended_conf`` lists the settings the jobs are tuned for: AQE on (so
+``RECOMMENDED_CONF`` lists the settings the jobs are tuned for: AQE on (so
 joins against small lookup tables become broadcasts only after their size
-is measured at run time, and skewed join partitions are split), UTC as the
-session time zone (every day in the data is a UTC day), and Arrow for the few
-pandas hand-offs.
+is measured at run time, skewed join partitions are split, and rebalanced
+writes get files sized by data volume), UTC as the session time zone (every
+day in the data is a UTC day), dynamic partition overwrite (a refresh
+replaces only the days it rebuilds), and the RocksDB state store for the
+streaming aggregations, whose state (one row per day, user and item) grows
+beyond executor memory at scale.
 
 ``work_dir`` is where jobs write intermediate and output tables.  It is the
 cluster's shared ``spark.checkpoint.dir``; a local session without that
@@ -26,8 +29,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
