@@ -19,6 +19,7 @@ def _file(name, loaded, body):
 def test_quarantine_and_audit(spark):
     on_time = dt.datetime(2024, 3, 6, 0, 30)
     late = dt.datetime(2024, 3, 8, 2, 0)
+    # made-up export files with deliberately broken lines: empty user, missing SKU, empty and unknown types
     rows = _file("interactions/2024-03-05/export-a.csv.gz", on_time,
                  [("u", "a", "1"), ("", "a", "1"), ("u", None, "2"), ("u", "a", ""), ("u", "a", "3 "), ("u", "a", "0")])
     rows += _file("interactions/2024-03-05/export-a-retry.csv.gz", late, [("u", "a", "2")])

@@ -10,7 +10,7 @@ def _fixture_sessions(spark):
         session("1", [("2", ["sku3"])], session_id=2),
         session("2", [("1", ["sku0", "sku1"]), ("0", ["sku0", "sku1"]), ("5", ["sku0"]), ("2", ["sku0"])], session_id=3),
         session("3", [("6", ["sku0-55", "sku1-5T"])], session_id=4),
-        # odd rows: empty hits, null product list, null action, empty product list
+        # made-up odd rows: empty hits, null product list, null action, empty product list
         session("4", [], session_id=5),
         session("5", [("2", None), (None, ["sku9"]), ("3", [])], session_id=6),
     ])
