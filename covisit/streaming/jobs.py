@@ -158,11 +158,6 @@ def read_recommendations(spark: SparkSession, output: str) -> DataFrame:
 
 # -- publish neighbour rows as they arrive -----------------------------------------------------
 
-ELEMENTS = T.StructType([
-    T.StructField("item", T.StringType()),
-    T.StructField("neighbor", T.StringType()),
-    T.StructField("similarity", T.DoubleType()),
-])
 ENTRIES = T.StructType([
     T.StructField("item", T.StringType()),
     T.StructField("items", T.ArrayType(T.StringType())),
@@ -175,25 +170,29 @@ def start_publish_neighbors(matrix_rows: DataFrame, folder: str, output: str, ch
                             available_now: bool = True) -> StreamingQuery:
     """Upsert capped serving entries for the items of each arriving batch of matrix rows.
 
-    Arriving elements are appended to ``output/elements``; the entry of every
-    item touched by the batch is rebuilt from all its elements so far and
-    written to ``output/entries``.
+    A streaming aggregation pools every item's elements in checkpointed state
+    (``collect_list`` per item); in update mode each batch emits only the
+    items it touched, with all their elements so far.  ``foreachBatch`` cuts
+    those to the best ``k`` (similarity descending, neighbour ascending) and
+    writes them to the upsert log ``output/entries``.
     """
     counted = nb.latest_matrix_rows(matrix_rows, folder)
-    elements_root, entries_root = output + "/elements", output + "/entries"
+    element = F.struct((-F.col("e.similarity").cast("double")).alias("k"), F.col("e.item").alias("neighbor"),
+                       F.col("e.similarity").cast("double").alias("similarity"))
+    pooled = (counted.select("item", F.explode_outer("similarity_items").alias("e"))
+              .groupBy("item").agg(F.collect_list(F.when(F.col("e").isNotNull(), element)).alias("elements")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = batch.select("item").distinct()
-        exploded = nb.explode_neighbor_rows(batch).select("item", "neighbor", "similarity")
-        write_batch(exploded, elements_root, batch_id)
-        pooled = (read_batches(spark, elements_root, ELEMENTS, up_to=batch_id)
-                  .join(touched, "item", "left_semi").select("item", "neighbor", "similarity"))
-        entries = nb.serving_rows(pooled, k, touched).withColumn(
-            "updated_at", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
-        write_batch(entries, entries_root, batch_id)
-
-    return _writer(counted, checkpoint, available_now).foreachBatch(publish).start()
+        ordered = F.sort_array("elements")
+        top = F.slice(ordered, 1, int(k)) if k is not None else ordered
+        entries = batch.select(
+            "item",
+            F.transform(top, lambda x: x["neighbor"]).alias("items"),
+            F.transform(top, lambda x: x["similarity"]).alias("scores"),
+            F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("updated_at"))
+        write_batch(entries, output + "/entries", batch_id)
+
+    return _writer(pooled, checkpoint, available_now).outputMode("update").foreachBatch(publish).start()
 
 
 def read_published(spark: SparkSession, serving: DataFrame, output: str) -> DataFrame:
