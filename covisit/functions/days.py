@@ -26,6 +26,19 @@ def shard_day(table_suffix: Column) -> Column:
     return parse_day_digits(tail)
 
 
+def utc_date(ts: Column, session_time_zone: str) -> Column:
+    """The UTC calendar date of timestamp ``ts``, whatever the session time zone.
+
+    ``to_date`` renders a timestamp in the session time zone; shifting it by
+    that zone first makes the rendered wall clock the UTC one.
+    """
+    return F.to_date(F.to_utc_timestamp(ts, session_time_zone))
+
+
+def session_time_zone(df) -> str:
+    return df.sparkSession.conf.get("spark.sql.session.timeZone")
+
+
 def day_suffix(day: dt.date) -> str:
     """Shard suffix tail for ``day``: ``_YYYYMMDD``."""
     return "_" + day.strftime("%Y%m%d")

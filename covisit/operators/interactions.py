@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covisit.functions.days import session_time_zone, utc_date
 from covisit.functions.weights import DEFAULT_WEIGHTS, Weights, action_from_type_text
 
 # Exact type codes that map to an action of their own; others fall back to purchase.
@@ -64,7 +65,7 @@ def export_file_audit(exports: DataFrame) -> DataFrame:
         F.count(F.when(F.col("line_no") == 0, 1)).alias("header_lines"))
     return per_file.select(
         "file_name", "export_day", "loaded_at", "data_lines", "dropped_lines", "header_lines",
-        (F.datediff(F.to_date("loaded_at"), F.col("export_day")) > 1).alias("late"),
+        (F.datediff(utc_date(F.col("loaded_at"), session_time_zone(exports)), F.col("export_day")) > 1).alias("late"),
         F.col("file_name").endswith("-retry.csv.gz").alias("retry"))
 
 

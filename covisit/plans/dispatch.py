@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.functions.days import parse_day_digits
+from covisit.functions.days import parse_day_digits, session_time_zone, utc_date
 from covisit.operators.similarity import EXACT_THRESHOLD
 from covisit.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def normalize_day_keys(calls: DataFrame) -> DataFrame:
 
 def dispatch_job_calls(calls: DataFrame) -> DataFrame:
     """Resolve each call into the run it starts (job, day or window) or reject it."""
-    called_day = F.to_date("called_at")
+    called_day = utc_date(F.col("called_at"), session_time_zone(calls))
     is_export = F.col("route") == EXPORT_ROUTE
     is_train = F.col("route") == TRAIN_ROUTE
     param = F.col("date_param")

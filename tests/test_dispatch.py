@@ -48,3 +48,16 @@ def test_dispatch(spark):
         ("train", "df_naive", False, None, None, None, False, False),
         (None, None, False, None, None, None, None, None),
     ]
+
+
+def test_called_day_is_utc_in_any_session_zone(spark):
+    late_evening = dt.datetime(2024, 3, 10, 23, 30, tzinfo=dt.timezone.utc)
+    rows = [(1, late_evening, "/run_job/export/", None, None, None, None, None, None)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            calls = spark.createDataFrame(rows, schemas.JOB_CALLS)
+            assert dispatch_job_calls(calls).first().run_day == dt.date(2024, 3, 9), tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
