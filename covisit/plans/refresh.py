@@ -81,7 +81,7 @@ def refresh_profiles(spark: SparkSession, exports: DataFrame, store: ProfileStor
     built = [r[0] for r in report if r[3] == "built"]
     if built:
         day_lines = exports.where(F.col("export_day").isin(built))
-        store.write_days(ix.nest_profiles(ix.user_item_scores(day_lines, weights)))
+        store.write_days(ix.nest_profiles(ix.user_item_scores(day_lines, weights), max_per_row=ix.MAX_PROFILE_ROW))
     kept = [r[0] for r in report if r[3] == "kept"]
     in_window = store.read().where(F.col("day").isin(built + kept)) if (built or kept) \
         else store.read().limit(0)

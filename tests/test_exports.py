@@ -42,3 +42,16 @@ def test_profiles_nest_sorted_by_item(spark):
     rows = _file("f.csv.gz", dt.datetime(2024, 3, 6), [("u", "b", "1"), ("u", "a", "2"), ("u", "b", "1")])
     got = ix.user_profiles(_lines(spark, rows)).collect()
     assert [(e.item, e.score) for e in got[0].interactions] == [("a", 2.0), ("b", 1.0)]
+
+
+def test_large_profiles_span_bounded_rows(spark):
+    from covisit.operators import profiles as pf
+    scores = spark.createDataFrame([("hot", DAY, f"i{j}", 1.0) for j in range(50)] + [("u", DAY, "a", 2.0)],
+                                   "user string, day date, item string, score double")
+    rows = ix.nest_profiles(scores, max_per_row=10).collect()
+    hot = [r for r in rows if r.user == "hot"]
+    assert len(hot) >= 3 and all(len(r.interactions) <= 25 for r in hot)
+    assert [len(r.interactions) for r in rows if r.user == "u"] == [1]
+    back = spark.createDataFrame(rows, "user string, day date, interactions array<struct<item:string,score:double>>")
+    assert sorted((r.user, r.item) for r in pf.explode_profiles(back).collect()) == \
+        sorted([("hot", f"i{j}") for j in range(50)] + [("u", "a")])
