@@ -26,6 +26,8 @@ unbiased; a threshold of None or <= 1e-6 means exact.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,6 +120,12 @@ def pair_dot_products(pairs: DataFrame) -> DataFrame:
         F.sum("product").alias("dot"), F.count(F.lit(1)).alias("users"))
 
 
+def item_table_summary(norms: DataFrame) -> tuple[int, int]:
+    """Item count and count of distinct ``xxhash64(item)`` values, from one small aggregate."""
+    row = norms.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.xxhash64("item")).alias("ids")).first()
+    return row.n, row.ids
+
+
 def hashed_keys_exact(stats: DataFrame, max_items: int = MAX_BROADCAST_ITEMS) -> bool:
     """Whether ``xxhash64(item)`` is a collision-free key for ``stats`` and the table may be broadcast.
 
@@ -125,8 +133,8 @@ def hashed_keys_exact(stats: DataFrame, max_items: int = MAX_BROADCAST_ITEMS) ->
     count is the size check for the broadcast, and equal counts of items and
     distinct hashes prove the hash is injective on these items.
     """
-    row = stats.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.xxhash64("item")).alias("ids")).first()
-    return row.n <= max_items and row.ids == row.n
+    n, ids = item_table_summary(stats)
+    return n <= max_items and ids == n
 
 
 def item_cosine(entries: DataFrame, key: str | list[str] = "user", threshold: float | None = None,
@@ -138,21 +146,26 @@ def item_cosine(entries: DataFrame, key: str | list[str] = "user", threshold: fl
     Estimates are never clamped, so a sampled value may exceed 1.
 
     The pair aggregation is the largest shuffle of the job.  When
-    ``hashed_keys`` is set and ``hashed_keys_exact`` holds, its rows carry
-    two ``bigint`` item hashes and the product instead of two strings and
-    two ``q`` values, and the hashes are resolved afterwards against the
+    ``hashed_keys`` is set and ``xxhash64(item)`` is proven collision-free
+    on the items, with at most ``MAX_BROADCAST_ITEMS`` of them, its rows
+    carry two ``bigint`` item hashes and the product instead of two strings
+    and two ``q`` values, and the hashes are resolved afterwards against the
     broadcast item table.  Otherwise (a larger catalogue or a hash
     collision) the item strings are the key and each item's ``q`` rides
     through the aggregation, so no join follows it.  Both paths give the
-    same result.
+    same result.  The one aggregate behind that check also yields the item
+    count ``n`` that sets the sampling ``gamma``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     norms = item_norms(entries).where(F.col("norm") > 0)
+    n_items, n_ids = item_table_summary(norms) if (hashed_keys or not is_exact(threshold)) else (0, -1)
+    use_ids = hashed_keys and n_items <= MAX_BROADCAST_ITEMS and n_ids == n_items
     if is_exact(threshold):
         stats = norms.select("item", F.col("norm").alias("q"), F.lit(float("inf")).alias("p"))
     else:
-        stats = sampling_parameters(norms, threshold).select("item", "q", "p")
-    use_ids = hashed_keys and hashed_keys_exact(stats)
+        gamma = math.sqrt(10.0 * math.log(n_items) / threshold) if n_items > 1 else 0.0
+        stats = norms.select("item", F.least(F.lit(gamma), F.col("norm")).alias("q"),
+                             (F.lit(gamma) / F.col("norm")).alias("p"))
     if use_ids:
         stats = stats.withColumn("id", F.xxhash64("item"))
     scored = entries.select(*keys, "item", "score").join(stats, "item")
