@@ -91,9 +91,8 @@ def refresh_profiles(spark: SparkSession, exports: DataFrame, store: ProfileStor
 
 
 def seeded_store(spark: SparkSession, data_dir: str, job: str) -> ProfileStore:
-    """A new writable profile store under the shared working folder, loaded with ``profile_store``."""
-    store = ProfileStore(spark, work_dir(spark, job) + "/profile_store")
-    return store.import_profiles(read_table(spark, data_dir, "profile_store"))
+    """A writable profile store over ``profile_store``: rebuilt days go to a new folder of the working root."""
+    return ProfileStore(spark, work_dir(spark, job) + "/profile_store", base=read_table(spark, data_dir, "profile_store"))
 
 
 def plan_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,3 +75,15 @@ def test_store_window_read_prunes_partitions(spark):
     plan = window._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
     assert sorted(r.day for r in window.collect()) == days[1:3]
+
+
+def test_overlay_store_shadows_written_days(spark):
+    d1, d2, d3 = dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 3)
+    base = spark.createDataFrame([("u", [("a", 1.0)], d1), ("u", [("b", 2.0)], d2)],
+                                 "user string, interactions array<struct<item:string,score:float>>, day date")
+    store = stores.ProfileStore(spark, tempfile.mkdtemp(prefix="overlay-") + "/p", base=base)
+    assert sorted((r.user, r.day) for r in store.read().collect()) == [("u", d1), ("u", d2)]
+    store.write_days(spark.createDataFrame([("v", [("c", 3.0)], d2), ("w", [("d", 4.0)], d3)], stores.STORED_PROFILE))
+    got = sorted((r.user, r.day, r.interactions[0].item) for r in store.read().collect())
+    assert got == [("u", d1, "a"), ("v", d2, "c"), ("w", d3, "d")]
+    assert base.count() == 2
