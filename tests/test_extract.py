@@ -65,3 +65,20 @@ def test_session_scores_drop_uncleanable(spark):
     df = sessions_df(spark, [session("1", [("2", ["a-xl", "b-5"]), ("6", ["b-5"])], suffix="sessions_20240301")])
     got = [tuple(r) for r in ss.session_user_item_scores(df, DEFAULT_WEIGHTS).collect()]
     assert got == [(dt.date(2024, 3, 1), "1", "b", 6.5, 2)]
+
+
+def test_scan_day_prunes_shard_partitions(spark, sf0001):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from covisit.sources import schemas
+    from covisit.sources.tables import read_table
+    path = tempfile.mkdtemp(prefix="shards-") + "/web_sessions"
+    read_table(spark, sf0001, "web_sessions").write.partitionBy("table_suffix").parquet(path)
+    stored = spark.read.schema(schemas.WEB_SESSIONS).parquet(path)
+    day = ss.scan_session_day(stored, dt.date(2024, 3, 15))
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(table_suffix" in plan and "EndsWith" in plan
+    want = read_table(spark, sf0001, "web_sessions").where(F.col("table_suffix").endswith("_20240315")).count()
+    assert day.count() == want > 0
