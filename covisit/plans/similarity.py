@@ -84,7 +84,7 @@ def cosine_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cosine_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = stored_entries(spark, data_dir)
+    rows = materialize(stored_entries(spark, data_dir).select("user", "day", "item", "score"))
     kept = pf.filter_profile_size(rows, D.MIN_ITEMS, D.SAMPLED_MAX_ITEMS, key=["user", "day"])
     return sim.item_cosine(kept.select("user", "day", "item", "score"), key=["user", "day"])
 
