@@ -36,6 +36,7 @@ def utc_date(ts: Column, session_time_zone: str) -> Column:
 
 
 def session_time_zone(df) -> str:
+    """The session time zone of ``df``'s session."""
     return df.sparkSession.conf.get("spark.sql.session.timeZone")
 
 
@@ -45,6 +46,7 @@ def day_suffix(day: dt.date) -> str:
 
 
 def as_date(value) -> dt.date:
+    """A date from a date, datetime or ISO string."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -68,5 +70,6 @@ def window_days(as_of, days_init: int, days_end: int) -> tuple[dt.date, dt.date]
 
 
 def wanted_days(as_of, days_init: int, days_end: int) -> list[dt.date]:
+    """Every day of the look-back window, oldest first."""
     first, last = window_days(as_of, days_init, days_end)
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]

@@ -25,6 +25,7 @@ def _filled(c: Column) -> Column:
 
 
 def is_valid_line() -> Column:
+    """Data line (not a header) with non-empty user, productSku and type."""
     return ((F.col("line_no") > 0) & _filled(F.col("user")) & _filled(F.col("productSku"))
             & _filled(F.col("type")))
 

@@ -31,7 +31,8 @@ def profiles_in_window(profiles: DataFrame, as_of, days_init: int, days_end: int
     """
     first, last = window_days(as_of, days_init, days_end)
     in_window = profiles.where(F.col("day").between(F.lit(first), F.lit(last)))
-    total = F.aggregate("interactions", F.lit(0.0), lambda acc, x: acc + F.coalesce(x["score"].cast("double"), F.lit(0.0)))
+    total = F.aggregate("interactions", F.lit(0.0),
+                        lambda acc, x: acc + F.coalesce(x["score"].cast("double"), F.lit(0.0)))
     return in_window.select("user", "day", F.size("interactions").cast("int").alias("n_items"),
                             total.alias("total_score"))
 

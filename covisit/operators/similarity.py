@@ -42,6 +42,7 @@ MAX_BROADCAST_ITEMS = 2_000_000
 
 
 def is_exact(threshold: float | None) -> bool:
+    """Whether ``threshold`` asks for exact similarity (None or at most 1e-6)."""
     return threshold is None or threshold <= EXACT_THRESHOLD
 
 

@@ -47,9 +47,11 @@ def drift(new_entries: DataFrame, serving: DataFrame) -> DataFrame:
 
 
 def profile_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, generated pairs and cap membership per merged-profile size of the profile store."""
     return size_distribution(merged_profiles(spark, data_dir))
 
 
 def serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the newest matrix would change each item's served neighbour list."""
     entries = serving_entries(read_table(spark, data_dir, "similarity_files"), D.LATEST_MATRIX_FOLDER, D.SERVING_CAP)
     return drift(entries, read_table(spark, data_dir, "serving_store"))

@@ -59,8 +59,10 @@ def dispatch_job_calls(calls: DataFrame) -> DataFrame:
 
 
 def normalize_day_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export calls of ``job_calls`` with their day parameter checked and reformatted."""
     return normalize_day_keys(read_table(spark, data_dir, "job_calls"))
 
 
 def dispatch_job_calls_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call of ``job_calls`` resolved into its run, or rejected."""
     return dispatch_job_calls(read_table(spark, data_dir, "job_calls"))

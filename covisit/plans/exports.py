@@ -15,18 +15,22 @@ def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_interaction_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed interaction rows of the export lines (headers skipped, incomplete lines dropped)."""
     return ix.read_interaction_lines(_exports(spark, data_dir))
 
 
 def weight_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid export line with its action weight."""
     return ix.weight_interactions(_exports(spark, data_dir))
 
 
 def user_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily user x item score matrix from the export lines."""
     return ix.user_item_scores(_exports(spark, data_dir))
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per export file: day, landing, line counts, late and retry flags."""
     return ix.export_file_audit(_exports(spark, data_dir))
 
 
@@ -44,6 +48,7 @@ def split_export_lines(exports: DataFrame, root: str) -> tuple[DataFrame, DataFr
 
 
 def quarantine_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dropped and fallback-scored export lines with a reason, written next to the accepted lines."""
     _, quarantined = split_export_lines(_exports(spark, data_dir), work_dir(spark, "export_lines"))
     return quarantined.select("file_name", "line_no", "reason", "used")
 

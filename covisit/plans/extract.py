@@ -19,30 +19,37 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_commerce_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session rows with at least one view, basket or purchase hit, over all shards."""
     return ss.filter_commerce_sessions(_sessions(spark, data_dir))
 
 
 def flatten_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product of every view, basket or purchase hit, with the encoded action."""
     return ss.flatten_hits(_sessions(spark, data_dir))
 
 
 def normalize_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw SKU in the sessions with its hyphen count and base SKU."""
     return ss.raw_skus(_sessions(spark, data_dir))
 
 
 def shard_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shard name with the day it holds and its row count."""
     return ss.shard_days(_sessions(spark, data_dir))
 
 
 def duplicate_session_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions stored in more than one row, and whether the copies are identical."""
     return ss.duplicate_session_rows(_sessions(spark, data_dir))
 
 
 def session_user_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily user-item scores straight from the session shards, without the CSV hop."""
     return ss.session_user_item_scores(_sessions(spark, data_dir), DEFAULT_WEIGHTS)
 
 
 def scan_session_day(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2024, 3, 15)) -> DataFrame:
+    """Whole rows of one day's daily and intraday shards (default 2024-03-15)."""
     return ss.scan_session_day(_sessions(spark, data_dir), day).select(
         "session_id", "fullvisitorid", "visit_start", "table_suffix", "hits")
 
@@ -63,5 +70,6 @@ def extract_day(spark: SparkSession, sessions: DataFrame, day: dt.date, root: st
 
 
 def extract_daily_interactions(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+    """The daily extract for ``day`` (default: the day before the run), written and exported."""
     day = day or (D.AS_OF - dt.timedelta(days=1))
     return extract_day(spark, _sessions(spark, data_dir), day, work_dir(spark, "extract_daily_interactions"))

@@ -49,6 +49,7 @@ def nightly_build(spark: SparkSession, sessions: DataFrame, exports: DataFrame,
 
 
 def nightly_serving_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly chain over a data folder, returning the new serving snapshot."""
     root = work_dir(spark, "nightly_serving_build")
     store = seeded_store(spark, data_dir, "nightly_serving_build")
     return nightly_build(spark, read_table(spark, data_dir, "web_sessions"),

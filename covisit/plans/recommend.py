@@ -22,41 +22,50 @@ def _serving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per non-empty request token and the list it came from."""
     return rc.explode_requests(_requests(spark, data_dir))
 
 
 def request_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One weight per request and token: occurrences times the action weight."""
     return rc.request_weights(rc.explode_requests(_requests(spark, data_dir)))
 
 
 def lookup_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving neighbours of every weighted request item, one row per position."""
     weighted = rc.request_weights(rc.explode_requests(_requests(spark, data_dir)))
     return rc.lookup_neighbors(weighted, _serving(spark, data_dir))
 
 
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate of every request with its summed weight x similarity."""
     return rc.score_candidates(lookup_neighbors(spark, data_dir))
 
 
 def recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-n recommendations of every request against the serving table."""
     return rc.recommend_requests(_requests(spark, data_dir), _serving(spark, data_dir))
 
 
 def recommendation_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested, best-first result per request, empty when nothing is found."""
     requests = _requests(spark, data_dir)
     return rc.recommendation_documents(requests, rc.recommend_requests(requests, _serving(spark, data_dir)))
 
 
 def unmatched_request_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request tokens that name no serving item, with request and occurrence counts."""
     return rc.unmatched_request_items(rc.explode_requests(_requests(spark, data_dir)), _serving(spark, data_dir))
 
 
 def recommend_for_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top 10 for every stored user, with merged profile scores as the request."""
     merged = merged_profiles(spark, data_dir).select("user", "item", "score")
     return rc.recommend_for_profiles(merged, _serving(spark, data_dir), rc.DEFAULT_N)
 
 
 def exact_serving_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving rows built straight from exact cosine over the profile store, top 20 per item."""
     return nb.serving_rows(nb.mirror_pairs(cosine_exact(spark, data_dir)), D.SERVING_CAP)
 
 

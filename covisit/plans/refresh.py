@@ -92,23 +92,28 @@ def refresh_profiles(spark: SparkSession, exports: DataFrame, store: ProfileStor
 
 def seeded_store(spark: SparkSession, data_dir: str, job: str) -> ProfileStore:
     """A writable profile store over ``profile_store``: rebuilt days go to a new folder of the working root."""
-    return ProfileStore(spark, work_dir(spark, job) + "/profile_store", base=read_table(spark, data_dir, "profile_store"))
+    base = read_table(spark, data_dir, "profile_store")
+    return ProfileStore(spark, work_dir(spark, job) + "/profile_store", base=base)
 
 
 def plan_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refresh decision (kept, built, missing) per day of the default window."""
     return plan_refresh(spark, read_table(spark, data_dir, "profile_store"),
                         read_table(spark, data_dir, "interaction_exports"))
 
 
 def refresh_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the default window over an overlay of ``profile_store`` and return its profiles."""
     store = seeded_store(spark, data_dir, "refresh_daily_profiles")
     result = refresh_profiles(spark, read_table(spark, data_dir, "interaction_exports"), store)
     return result.profiles.select("user", "day", "item", "score", "origin")
 
 
 def profiles_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored profiles of the 7 days before the as-of date, with size and total score."""
     return pf.profiles_in_window(read_table(spark, data_dir, "profile_store"), D.AS_OF, 7, 1)
 
 
 def explode_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile store unnested to one row per user, day and item."""
     return pf.explode_profiles(read_table(spark, data_dir, "profile_store"))

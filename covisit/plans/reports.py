@@ -49,6 +49,7 @@ def accuracy_report(exact: DataFrame, estimate: DataFrame, threshold: float, eps
 
 def similarity_accuracy(spark: SparkSession, data_dir: str, threshold: float = D.THRESHOLD,
                         eps: float = 0.2, seed: int = D.SEED) -> DataFrame:
+    """Sampled against exact cosine over merged profiles of 2 to 20 items, as one report row."""
     kept = kept_profiles(spark, data_dir).select("user", "item", "score")
     exact = sim.item_cosine(kept)
     estimate = sim.item_cosine(kept, threshold=threshold, seed=seed, floor=D.FLOOR)
@@ -102,4 +103,5 @@ def seed_average(kept: DataFrame, threshold: float = D.THRESHOLD, seeds: int = S
 
 def dimsum_seed_average(spark: SparkSession, data_dir: str, threshold: float = D.THRESHOLD,
                         seeds: int = SEED_COUNT) -> DataFrame:
+    """Exact cosine next to the mean sampled estimate over many seeds, per pair."""
     return seed_average(kept_profiles(spark, data_dir).select("user", "item", "score"), threshold, seeds)

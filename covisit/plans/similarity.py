@@ -27,6 +27,7 @@ def stored_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's stored days merged: summed score and day count per item."""
     return pf.merge_profiles(stored_entries(spark, data_dir))
 
 
@@ -42,48 +43,58 @@ def kept_profiles(spark: SparkSession, data_dir: str, min_items: int = D.MIN_ITE
 
 
 def merge_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged profiles of the profile store with no size filter."""
     return merged_profiles(spark, data_dir).select("user", "item", "score", "days")
 
 
 def filter_profile_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged profiles of users with 2 to 20 items, with their size."""
     return kept_profiles(spark, data_dir).select("user", "item", "score", "n_items")
 
 
 def item_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item norms over the merged profiles of users with 2 to 20 items."""
     return sim.item_norms(kept_profiles(spark, data_dir))
 
 
 def item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item pair of every kept user (2 to 20 items) with the score product."""
     return sim.item_pairs(kept_profiles(spark, data_dir).select("user", "item", "score"))
 
 
 def pair_dot_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Off-diagonal dot products over users with 2 to 100 items."""
     kept = kept_profiles(spark, data_dir, max_items=D.EXACT_MAX_ITEMS).select("user", "item", "score")
     return sim.pair_dot_products(sim.item_pairs(kept))
 
 
 def scale_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept users' scores divided by the item norm."""
     kept = kept_profiles(spark, data_dir).select("user", "item", "score")
     return sim.scale_scores(kept, sim.item_norms(kept))
 
 
 def sampling_parameters(spark: SparkSession, data_dir: str, threshold: float | None = D.THRESHOLD) -> DataFrame:
+    """Per-item keep probability and scale of the sampled cosine at ``threshold``."""
     return sim.sampling_parameters(sim.item_norms(kept_profiles(spark, data_dir)), threshold)
 
 
 def sample_entries(spark: SparkSession, data_dir: str, threshold: float | None = D.THRESHOLD,
                    seed: int = D.SEED) -> DataFrame:
+    """The entries kept by the sampled cosine's draws, with their scaled score."""
     kept = kept_profiles(spark, data_dir).select("user", "item", "score")
     params = sim.sampling_parameters(sim.item_norms(kept), threshold)
     return sim.sample_entries(kept, params, seed).select("user", "item", "score", "scaled")
 
 
 def cosine_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact item cosine over merged profiles of users with 2 to 100 items."""
     kept = kept_profiles(spark, data_dir, max_items=D.EXACT_MAX_ITEMS).select("user", "item", "score")
     return sim.item_cosine(kept)
 
 
 def cosine_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact item cosine where each stored user-day profile of 2 to 20 items is a row."""
     rows = materialize(stored_entries(spark, data_dir).select("user", "day", "item", "score"))
     kept = pf.filter_profile_size(rows, D.MIN_ITEMS, D.SAMPLED_MAX_ITEMS, key=["user", "day"])
     return sim.item_cosine(kept.select("user", "day", "item", "score"), key=["user", "day"])
@@ -91,11 +102,13 @@ def cosine_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cosine_dimsum(spark: SparkSession, data_dir: str, threshold: float | None = D.THRESHOLD,
                   seed: int = D.SEED) -> DataFrame:
+    """Sampled item cosine over merged profiles of 2 to 20 items, above the 0.01 floor."""
     kept = kept_profiles(spark, data_dir).select("user", "item", "score")
     return sim.item_cosine(kept, threshold=threshold, seed=seed, floor=D.FLOOR)
 
 
 def prune_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact cosines over merged profiles of 2 to 20 items strictly above the 0.01 floor."""
     kept = kept_profiles(spark, data_dir).select("user", "item", "score")
     return sim.prune_similarities(sim.item_cosine(kept), D.FLOOR)
 

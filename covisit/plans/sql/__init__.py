@@ -13,9 +13,11 @@ _HERE = os.path.dirname(__file__)
 
 
 def load(name: str) -> str:
+    """The text of the statement ``<name>.sql``."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 
 
 def available() -> list[str]:
+    """Names of all statements in this folder."""
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))

@@ -59,6 +59,7 @@ def start_extract_sessions(sessions: DataFrame, output: str, checkpoint: str,
 
 
 def read_interactions(spark: SparkSession, output: str) -> DataFrame:
+    """The committed interactions of the extract stream."""
     return spark.read.schema(INTERACTIONS).parquet(output)
 
 
@@ -97,6 +98,7 @@ def start_user_item_scores(exports: DataFrame, output: str, checkpoint: str, ava
 
 
 def read_user_item_scores(spark: SparkSession, output: str) -> DataFrame:
+    """The latest running score of every (day, user, item)."""
     return read_latest(spark, output, SCORES, SCORE_KEYS)
 
 
@@ -153,6 +155,7 @@ def start_recommend_requests(requests: DataFrame, serving: DataFrame, output: st
 
 
 def read_recommendations(spark: SparkSession, output: str) -> DataFrame:
+    """All recommendations written by the request stream."""
     return read_batches(spark, output, RECOMMENDATIONS).drop("batch")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 
 def batch_folder(root: str, batch_id: int) -> str:
+    """The folder of batch ``batch_id`` under ``root``."""
     return os.path.join(root, f"batch={int(batch_id):012d}")
 
 
