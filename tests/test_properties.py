@@ -82,3 +82,43 @@ def test_request_scoring_matches_brute_force(spark, reqs, serving):
         g, w = got.get(rid, []), want[rid]
         assert [i for i, _ in g] == [i for i, _ in w]
         assert all(abs(a - b) < 1e-12 for (_, a), (_, b) in zip(g, w))
+
+
+def brute_sku(raw):
+    import re
+    if raw is None:
+        return None
+    if raw.count("-") not in (1, 3):
+        return raw
+    cuts = [m.start() for m in re.finditer(r"-[0-9A-Z]", raw)]
+    return raw[:cuts[-1]] if cuts else None
+
+
+sku_text = st.text(alphabet="aZ9x-M5é", max_size=9)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), sku_text), min_size=1, max_size=30))
+def test_sku_cleanup_matches_brute_force(spark, raws):
+    from pyspark.sql import functions as F
+
+    from covisit.functions.skus import normalize_sku
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(raws)], "i int, raw string")
+    got = {r.i: r.sku for r in df.select("i", normalize_sku(F.col("raw")).alias("sku")).collect()}
+    assert got == {i: brute_sku(r) for i, r in enumerate(raws)}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(lists, lists, lists), min_size=1, max_size=5))
+def test_token_positions_match_brute_force(spark, reqs):
+    df = requests_df(spark, [(rid, b, k, p, None) for rid, (b, k, p) in enumerate(reqs)])
+    got = sorted(tuple(r) for r in rc.explode_requests(df).collect())
+    want = []
+    for rid, fields in enumerate(reqs):
+        for action, text in zip(("browsed", "basket", "purchased"), fields):
+            if text is None:
+                continue
+            for pos, tok in enumerate(text.split(","), start=1):
+                if tok != "":
+                    want.append((rid, action, pos, tok))
+    assert got == sorted(want)
