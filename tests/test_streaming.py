@@ -147,3 +147,13 @@ def test_published_entries_pool_rows_across_batches(spark, sf0001):
     want = Counter(tuple(map(lambda v: tuple(v) if isinstance(v, list) else v, r))
                    for r in batch.select(*cols).collect())
     assert got == want
+
+
+def test_empty_and_tokenless_request_batches(spark):
+    serving = serving_df(spark, {"sku0": [("sku1", 0.9)]})
+    out = tempfile.mkdtemp(prefix="reco-") + "/out"
+    write_batch(rc.recommend_requests(requests_df(spark, [(1, None, "", ",,", None)]), serving), out, 0)
+    write_batch(rc.recommend_requests(requests_df(spark, [(2, "sku0", None, None, 0)]), serving), out, 1)
+    write_batch(rc.recommend_requests(requests_df(spark, [(3, "sku0", None, None, None)]), serving), out, 2)
+    got = sorted((r.request_id, r.rank, r.item) for r in jobs.read_recommendations(spark, out).collect())
+    assert got == [(3, 1, "sku1")]
