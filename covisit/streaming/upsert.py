@@ -4,6 +4,13 @@ Layout: ``<root>/batch=<id>/part-*.parquet``.  A batch folder is written
 with overwrite, so replaying a batch id (after a restart) replaces exactly
 that batch's rows.  ``read_latest`` resolves each key to the row of its
 highest batch id with one partially aggregated ``max_by``.
+
+``compact`` keeps reads from growing with the number of batches: it writes
+the latest version of every key up to a batch id into
+``<root>.compacted/upto=<id>/``.  Readers then take the newest compacted
+base plus only the batches after it (both chosen with partition filters).
+Nothing is deleted; old batch folders can be removed by whoever owns the
+storage once no reader needs them.
 """
 
 from __future__ import annotations
@@ -36,9 +43,37 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, up_to: in
     return df if up_to is None else df.where(F.col("batch") <= up_to)
 
 
-def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The newest version of every key in the log."""
+def _compacted_root(root: str) -> str:
+    return root.rstrip("/") + ".compacted"
+
+
+def _read_compacted(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    full = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType())])
+    try:
+        return spark.read.schema(full).parquet(_compacted_root(root))
+    except AnalysisException:
+        return None
+
+
+def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
+                up_to: int | None = None) -> DataFrame:
+    """The newest version of every key in the log (optionally as of batch ``up_to``)."""
     values = [f.name for f in schema.fields if f.name not in keys]
-    log = read_batches(spark, root, schema)
+    log = read_batches(spark, root, schema, up_to)
+    compacted = _read_compacted(spark, root, schema)
+    if compacted is not None:
+        if up_to is not None:
+            compacted = compacted.where(F.col("upto") <= up_to)
+        newest = compacted.select(F.max("upto")).scalar()
+        base = compacted.where(F.col("upto") == newest).withColumnRenamed("upto", "batch")
+        log = base.unionByName(log.where(F.col("batch") > F.coalesce(newest, F.lit(-1))))
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
     return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, keys: list[str], up_to: int) -> str:
+    """Write the latest version of every key up to batch ``up_to`` as a new compacted base."""
+    path = os.path.join(_compacted_root(root), f"upto={int(up_to):012d}")
+    latest = read_latest(spark, root, schema, keys, up_to)
+    latest.select(*[f.name for f in schema.fields]).hint("rebalance").write.mode("overwrite").parquet(path)
+    return path

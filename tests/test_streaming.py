@@ -157,3 +157,21 @@ def test_empty_and_tokenless_request_batches(spark):
     write_batch(rc.recommend_requests(requests_df(spark, [(3, "sku0", None, None, None)]), serving), out, 2)
     got = sorted((r.request_id, r.rank, r.item) for r in jobs.read_recommendations(spark, out).collect())
     assert got == [(3, 1, "sku1")]
+
+
+def test_compaction_keeps_the_latest_versions(spark):
+    from pyspark.sql import types as T
+
+    from covisit.streaming.upsert import compact
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.DoubleType())])
+    out = tempfile.mkdtemp(prefix="log-") + "/log"
+    write_batch(spark.createDataFrame([("a", 1.0), ("b", 2.0)], schema), out, 0)
+    write_batch(spark.createDataFrame([("a", 3.0)], schema), out, 1)
+    compact(spark, out, schema, ["k"], 1)
+    write_batch(spark.createDataFrame([("b", 4.0), ("c", 5.0)], schema), out, 2)
+    assert {r.k: r.v for r in read_latest(spark, out, schema, ["k"]).collect()} == {"a": 3.0, "b": 4.0, "c": 5.0}
+    compact(spark, out, schema, ["k"], 2)
+    # a compacted base is authoritative: later writes to batches it covers are not read
+    write_batch(spark.createDataFrame([("a", 6.0)], schema), out, 1)
+    assert {r.k: r.v for r in read_latest(spark, out, schema, ["k"]).collect()} == {"a": 3.0, "b": 4.0, "c": 5.0}
+    assert {r.k: r.v for r in read_latest(spark, out, schema, ["k"], up_to=1).collect()} == {"a": 3.0, "b": 2.0}
