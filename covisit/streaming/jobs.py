@@ -22,7 +22,18 @@ from covisit.operators import profiles as pf
 from covisit.operators import recommend as rc
 from covisit.operators import sessions as ss
 from covisit.plans.serving import SERVING_KIND
-from covisit.streaming.upsert import read_batches, read_latest, write_batch
+from covisit.streaming.upsert import compact, read_batches, read_latest, write_batch
+
+# Batches between compactions of an upsert log (each compaction rewrites the latest versions once).
+COMPACT_EVERY = 100
+
+
+def _upsert(batch: DataFrame, root: str, batch_id: int, schema: T.StructType, keys: list[str],
+            compact_every: int | None) -> None:
+    """Write a batch to an upsert log and compact it every ``compact_every`` batches (idempotent on replay)."""
+    write_batch(batch.select(*[f.name for f in schema.fields]), root, batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(batch.sparkSession, root, schema, keys, batch_id)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -83,7 +94,8 @@ def running_scores(lines: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> Data
 
 
 def start_user_item_scores(exports: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-                           weights: Weights = DEFAULT_WEIGHTS) -> StreamingQuery:
+                           weights: Weights = DEFAULT_WEIGHTS,
+                           compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep running totals in checkpointed state; each batch upserts the keys it changed.
 
     No watermark: late and retried files must still count whenever they
@@ -92,7 +104,7 @@ def start_user_item_scores(exports: DataFrame, output: str, checkpoint: str, ava
     totals = running_scores(exports, weights)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*[f.name for f in SCORES.fields]), output, batch_id)
+        _upsert(batch, output, batch_id, SCORES, SCORE_KEYS, compact_every)
 
     return _writer(totals, checkpoint, available_now).outputMode("update").foreachBatch(upsert).start()
 
@@ -114,13 +126,14 @@ PROFILE_KEYS = ["user", "day", "item"]
 
 
 def start_profile_merge(exports: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-                        weights: Weights = DEFAULT_WEIGHTS) -> StreamingQuery:
+                        weights: Weights = DEFAULT_WEIGHTS,
+                        compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Upsert the running sum of arriving weights per (user, day, item) into ``output``."""
     arrived = (ix.weight_interactions(exports, weights)
                .groupBy("user", "day", "item").agg(F.sum("weight").alias("score")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("user", "day", "item", "score"), output, batch_id)
+        _upsert(batch, output, batch_id, PROFILE_ENTRIES, PROFILE_KEYS, compact_every)
 
     return _writer(arrived, checkpoint, available_now).outputMode("update").foreachBatch(upsert).start()
 
@@ -170,7 +183,7 @@ ENTRIES = T.StructType([
 
 
 def start_publish_neighbors(matrix_rows: DataFrame, folder: str, output: str, checkpoint: str, k: int | None = 20,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Upsert capped serving entries for the items of each arriving batch of matrix rows.
 
     A streaming aggregation pools every item's elements in checkpointed state
@@ -193,7 +206,7 @@ def start_publish_neighbors(matrix_rows: DataFrame, folder: str, output: str, ch
             F.transform(top, lambda x: x["neighbor"]).alias("items"),
             F.transform(top, lambda x: x["similarity"]).alias("scores"),
             F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("updated_at"))
-        write_batch(entries, output + "/entries", batch_id)
+        _upsert(entries, output + "/entries", batch_id, ENTRIES, ["item"], compact_every)
 
     return _writer(pooled, checkpoint, available_now).outputMode("update").foreachBatch(publish).start()
 

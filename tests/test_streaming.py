@@ -40,7 +40,7 @@ def test_running_scores_survive_restart(spark, sf0001):
 
     def run():
         stream = spark.readStream.schema(exports.schema).option("maxFilesPerTrigger", "1").parquet(landing)
-        jobs.run_until_caught_up(jobs.start_user_item_scores(stream, out, ckpt))
+        jobs.run_until_caught_up(jobs.start_user_item_scores(stream, out, ckpt, compact_every=2))
 
     _arrive(spark, slices, landing, 2)
     run()
@@ -115,7 +115,7 @@ def test_profile_merge_survives_restart(spark, sf0001):
     exports = read_table(spark, sf0001, "interaction_exports")
     stored = read_table(spark, sf0001, "profile_store")
     work = _landing_run(spark, exports, 4,
-                        lambda s, w: jobs.start_profile_merge(s, w + "/arrived", w + "/ckpt"))
+                        lambda s, w: jobs.start_profile_merge(s, w + "/arrived", w + "/ckpt", compact_every=1))
     got = {(r.user, r.day, r.item): r.score for r in jobs.read_merged_profiles(spark, stored, work + "/arrived").collect()}
     from covisit.operators import profiles as pf
     want = {}
@@ -138,7 +138,8 @@ def test_published_entries_pool_rows_across_batches(spark, sf0001):
     first = files.where(F.col("file_name").startswith(folder)).limit(1)
     doubled = files.unionByName(first.withColumn("file_name", F.concat(F.lit(folder), F.lit("extra-part"))))
     work = _landing_run(spark, doubled, 4,
-                        lambda s, w: jobs.start_publish_neighbors(s, folder, w + "/serving", w + "/ckpt", k=20))
+                        lambda s, w: jobs.start_publish_neighbors(s, folder, w + "/serving", w + "/ckpt", k=20,
+                                                                  compact_every=3))
     cols = ["item", "kind", "items", "scores", "published"]
     got = Counter(tuple(map(lambda v: tuple(v) if isinstance(v, list) else v, r))
                   for r in jobs.read_published(spark, serving, work + "/serving").select(*cols).collect())
