@@ -17,7 +17,8 @@ def test_day_keys(spark):
     rows = [("/run_job/export/", d, None, None, None, None, None)
             for d in ["20240305", None, "", "2024-03-05", " 20240305", "20240230", "20241305", "2024031", "yesterday"]]
     rows.append(("/run_job/train/", "20240305", None, 30, 1, 0.1, "dimsum"))
-    got = [(r.date_param, r.day_key, r.status) for r in normalize_day_keys(_calls(spark, rows)).orderBy("call_id").collect()]
+    keys = normalize_day_keys(_calls(spark, rows)).orderBy("call_id").collect()
+    got = [(r.date_param, r.day_key, r.status) for r in keys]
     assert got == [("20240305", "2024-03-05", "ok"), (None, None, "default"), ("", None, "default"),
                    ("2024-03-05", None, "invalid"), (" 20240305", None, "invalid"), ("20240230", None, "invalid"),
                    ("20241305", None, "invalid"), ("2024031", None, "invalid"), ("yesterday", None, "invalid")]

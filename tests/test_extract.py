@@ -6,9 +6,11 @@ from tests.helpers import session, sessions_df
 
 def _fixture_sessions(spark):
     return sessions_df(spark, [
-        session("1", [("2", ["sku0", "sku1"]), ("1", ["sku0", "sku1"]), ("3", ["sku0"]), ("6", ["sku0"])], session_id=1),
+        session("1", [("2", ["sku0", "sku1"]), ("1", ["sku0", "sku1"]), ("3", ["sku0"]), ("6", ["sku0"])],
+                session_id=1),
         session("1", [("2", ["sku3"])], session_id=2),
-        session("2", [("1", ["sku0", "sku1"]), ("0", ["sku0", "sku1"]), ("5", ["sku0"]), ("2", ["sku0"])], session_id=3),
+        session("2", [("1", ["sku0", "sku1"]), ("0", ["sku0", "sku1"]), ("5", ["sku0"]), ("2", ["sku0"])],
+                session_id=3),
         session("3", [("6", ["sku0-55", "sku1-5T"])], session_id=4),
         # made-up odd rows: empty hits, null product list, null action, empty product list
         session("4", [], session_id=5),

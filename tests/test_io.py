@@ -15,14 +15,16 @@ from covisit.sources.tables import read_table
 
 
 def test_csv_export_round_trip_skips_every_header(spark):
-    rows = spark.createDataFrame([("u1", "a", 1), ("u2", "b", 3), ("u1", "a", 1)], "user string, productSku string, type int")
+    rows = spark.createDataFrame([("u1", "a", 1), ("u2", "b", 3), ("u1", "a", 1)],
+                                 "user string, productSku string, type int")
     root = tempfile.mkdtemp(prefix="export-")
     day = dt.date(2024, 3, 30)
     folder = stores.export_day_csv(rows.repartition(3), root, day)
     assert os.path.basename(folder) == "2024-03-30"
     assert any(f.endswith(".csv.gz") for f in os.listdir(folder))
     lines = stores.read_export_csv(spark, folder, day)
-    assert sorted((r.user, r.productSku, r.type) for r in lines.collect()) == [("u1", "a", "1"), ("u1", "a", "1"), ("u2", "b", "3")]
+    got = sorted((r.user, r.productSku, r.type) for r in lines.collect())
+    assert got == [("u1", "a", "1"), ("u1", "a", "1"), ("u2", "b", "3")]
     scores = {(r.user, r.item): r.score for r in ix.user_item_scores(lines).collect()}
     assert scores == {("u1", "a"): 1.0, ("u2", "b"): 6.0}
 

@@ -116,7 +116,8 @@ def test_profile_merge_survives_restart(spark, sf0001):
     stored = read_table(spark, sf0001, "profile_store")
     work = _landing_run(spark, exports, 4,
                         lambda s, w: jobs.start_profile_merge(s, w + "/arrived", w + "/ckpt", compact_every=1))
-    got = {(r.user, r.day, r.item): r.score for r in jobs.read_merged_profiles(spark, stored, work + "/arrived").collect()}
+    merged = jobs.read_merged_profiles(spark, stored, work + "/arrived").collect()
+    got = {(r.user, r.day, r.item): r.score for r in merged}
     from covisit.operators import profiles as pf
     want = {}
     for r in pf.explode_profiles(stored).collect():
