@@ -16,8 +16,6 @@ from covisit.functions.weights import DEFAULT_WEIGHTS, Weights, action_from_type
 
 # Exact type codes that map to an action of their own; others fall back to purchase.
 KNOWN_TYPES = ("1", "2", "3")
-# Most items written in one stored profile row; larger daily profiles span several rows.
-MAX_PROFILE_ROW = 10_000
 
 
 def _filled(c: Column) -> Column:
@@ -83,25 +81,13 @@ def user_item_scores(exports: DataFrame, weights: Weights = DEFAULT_WEIGHTS) ->
             .agg(F.sum("weight").alias("score"), F.count(F.lit(1)).alias("lines")))
 
 
-def nest_profiles(scores: DataFrame, score_type: str = "double", max_per_row: int | None = None) -> DataFrame:
-    """(user, day, item, score) -> rows of (user, day) with an item-sorted array.
+def nest_profiles(scores: DataFrame, score_type: str = "double") -> DataFrame:
+    """(user, day, item, score) -> one row per (user, day) with an item-sorted array.
 
-    With ``max_per_row`` a profile with more items (a shared visitor id can
-    hold a large share of a day's lines) is written as several rows of at
-    most about that many items, split by a hash of the item, so no task
-    gathers an unbounded array; readers explode and merge rows, so the
-    result is the same.  Without it there is exactly one row per (user, day).
+    The size of the catalogue bounds an array.
     """
     entry = F.struct(F.col("item"), F.col("score").cast(score_type).alias("score"))
-    rows = scores
-    group = ["user", "day"]
-    if max_per_row is not None:
-        sizes = scores.groupBy("user", "day").agg(F.count(F.lit(1)).alias("n"))
-        parts = F.ceil(F.col("n") / F.lit(int(max_per_row)))
-        rows = scores.join(sizes, ["user", "day"]).withColumn(
-            "part", F.when(parts > 1, F.pmod(F.xxhash64("item"), parts)).otherwise(F.lit(0)))
-        group = ["user", "day", "part"]
-    return (rows.groupBy(*group)
+    return (scores.groupBy("user", "day")
             .agg(F.array_sort(F.collect_list(entry)).alias("interactions"))
             .select("user", "day", "interactions"))
 

@@ -13,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most neighbours written in one nested matrix row; longer lists span several rows.
-MAX_LIST_ROW = 10_000
-
 
 def mirror_pairs(sims: DataFrame) -> DataFrame:
     """(item_a, item_b, s) -> edges (item, neighbor, s) in both directions.
@@ -45,26 +42,13 @@ def rank_neighbors(edges: DataFrame, k: int | None) -> DataFrame:
     return ranked.select("item", "rank", "neighbor", "similarity")
 
 
-def neighbor_lists(edges: DataFrame, max_per_row: int | None = MAX_LIST_ROW) -> DataFrame:
+def neighbor_lists(edges: DataFrame) -> DataFrame:
     """Nested neighbour lists: one row per item, best first.
 
-    An item with more than ``max_per_row`` neighbours (a best seller can
-    neighbour most of the catalogue) is written as several rows of at most
-    about that many elements each, chosen by a hash of the neighbour, so no
-    single row or task gathers an unbounded list; readers pool the rows of an
-    item.  Each row is sorted best first; an item within the bound has
-    exactly one row.
+    The size of the catalogue bounds a list.
     """
     keyed = F.struct((-F.col("similarity")).alias("k"), F.col("neighbor").alias("item"), F.col("similarity"))
-    rows = edges
-    group = ["item"]
-    if max_per_row is not None:
-        degree = edges.groupBy("item").agg(F.count(F.lit(1)).alias("degree"))
-        parts = F.ceil(F.col("degree") / F.lit(int(max_per_row)))
-        rows = edges.join(degree, "item").withColumn(
-            "part", F.when(parts > 1, F.pmod(F.xxhash64("neighbor"), parts)).otherwise(F.lit(0)))
-        group = ["item", "part"]
-    return (rows.groupBy(*group)
+    return (edges.groupBy("item")
             .agg(F.sort_array(F.collect_list(keyed)).alias("xs"))
             .select("item", F.transform("xs", lambda x: F.struct(x["item"].alias("item"),
                                                                  x["similarity"].alias("similarity")))

@@ -29,16 +29,12 @@ unbiased; a threshold of None or <= 1e-6 means exact.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covisit.functions.sampling import uniform_draw
 
 EXACT_THRESHOLD = 1e-6
-# Largest item table broadcast to resolve hashed pair keys (tens of bytes per item).
-MAX_BROADCAST_ITEMS = 2_000_000
 
 
 def is_exact(threshold: float | None) -> bool:
@@ -124,66 +120,26 @@ def pair_dot_products(pairs: DataFrame) -> DataFrame:
         F.sum("product").alias("dot"), F.count(F.lit(1)).alias("users"))
 
 
-def item_table_summary(norms: DataFrame) -> tuple[int, int]:
-    """Item count and count of distinct ``xxhash64(item)`` values, from one small aggregate."""
-    row = norms.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.xxhash64("item")).alias("ids")).first()
-    return row.n, row.ids
-
-
-def hashed_keys_exact(stats: DataFrame, max_items: int = MAX_BROADCAST_ITEMS) -> bool:
-    """Whether ``xxhash64(item)`` is a collision-free key for ``stats`` and the table may be broadcast.
-
-    One small aggregate over the item table (one row per item): its row
-    count is the size check for the broadcast, and equal counts of items and
-    distinct hashes prove the hash is injective on these items.
-    """
-    n, ids = item_table_summary(stats)
-    return n <= max_items and ids == n
-
-
 def item_cosine(entries: DataFrame, key: str | list[str] = "user", threshold: float | None = None,
-                seed: int = 0, floor: float | None = None, hashed_keys: bool = True) -> DataFrame:
+                seed: int = 0, floor: float | None = None) -> DataFrame:
     """Cosine between item columns of size-filtered ``entries`` (one triangle, ``item_a < item_b``).
 
     ``threshold`` None or <= 1e-6 is exact; otherwise DIMSUM sampling with
     ``seed``.  ``floor`` keeps only similarities strictly above it.
-    Estimates are never clamped, so a sampled value may exceed 1.
-
-    The pair aggregation is the largest shuffle of the job.  When
-    ``hashed_keys`` is set and ``xxhash64(item)`` is proven collision-free
-    on the items, with at most ``MAX_BROADCAST_ITEMS`` of them, its rows
-    carry two ``bigint`` item hashes and the product instead of two strings
-    and two ``q`` values, and the hashes are resolved afterwards against the
-    broadcast item table.  Otherwise (a larger catalogue or a hash
-    collision) the item strings are the key and each item's ``q`` rides
-    through the aggregation, so no join follows it.  Both paths give the
-    same result.  The one aggregate behind that check also yields the item
-    count ``n`` that sets the sampling ``gamma``.
+    Estimates are never clamped, so a sampled value may exceed 1.  Each
+    item's ``q`` rides through the pair aggregation, so no join follows it.
     """
     keys = [key] if isinstance(key, str) else list(key)
     norms = item_norms(entries).where(F.col("norm") > 0)
-    n_items, n_ids = item_table_summary(norms) if (hashed_keys or not is_exact(threshold)) else (0, -1)
-    use_ids = hashed_keys and n_items <= MAX_BROADCAST_ITEMS and n_ids == n_items
     if is_exact(threshold):
-        stats = norms.select("item", F.col("norm").alias("q"), F.lit(float("inf")).alias("p"))
+        stats = norms.select("item", F.col("norm").alias("q"))
     else:
-        gamma = math.sqrt(10.0 * math.log(n_items) / threshold) if n_items > 1 else 0.0
-        stats = norms.select("item", F.least(F.lit(gamma), F.col("norm")).alias("q"),
-                             (F.lit(gamma) / F.col("norm")).alias("p"))
-    if use_ids:
-        stats = stats.withColumn("id", F.xxhash64("item"))
+        stats = sampling_parameters(norms, threshold).select("item", "q", "p")
     scored = entries.select(*keys, "item", "score").join(stats, "item")
     if not is_exact(threshold):
         scored = scored.where(kept_by_draw(seed, keys))
-    if use_ids:
-        pairs = item_pairs(scored.select(*keys, "item", "score", "id"), keys, carry=("id",))
-        dots = pairs.groupBy("id_a", "id_b").agg(F.sum("product").alias("dot"))
-        side = F.broadcast(stats.select("id", "item", "q"))
-        sims = (dots.join(side.withColumnsRenamed({"id": "id_a", "item": "item_a", "q": "q_a"}), "id_a")
-                .join(side.withColumnsRenamed({"id": "id_b", "item": "item_b", "q": "q_b"}), "id_b"))
-    else:
-        pairs = item_pairs(scored.select(*keys, "item", "score", "q"), keys, carry=("q",))
-        sims = pairs.groupBy("item_a", "item_b", "q_a", "q_b").agg(F.sum("product").alias("dot"))
+    pairs = item_pairs(scored.select(*keys, "item", "score", "q"), keys, carry=("q",))
+    sims = pairs.groupBy("item_a", "item_b", "q_a", "q_b").agg(F.sum("product").alias("dot"))
     sims = sims.select("item_a", "item_b", (F.col("dot") / (F.col("q_a") * F.col("q_b"))).alias("similarity"))
     if floor is not None:
         sims = sims.where(F.col("similarity") > floor)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covisit.operators import interactions as ix
 from covisit.session import work_dir
+from covisit.sources import stores
 from covisit.sources.stores import STORED_PROFILE as USER_PROFILE
 from covisit.sources.tables import read_table
 
@@ -59,3 +61,19 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = ix.user_profiles(_exports(spark, data_dir))
     profiles.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
     return spark.read.schema(USER_PROFILE).parquet(path).select("user", "day", "interactions")
+
+
+def export_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the extracted interactions as dated gzip CSV folders, and return the lines read back.
+
+    Fails when the lines differ from the exported rows.
+    """
+    rows, root = read_table(spark, data_dir, "extracted_interactions"), work_dir(spark, "export_csv_roundtrip")
+    stores.export_csv(rows, root)
+    found = stores.read_csv(spark, root)
+    # a null does not change a hash, so it is hashed as a flag of its own
+    line = F.xxhash64("day", "user", F.col("user").isNull(), "productSku", F.col("productSku").isNull(), "type")
+    digest = F.count(F.lit(1)), F.sum(line.cast("decimal(38,0)"))
+    if rows.agg(*digest).first() != found.agg(*digest).first():
+        raise ValueError(f"the exported lines under {root} differ from the interactions")
+    return found

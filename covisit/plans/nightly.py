@@ -3,7 +3,8 @@
 1. Extract yesterday's session shards into the interactions table and its
    dated CSV export.
 2. Refresh the 30-day profile window from the export lines, where the new
-   export replaces the lines already listed for that day.
+   export replaces the lines already listed for that day; that day's
+   profiles are built again even if they are stored.
 3. Train sampled (DIMSUM) similarities and overwrite the neighbour matrix.
 4. Publish the matrix as capped serving entries, upserted into a new
    serving snapshot.
@@ -40,9 +41,9 @@ def nightly_build(spark: SparkSession, sessions: DataFrame, exports: DataFrame,
     extract_day(spark, sessions, day, root + "/extract")
     fresh = read_export_csv(spark, f"{root}/extract/exports/{day.isoformat()}", day)
     lines = exports.where(F.col("export_day") != F.lit(day)).unionByName(fresh)
-    train(spark, lines, store, root + "/neighbors", "dimsum", as_of, 30, 1, False, threshold, seed)
+    train(spark, lines, store, root + "/neighbors", "dimsum", as_of, 30, 1, False, threshold, seed, rebuild=[day])
     matrix = read_neighbor_matrix(spark, root + "/neighbors")
-    entries = nb.serving_rows(nb.explode_neighbor_rows(matrix), k, matrix.select("item"))
+    entries = nb.serving_rows(nb.explode_neighbor_rows(matrix), k, matrix.select("item").distinct())
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
     path = write_snapshot(upsert_serving(serving, entries, run_time), root + "/serving", uuid.uuid4().hex)
     return spark.read.parquet(path)

@@ -15,6 +15,8 @@ Weights are baked into stored scores, so new weights need ``force=True``.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from covisit.operators import interactions as ix
 from covisit.operators import profiles as pf
 from covisit.plans import defaults as D
 from covisit.session import work_dir
-from covisit.sources.stores import ProfileStore
+from covisit.sources.stores import ProfileStore, write_table
 from covisit.sources.tables import read_table
 
 
@@ -55,9 +57,11 @@ class RefreshResult:
 
 def refresh_profiles(spark: SparkSession, exports: DataFrame, store: ProfileStore, as_of=D.AS_OF,
                      days_init: int = 30, days_end: int = 1, force: bool = False,
-                     weights: Weights = DEFAULT_WEIGHTS) -> RefreshResult:
+                     weights: Weights = DEFAULT_WEIGHTS, rebuild: Sequence[dt.date] = ()) -> RefreshResult:
     """Bring ``store`` up to date for the window and return its profiles.
 
+    Days in ``rebuild`` are built again even if they are stored.
+
     Stored days are counted first (a partition-pruned read of the store);
     export lines are then scanned only for the days that may be rebuilt,
     so a routine run with one new day reads one day of exports.  Both
@@ -69,7 +73,7 @@ def refresh_profiles(spark: SparkSession, exports: DataFrame, store: ProfileStor
     wanted = wanted_days(as_of, days_init, days_end)
     stored = {r.day: r.n for r in store.read().where(F.col("day").between(F.lit(first), F.lit(last)))
               .groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
-    candidates = [d for d in wanted if force or not stored.get(d)]
+    candidates = [d for d in wanted if force or d in rebuild or not stored.get(d)]
     lines = {}
     if candidates:
         lines = {r.day: r.n for r in exports.where(F.col("export_day").isin(candidates) & ix.is_valid_line())
@@ -81,7 +85,7 @@ def refresh_profiles(spark: SparkSession, exports: DataFrame, store: ProfileStor
     built = [r[0] for r in report if r[3] == "built"]
     if built:
         day_lines = exports.where(F.col("export_day").isin(built))
-        store.write_days(ix.nest_profiles(ix.user_item_scores(day_lines, weights), max_per_row=ix.MAX_PROFILE_ROW))
+        store.write_days(ix.nest_profiles(ix.user_item_scores(day_lines, weights)))
     kept = [r[0] for r in report if r[3] == "kept"]
     in_window = store.read().where(F.col("day").isin(built + kept)) if (built or kept) \
         else store.read().limit(0)
@@ -102,10 +106,18 @@ def plan_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                         read_table(spark, data_dir, "interaction_exports"))
 
 
-def refresh_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the default window over an overlay of ``profile_store`` and return its profiles."""
-    store = seeded_store(spark, data_dir, "refresh_daily_profiles")
+def refresh_daily_profiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh the default window over an overlay of ``profile_store`` and return its profiles.
+
+    The rebuilt days are kept in ``root``/profile_store and the decision for
+    each day is written to ``root``/report.  A later run with the same ``root``
+    keeps the days that are already written; by default the folder is new.
+    """
+    root = root or work_dir(spark, "refresh_daily_profiles")
+    store = ProfileStore(spark, root + "/profile_store", base=read_table(spark, data_dir, "profile_store"))
     result = refresh_profiles(spark, read_table(spark, data_dir, "interaction_exports"), store)
+    report = spark.createDataFrame(result.report, "day date, stored_rows long, export_lines long, status string")
+    write_table(report, root + "/report")
     return result.profiles.select("user", "day", "item", "score", "origin")
 
 

@@ -131,7 +131,12 @@ USER_ITEM_SCORES = T.StructType([
     T.StructField("score", T.DoubleType()),
 ])
 
+EXTRACTED_INTERACTIONS = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("user", T.StringType()),
+    T.StructField("productSku", T.StringType()), T.StructField("type", T.IntegerType())])
+
 TABLES = {
+    "extracted_interactions": EXTRACTED_INTERACTIONS,
     "web_sessions": WEB_SESSIONS,
     "interaction_exports": INTERACTION_EXPORTS,
     "profile_store": PROFILE_STORE,

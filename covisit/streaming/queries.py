@@ -18,7 +18,7 @@ from covisit.streaming import jobs
 def stream_extract_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the session shards through the extract and return the appended interactions."""
     root = work_dir(spark, "stream_extract_sessions")
-    sessions = stream_table(spark, data_dir, "web_sessions", max_files_per_trigger=1)
+    sessions = stream_table(spark, data_dir, "web_sessions")
     jobs.run_until_caught_up(jobs.start_extract_sessions(sessions, root + "/interactions", root + "/checkpoint"))
     return jobs.read_interactions(spark, root + "/interactions")
 
@@ -26,7 +26,7 @@ def stream_extract_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export lines into running daily scores and return the upserted totals."""
     root = work_dir(spark, "stream_user_item_scores")
-    lines = stream_table(spark, data_dir, "interaction_exports", max_files_per_trigger=1)
+    lines = stream_table(spark, data_dir, "interaction_exports")
     jobs.run_until_caught_up(jobs.start_user_item_scores(lines, root + "/scores", root + "/checkpoint"))
     return jobs.read_user_item_scores(spark, root + "/scores")
 
@@ -34,7 +34,7 @@ def stream_user_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export lines into the stored profiles and return the merged entries."""
     root = work_dir(spark, "stream_profile_merge")
-    lines = stream_table(spark, data_dir, "interaction_exports", max_files_per_trigger=1)
+    lines = stream_table(spark, data_dir, "interaction_exports")
     jobs.run_until_caught_up(jobs.start_profile_merge(lines, root + "/arrived", root + "/checkpoint"))
     return jobs.read_merged_profiles(spark, read_table(spark, data_dir, "profile_store"), root + "/arrived")
 
@@ -42,7 +42,7 @@ def stream_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the requests through scoring and return every written recommendation."""
     root = work_dir(spark, "stream_recommend_requests")
-    requests = stream_table(spark, data_dir, "reco_requests", max_files_per_trigger=1)
+    requests = stream_table(spark, data_dir, "reco_requests")
     serving = read_table(spark, data_dir, "serving_store")
     jobs.run_until_caught_up(jobs.start_recommend_requests(requests, serving, root + "/out", root + "/checkpoint"))
     return jobs.read_recommendations(spark, root + "/out")
@@ -51,7 +51,7 @@ def stream_recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_publish_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the latest matrix rows into the serving table and return it."""
     root = work_dir(spark, "stream_publish_neighbors")
-    rows = stream_table(spark, data_dir, "similarity_files", max_files_per_trigger=1)
+    rows = stream_table(spark, data_dir, "similarity_files")
     query = jobs.start_publish_neighbors(rows, D.LATEST_MATRIX_FOLDER, root + "/serving", root + "/checkpoint",
                                          k=D.SERVING_CAP)
     jobs.run_until_caught_up(query)

@@ -56,14 +56,17 @@ def _read_compacted(spark: SparkSession, root: str, schema: T.StructType) -> Dat
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
-                up_to: int | None = None) -> DataFrame:
-    """The newest version of every key in the log (optionally as of batch ``up_to``)."""
+                up_to: int | None = None, last_base: int | None = None) -> DataFrame:
+    """The newest version of every key in the log (optionally as of batch ``up_to``).
+
+    ``last_base`` leaves out compacted bases of later batches.
+    """
     values = [f.name for f in schema.fields if f.name not in keys]
     log = read_batches(spark, root, schema, up_to)
     compacted = _read_compacted(spark, root, schema)
     if compacted is not None:
         if up_to is not None:
-            compacted = compacted.where(F.col("upto") <= up_to)
+            compacted = compacted.where(F.col("upto") <= (up_to if last_base is None else last_base))
         newest = compacted.select(F.max("upto")).scalar()
         base = compacted.where(F.col("upto") == newest).withColumnRenamed("upto", "batch")
         log = base.unionByName(log.where(F.col("batch") > F.coalesce(newest, F.lit(-1))))
@@ -74,6 +77,6 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: list
 def compact(spark: SparkSession, root: str, schema: T.StructType, keys: list[str], up_to: int) -> str:
     """Write the latest version of every key up to batch ``up_to`` as a new compacted base."""
     path = os.path.join(_compacted_root(root), f"upto={int(up_to):012d}")
-    latest = read_latest(spark, root, schema, keys, up_to)
+    latest = read_latest(spark, root, schema, keys, up_to, up_to - 1)  # a replay must not read the folder it replaces
     latest.select(*[f.name for f in schema.fields]).hint("rebalance").write.mode("overwrite").parquet(path)
     return path

@@ -1,5 +1,8 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from covisit.sources import stores
 from covisit.operators import interactions as ix
 from covisit.sources import schemas
 
@@ -44,14 +47,16 @@ def test_profiles_nest_sorted_by_item(spark):
     assert [(e.item, e.score) for e in got[0].interactions] == [("a", 2.0), ("b", 1.0)]
 
 
-def test_large_profiles_span_bounded_rows(spark):
-    from covisit.operators import profiles as pf
-    scores = spark.createDataFrame([("hot", DAY, f"i{j}", 1.0) for j in range(50)] + [("u", DAY, "a", 2.0)],
-                                   "user string, day date, item string, score double")
-    rows = ix.nest_profiles(scores, max_per_row=10).collect()
-    hot = [r for r in rows if r.user == "hot"]
-    assert len(hot) >= 3 and all(len(r.interactions) <= 25 for r in hot)
-    assert [len(r.interactions) for r in rows if r.user == "u"] == [1]
-    back = spark.createDataFrame(rows, "user string, day date, interactions array<struct<item:string,score:double>>")
-    assert sorted((r.user, r.item) for r in pf.explode_profiles(back).collect()) == \
-        sorted([("hot", f"i{j}") for j in range(50)] + [("u", "a")])
+def test_a_large_profile_is_one_row(spark):
+    scores = spark.range(25_000).select(F.lit("hot").alias("user"), F.lit(DAY).alias("day"), F.concat(F.lit("i"), "id").alias("item"), F.lit(1.0).alias("score"))
+    rows = ix.nest_profiles(scores).collect()
+    assert len(rows) == 1 and len(rows[0].interactions) == 25_000
+
+
+def test_exported_csv_comes_back_unchanged(spark, tmp_path):
+    # made-up values that a careless CSV reader or writer alters
+    odd = [" a", "a ", "", None, "NULL", "productSku", 'q"u"o', "back\\", '\\"', "x,y", "tab\t", "line\nbreak", "cr\r\nlf", "é", "#c", '"']
+    rows = [(dt.date(2024, 3, 1 + i % 2), None if i == 3 else f"u{i}", v, 1 + i % 3) for i, v in enumerate(odd * 3)]
+    df = spark.createDataFrame(rows, "day date, user string, productSku string, type int").repartition(5)
+    stores.export_csv(df, str(tmp_path / "csv"))
+    assert sorted(map(tuple, stores.read_csv(spark, str(tmp_path / "csv")).collect()), key=str) == sorted(rows, key=str)

@@ -57,17 +57,9 @@ def test_top_k_plans_a_group_limit(spark):
     assert "WindowGroupLimit" in plan
 
 
-def test_long_lists_span_bounded_rows(spark):
-    edges = spark.createDataFrame([("hub", f"n{j:03d}", j / 100.0) for j in range(95)] + [("leaf", "hub", 0.5)],
-                                  "item string, neighbor string, similarity double")
-    rows = nb.neighbor_lists(edges, max_per_row=20).collect()
-    hub = [r for r in rows if r.item == "hub"]
-    assert len(hub) >= 5 and all(len(r.similarity_items) <= 40 for r in hub)
-    pooled = sorted(e.item for r in hub for e in r.similarity_items)
-    assert pooled == [f"n{j:03d}" for j in range(95)]
-    for r in hub:
-        sims = [e.similarity for e in r.similarity_items]
-        assert sims == sorted(sims, reverse=True)
-    assert [len(r.similarity_items) for r in rows if r.item == "leaf"] == [1]
-    whole = nb.neighbor_lists(edges, max_per_row=None).collect()
-    assert len(whole) == 2
+def test_a_long_list_is_one_row(spark):
+    edges = spark.range(25_000).selectExpr("'hub' AS item", "concat('n', id) AS neighbor", "id / 25000.0D AS similarity")
+    rows = nb.neighbor_lists(edges).collect()
+    assert len(rows) == 1 and len(rows[0].similarity_items) == 25_000
+    assert rows[0].similarity_items[0].item == "n24999"
+    assert nb.serving_rows(edges, 20).count() == 1

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 
 from covisit.operators import interactions as ix
-from covisit.plans.refresh import plan_refresh, refresh_profiles
+from covisit.plans.refresh import plan_refresh, refresh_daily_profiles, refresh_profiles
 from covisit.sources import schemas
 from covisit.sources.stores import ProfileStore
 
@@ -78,3 +78,10 @@ def test_reversed_window_is_rejected(spark):
         refresh_profiles(spark, _exports(spark), _store(spark), AS_OF, 1, 2)
     with pytest.raises(ValueError):
         plan_refresh(spark, _store(spark).read(), _exports(spark), AS_OF, 1, 2)
+
+
+def test_a_second_run_keeps_written_days_and_reports(spark, sf0001, tmp_path):
+    first = refresh_daily_profiles(spark, sf0001, str(tmp_path)).count()
+    built = spark.read.parquet(str(tmp_path / "report")).where("status = 'built'").count()
+    assert built > 0 and refresh_daily_profiles(spark, sf0001, str(tmp_path)).count() == first
+    assert spark.read.parquet(str(tmp_path / "report")).where("status = 'built'").count() == 0

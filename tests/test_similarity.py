@@ -146,18 +146,3 @@ def test_empty_input_gives_no_rows(spark):
     empty = entries(spark, [])
     assert sim.item_cosine(empty).count() == 0
     assert sim.item_cosine(empty, threshold=0.1).count() == 0
-
-
-def test_hashed_and_string_keys_agree(spark):
-    rows = [(f"u{u}", f"i{(u * 7 + j * 3) % 23}", float(1 + (u + j) % 4) / 2) for u in range(60) for j in range(5)]
-    df = entries(spark, rows).dropDuplicates(["user", "item"])
-    for threshold in (None, 0.5):
-        a = _as_dict(sim.item_cosine(df, threshold=threshold, seed=5, hashed_keys=True))
-        b = _as_dict(sim.item_cosine(df, threshold=threshold, seed=5, hashed_keys=False))
-        assert a == b and len(a) > 0
-
-
-def test_hashed_keys_respect_the_broadcast_bound(spark):
-    stats = sim.item_norms(matrix_4x4(spark))
-    assert sim.hashed_keys_exact(stats)
-    assert not sim.hashed_keys_exact(stats, max_items=3)
