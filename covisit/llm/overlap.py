@@ -56,6 +56,26 @@ def _set_class(found: np.ndarray) -> int:
     return int(np.sum(mixed(found + np.uint64(1)), dtype=np.uint64).view(np.int64)) if len(found) else 0
 
 
+def _bitmap(found: np.ndarray) -> bytes:
+    """Bits, at least two for each element, of which those that the top of any element's hash names are set."""
+    digits = max(6, int(2 * len(found)).bit_length())
+    bits = np.zeros(1 << digits, bool)
+    bits[(found >> np.uint64(64 - digits)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def most_shared(a: bytes, a_size: int, b: bytes, b_size: int) -> int:
+    """The most elements that two sets can share, by their bitmaps and sizes.
+
+    Each bit that only one set has stands for an element that the other lacks.
+    """
+    one, two = (np.unpackbits(np.frombuffer(x, np.uint8)).view(bool) for x in (a, b))
+    size = min(len(one), len(two))
+    one, two = (x.reshape(size, -1).any(axis=1) for x in (one, two))
+    both = int((one & two).sum())
+    return min(a_size - int(one.sum()) + both, b_size - int(two.sum()) + both)
+
+
 def _short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
@@ -111,7 +131,8 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The size and class of every row's set."""
     for batch in batches:
         sets = [shingles(text) for text in batch["text"]]
-        yield pd.DataFrame({"doc": batch["doc"], "tie": batch["tie"], "size": [len(x) for x in sets], "class": [_set_class(x) for x in sets]})
+        yield pd.DataFrame({"doc": batch["doc"], "tie": batch["tie"], "size": [len(x) for x in sets], "class": [_set_class(x) for x in sets],
+                            "bits": [_bitmap(x) for x in sets]})
 
 
 def _index(sent, parts: int, percent: int):
@@ -185,12 +206,39 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.join(sets, "class").groupBy("leader", "turn").applyInPandas(_compare(percent), "a long, b long")
 
 
+def _open_pairs(percent: int):
+    """A batch function: the pairs whose bitmaps leave room for enough overlap."""
+    def open_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            most = np.array([most_shared(*x) for x in zip(batch["bits"], batch["size"], batch["other_bits"], batch["other"])], np.int64)
+            yield batch.loc[100 * most >= percent * (batch["size"] + batch["other"] - most), ["leader", "class"]]
+    return open_pairs
+
+
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (leader, class) that may overlap by ``percent``, judged by the sets' sizes and bitmaps."""
+    sizes, bits = classes.select("class", "size"), classes.select("class", "bits")
+    near = pairs.join(sizes, "class").join(sizes.select(F.col("class").alias("leader"), F.col("size").alias("other")), "leader").where(
+        100 * F.least("size", "other") >= percent * F.greatest("size", "other"))
+    both = near.join(bits, "class").join(bits.select(F.col("class").alias("leader"), F.col("bits").alias("other_bits")), "leader")
+    return both.mapInPandas(_open_pairs(percent), "leader long, class long")
+
+
 def _wanted_sets(texts: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
     """A pair-of-groups function: the sets of the wanted rows."""
     of = {(d, t): text for d, t, text in zip(texts["doc"], texts["tie"], texts["text"])}
     return pd.DataFrame({"class": wanted["class"], "shingles": [shingles(of[d, t]).tobytes() for d, t in zip(wanted["doc"], wanted["tie"])]})
 
 
+def _sets(rows: DataFrame, pairs: DataFrame, first: DataFrame) -> DataFrame:
+    """``class`` and ``shingles`` of every class in ``pairs``, from the text of its first row."""
+    home = F.pmod(F.xxhash64("doc", "tie"), F.lit(partitions(rows.sparkSession))).alias("part")
+    wanted = pairs.select(F.explode(F.array("leader", "class")).alias("class")).distinct().join(first, "class").select(
+        "class", "first.doc", "first.tie")
+    return rows.select(home, "*").groupBy("part").cogroup(wanted.select(home, "*").groupBy("part")).applyInPandas(
+        _wanted_sets, "class long, shingles binary")
+
+
 def _linked(rows: DataFrame, percent: int) -> DataFrame:
     """``doc``, ``tie``, ``size`` and the ``first`` row of the component for rows of ``doc``, ``tie`` and ``text``."""
     if not 75 <= percent <= 100:
@@ -198,20 +246,17 @@ def _linked(rows: DataFrame, percent: int) -> DataFrame:
     spark = rows.sparkSession
     text_batches(spark)
     parts = partitions(spark)
-    described = saved(rows.mapInPandas(_describe, "doc long, tie long, size long, class long"), "shingle-sets")
+    described = saved(rows.mapInPandas(_describe, "doc long, tie long, size long, class long, bits binary"), "shingle-sets")
     total = described.agg(F.sum("size")).first()[0] or 0
     often = rows.mapInPandas(_count(parts), "part int, short binary").groupBy("part").applyInPandas(
         _frequent(max(RARE, total / FREQUENT)), "short long")
     sent = spark.sparkContext.broadcast(np.sort(often.toPandas()["short"].to_numpy(np.uint32)))  # at most FREQUENT numbers
     entries = saved(rows.mapInPandas(_index(sent, parts, percent), "part int, entry binary, class binary")
                     .groupBy("part").applyInPandas(_entries, "group long, class long, leader long"), "index-entries")
-    first = saved(described.where("size > 0").groupBy("class").agg(F.min(F.struct("doc", "tie")).alias("first")), "set-classes")
-    wanted = entries.select("class").distinct().join(first, "class").select("class", "first.doc", "first.tie")
-    home = F.pmod(F.xxhash64("doc", "tie"), F.lit(parts)).alias("part")
-    sets = saved(rows.select(home, "*").groupBy("part").cogroup(wanted.select(home, "*").groupBy("part")).applyInPandas(
-        _wanted_sets, "class long, shingles binary"), "candidate-sets")
-    tried = saved(entries.where("class != leader").select("leader", "class").distinct(), "compared")
-    links = saved(_similar(tried, sets, percent), "links")
+    first = saved(described.where("size > 0").groupBy("class").agg(
+        F.min(F.struct("doc", "tie")).alias("first"), F.first("size").alias("size"), F.first("bits").alias("bits")), "set-classes")
+    tried = saved(_possible(entries.where("class != leader").select("leader", "class").distinct(), first, percent), "compared")
+    links = saved(_similar(tried, _sets(rows, tried, first), percent), "links")
     grouped = connected_components(links)
     # classes that still stand in different components of one index entry
     placed = entries.select("group", "class").distinct().join(grouped, entries["class"] == grouped["node"], "left").select(
@@ -221,11 +266,12 @@ def _linked(rows: DataFrame, percent: int) -> DataFrame:
     other = open_.select("group", F.col("class").alias("leader"), F.col("component").alias("with"))
     more = open_.join(other, "group").where("component > with").select(
         F.least("leader", "class").alias("leader"), F.greatest("leader", "class").alias("class")).distinct().join(tried, ["leader", "class"], "left_anti")
-    grouped = connected_components(links.unionByName(_similar(saved(more, "compared"), sets, percent)))
+    more = saved(_possible(more, first, percent), "compared")
+    grouped = connected_components(links.unionByName(_similar(more, _sets(rows, more, first), percent)))
     members = first.join(grouped, first["class"] == grouped["node"], "left").select(
         "class", F.coalesce("component", "class").alias("component"), "first")
     least = members.groupBy("component").agg(F.min("first").alias("first")).join(members.drop("first"), "component").select("class", "first")
-    return described.join(least, "class", "left").select(
+    return described.drop("bits").join(least, "class", "left").select(
         "doc", "tie", "size", F.when(F.col("size") > 0, F.col("first")).otherwise(F.struct("doc", "tie")).alias("first"))
 
 

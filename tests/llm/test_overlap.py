@@ -5,7 +5,7 @@ import re
 import pytest
 
 from covisit.llm.components import connected_components
-from covisit.llm.overlap import keep_one_of_each, link_documents
+from covisit.llm.overlap import _bitmap, keep_one_of_each, link_documents, most_shared, shingles
 from tests.llm.helpers import documents, odd_rows, sentence
 
 
@@ -53,3 +53,9 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(9)] + [(7, 7), (3, 2), (None, 4)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(21)} | {100 + i: 100 for i in range(9)}
+
+
+def test_bitmaps_never_rule_out_shared_elements():
+    for i in range(40):
+        a, b = (shingles(f"{sentence(i, 30 + 9 * i)} {sentence(100 + i + j, 5 + 40 * j)}".encode()) for j in range(2))
+        assert len(set(a.tolist()) & set(b.tolist())) <= most_shared(_bitmap(a), len(a), _bitmap(b), len(b)) <= min(len(a), len(b))
