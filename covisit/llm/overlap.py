@@ -6,11 +6,12 @@ indexed one by one.  A set with too few of them also indexes its frequent
 shingles, but as combinations of two that are neighbours in the order, which
 far fewer sets share than either alone.
 
-Documents with equal sets are one *class* and are compared once.  In each
-index entry all classes are compared with one of them; only classes that this
-leaves in different components are then compared with each other.  So a large
-group of near copies costs a comparison for each member, not for each pair,
-and no link between components is lost.
+Documents with equal sets are one *class* and are compared once.  The classes
+of an index entry, cut where sizes differ too much for a link, are gathered
+under the smallest of them, their *leader*.  What one leader gathers is dealt
+into tiles of bounded size, such that any two members meet in one.  A tile
+compares whole sets and returns only the links that its components need.
+So no link between components is lost, and no step makes a row for each pair.
 """
 
 from __future__ import annotations
@@ -27,14 +28,15 @@ from covisit.llm.components import connected_components
 
 #: Words per shingle, and the least overlap (intersection by union) in hundredths.
 WORDS, PERCENT = 5, 75
-#: At most this many shingles count as frequent: those with more than their share of all occurrences.
+#: At most this many shingles count as frequent, those in the most documents; every task holds them.
 FREQUENT = 2_000_000
 #: A shingle in no more documents than this is never frequent.
-RARE = 8
+RARE = 4
 #: Shingles or index entries that a task holds before it sends them.
 HELD = 1_000_000
-#: Sets that are compared with one other set in one group.
-COMPARED = 256
+#: Sets in half a tile.  Beyond 1,800 sets under one leader, tiles grow with the root of their number,
+#: as each set is sent to as many tiles as there are halves.
+TILE = 128
 
 _FACTORS = mixed(np.arange(11, 11 + WORDS, dtype=np.uint64)) | np.uint64(1)
 
@@ -56,94 +58,105 @@ def _set_class(found: np.ndarray) -> int:
     return int(np.sum(mixed(found + np.uint64(1)), dtype=np.uint64).view(np.int64)) if len(found) else 0
 
 
-def _bitmap(found: np.ndarray) -> bytes:
-    """Bits, at least two for each element, of which those that the top of any element's hash names are set."""
-    digits = max(6, int(2 * len(found)).bit_length())
-    bits = np.zeros(1 << digits, bool)
-    bits[(found >> np.uint64(64 - digits)).astype(np.int64)] = True
-    return np.packbits(bits).tobytes()
-
-
-def most_shared(a: bytes, a_size: int, b: bytes, b_size: int) -> int:
-    """The most elements that two sets can share, by their bitmaps and sizes.
-
-    Each bit that only one set has stands for an element that the other lacks.
-    """
-    one, two = (np.unpackbits(np.frombuffer(x, np.uint8)).view(bool) for x in (a, b))
-    size = min(len(one), len(two))
-    one, two = (x.reshape(size, -1).any(axis=1) for x in (one, two))
-    both = int((one & two).sum())
-    return min(a_size - int(one.sum()) + both, b_size - int(two.sum()) + both)
-
-
 def _short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
-def index_entries(found: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+def index_entries(found: np.ndarray, frequent: np.ndarray, often: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """The index entries of a set: any two sets that overlap by ``percent`` or more share one.
 
-    ``frequent`` holds the sorted upper halves of the frequent shingles' hashes.
+    ``frequent`` holds the sorted upper halves of the frequent shingles'
+    hashes, ``often`` their counts.
     """
     spare = len(found) * (100 - percent) // 100  # elements that a similar set may lack
     if len(frequent):
         short = _short(found)
-        common = frequent[np.minimum(np.searchsorted(frequent, short), len(frequent) - 1)] == short
+        at = np.minimum(np.searchsorted(frequent, short), len(frequent) - 1)
+        common = frequent[at] == short
     else:
-        common = np.zeros(len(found), bool)
+        at, common = np.zeros(len(found), np.int64), np.zeros(len(found), bool)
     single = found[~common][:spare + 1]
-    if len(single) > spare:
+    if len(single) > spare or not common.any():
         return single
     # Of n elements in the union at most (100 - percent) % differ, and each breaks one neighbourhood
     # besides its own, so this many pairs of neighbours are shared.
-    rest = found[common]
-    pairs = np.sort(mixed(rest[:-1] * _FACTORS[0] + rest[1:] * _FACTORS[1]))
+    rest, count = found[common], often[at[common]]
+    pairs = mixed(rest[:-1] * _FACTORS[0] + rest[1:] * _FACTORS[1])
+    pairs = pairs[np.lexsort((pairs, np.minimum(count[:-1], count[1:])))]  # the rarest first
     shared = max(1, -(-len(found) * (2 * percent - 100) // 100) - 1)
     return np.concatenate([single, pairs[:max(0, len(pairs) - shared + 1)]])
 
 
+def _steps(values: np.ndarray) -> bytes:
+    """Sorted 32-bit numbers as the steps between them, high bytes apart from low ones, so that they compress well."""
+    return np.diff(values, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_steps(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def _count(parts: int):
-    """A batch function: all shingles, packed, to be counted."""
+    """A batch function: all shingles, packed by ranges of their hashes, to be counted."""
+    bounds = np.array([(i << 32) // parts for i in range(1, parts)], np.uint32)
+
+    def pack(held: list[np.ndarray]) -> pd.DataFrame:
+        found = np.sort(np.concatenate(held))
+        packed = [(i, _steps(x)) for i, x in enumerate(np.split(found, np.searchsorted(found, bounds))) if len(x)]
+        return pd.DataFrame(packed, columns=["part", "steps"])
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n = [], 0
         for batch in batches:
-            held += [_short(shingles(text)) for text in batch["text"]]
-            n += sum(map(len, held[-len(batch):])) if len(batch) else 0
-            if n >= HELD:
-                yield dealt((found := np.concatenate(held)) % np.uint32(parts), {"short": found})
-                held, n = [], 0
+            for text in batch["text"]:
+                held.append(_short(shingles(text)))
+                n += len(held[-1])
+                if n >= HELD:
+                    yield pack(held)
+                    held, n = [], 0
         if n:
-            yield dealt((found := np.concatenate(held)) % np.uint32(parts), {"short": found})
+            yield pack(held)
     return count
 
 
-def _frequent(least: float):
-    """A group function: the shingles that occur more than ``least`` times."""
-    def frequent(rows: pd.DataFrame) -> pd.DataFrame:
-        found = np.sort(gathered(rows, {"short": np.uint32})["short"])
-        begins = runs(found)
-        often = np.diff(np.append(begins, len(found))) > least
-        return pd.DataFrame({"short": found[begins[often]].astype(np.int64)})
-    return frequent
+def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
+    """The shingles that are in more than ``RARE`` documents, and in how many."""
+    found = np.sort(np.concatenate([_from_steps(x) for x in rows["steps"]]))
+    begins = runs(found)
+    n = np.diff(np.append(begins, len(found)))
+    return pd.DataFrame({"short": found[begins[n > RARE]].astype(np.int64), "n": n[n > RARE]})
+
+
+def most_frequent(counts: DataFrame, most: int = FREQUENT) -> DataFrame:
+    """The rows of ``counts`` with the largest ``n``: all above a level that at most ``most`` rows reach."""
+    level = F.floor(4 * F.log2("n"))
+    least, rows = float("inf"), 0
+    for at, n in sorted(counts.groupBy(level).count().collect(), reverse=True):  # four levels for each doubling
+        rows += n
+        if rows > most:
+            break
+        least = at
+    return counts.where(level >= least)
 
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The size and class of every row's set."""
     for batch in batches:
         sets = [shingles(text) for text in batch["text"]]
-        yield pd.DataFrame({"doc": batch["doc"], "tie": batch["tie"], "size": [len(x) for x in sets], "class": [_set_class(x) for x in sets],
-                            "bits": [_bitmap(x) for x in sets]})
+        yield pd.DataFrame({"doc": batch["doc"], "tie": batch["tie"], "size": [len(x) for x in sets], "class": [_set_class(x) for x in sets]})
 
 
 def _index(sent, parts: int, percent: int):
-    """A batch function: the index entries of every set with its class, packed."""
-    def pack(entries: list[np.ndarray], classes: list[int]) -> pd.DataFrame:
-        of = np.repeat(np.array(classes, np.int64), [len(x) for x in entries])
+    """A batch function: the index entries of every set with its class and size, packed."""
+    def pack(entries: list[np.ndarray], classes: list[int], sizes: list[int]) -> pd.DataFrame:
+        n = [len(x) for x in entries]
         entry = np.concatenate(entries)
-        return dealt(entry % np.uint64(parts), {"entry": _short(entry), "class": of})
+        return dealt(entry % np.uint64(parts), {
+            "entry": _short(entry), "class": np.repeat(np.array(classes, np.int64), n), "size": np.repeat(np.array(sizes, np.uint32), n)})
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        entries, classes, known, n = [], [], set(), 0
+        entries, classes, sizes, known, n = [], [], [], set(), 0
         for batch in batches:
             for text in batch["text"]:
                 found = shingles(text)
@@ -151,92 +164,93 @@ def _index(sent, parts: int, percent: int):
                 if len(found) and kind not in known:
                     known.add(kind)
                     classes.append(kind)
-                    entries.append(index_entries(found, sent.value, percent))
+                    sizes.append(len(found))
+                    entries.append(index_entries(found, *sent.value, percent))
                     n += len(entries[-1])
-            if n >= HELD:
-                yield pack(entries, classes)
-                entries, classes, known, n = [], [], set(), 0
+                if n >= HELD:
+                    yield pack(entries, classes, sizes)
+                    entries, classes, sizes, known, n = [], [], [], set(), 0
         if n:
-            yield pack(entries, classes)
+            yield pack(entries, classes, sizes)
     return index
 
 
-def _entries(rows: pd.DataFrame) -> pd.DataFrame:
-    """A group function: the members of every index entry that several classes share, each such group once."""
-    x = gathered(rows, {"entry": np.uint32, "class": np.int64})
-    order = np.lexsort((x["class"], x["entry"]))
-    entry, kind = x["entry"][order], x["class"][order]
-    new = np.ones(len(entry), bool)
-    new[1:] = (entry[1:] != entry[:-1]) | (kind[1:] != kind[:-1])
-    entry, kind = entry[new], kind[new]
-    begins = runs(entry)
-    sizes = np.diff(np.append(begins, len(entry)))
-    group = np.add.reduceat(mixed(kind.view(np.uint64)), begins)  # the same members: the same group
-    _, first = np.unique(group, return_index=True)
-    kept = np.zeros(len(begins), bool)
-    kept[first] = True
-    kept &= sizes > 1
-    used = np.repeat(kept, sizes)
-    leaders = np.minimum.reduceat(kind, begins)
-    return pd.DataFrame({"group": np.repeat(group.view(np.int64), sizes)[used], "class": kind[used], "leader": np.repeat(leaders, sizes)[used]})
+def _members(percent: int):
+    """A group function: the classes that share an index entry and have near enough sizes, under their leaders."""
+    def members(rows: pd.DataFrame) -> pd.DataFrame:
+        x = gathered(rows, {"entry": np.uint32, "class": np.int64, "size": np.uint32})
+        order = np.lexsort((x["class"], x["size"], x["entry"]))
+        entry, kind, size = x["entry"][order], x["class"][order], x["size"][order].astype(np.int64)
+        new = np.ones(len(entry), bool)
+        new[1:] = (entry[1:] != entry[:-1]) | (kind[1:] != kind[:-1])
+        entry, kind, size = entry[new], kind[new], size[new]
+        apart = np.ones(len(entry), bool)
+        apart[1:] = (entry[1:] != entry[:-1]) | (100 * size[:-1] < percent * size[1:])
+        begins = np.flatnonzero(apart)
+        sizes = np.diff(np.append(begins, len(entry)))
+        leader = np.repeat(np.minimum.reduceat(kind, begins), sizes)
+        several = np.repeat(sizes > 1, sizes)
+        return pd.DataFrame({"leader": leader[several], "class": kind[several]}).drop_duplicates()
+    return members
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """``tile`` and ``class``, such that any two classes of one leader share a tile."""
+    n = F.count("*")
+    halves = members.groupBy("leader").agg(F.ceil(F.least(n / TILE, F.sqrt(n) * (3 / TILE ** 0.5))).cast("int").alias("halves")).where("halves > 1")
+    own = F.pmod(F.xxhash64("class"), F.col("halves")).cast("int")
+    spread = members.join(saved(halves, "tile-halves"), "leader", "left").withColumn("halves", F.coalesce("halves", F.lit(1))).select(
+        "leader", "class", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("halves") - 1)).alias("other"))
+    return spread.select(F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "class")
+
+
+def spanning_links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
+    """Positions of linked sets: enough links to join each component of the given sets, and no more."""
+    _, element = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = np.cumsum([len(x) for x in sets])
+    parts = np.split(element, ends[:-1])
+    sizes = np.array([len(x) for x in sets])
+    marked = np.zeros(element.max() + 1, bool)
+    links, queue, left = [], [], np.arange(len(sets))
+    while len(left):
+        if not queue:
+            queue, left = [int(left[0])], left[1:]
+            elements, begins = None, None
+        one = queue.pop()
+        if not len(left):
+            break
+        if elements is None:
+            elements = np.concatenate([parts[i] for i in left])
+            begins = np.cumsum(sizes[left]) - sizes[left]
+        marked[parts[one]] = True
+        shared = np.add.reduceat(marked[elements], begins, dtype=np.int64)
+        marked[parts[one]] = False
+        near = 100 * shared >= percent * (sizes[one] + sizes[left] - shared)
+        if near.any():
+            links += [(one, int(i)) for i in left[near]]
+            queue += left[near].tolist()
+            left, elements = left[~near], None
+    return links
 
 
 def _compare(percent: int):
-    """A group function: the pairs (leader, class) whose sets overlap enough."""
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
-        is_leader = rows["class"].to_numpy() == rows["leader"].to_numpy()
-        leader = sets[int(np.flatnonzero(is_leader)[0])]
-        out = []
-        for kind, found, own in zip(rows["class"], sets, is_leader):
-            at = np.minimum(np.searchsorted(leader, found), len(leader) - 1)
-            shared = int((leader[at] == found).sum())
-            if not own and 100 * shared >= percent * (len(leader) + len(found) - shared):
-                out.append((rows["leader"].iloc[0], kind))
-        return pd.DataFrame(out, columns=["a", "b"], dtype=np.int64)
-    return compare
-
+    """A batch function over rows sorted by tile: the links that the components of each tile need."""
+    def links_of(classes: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+        return [(classes[i], classes[j]) for i, j in spanning_links(sets, percent)] if len(sets) > 1 else []
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (leader, class) that overlap enough; a leader with many partners is spread over groups."""
-    spread = pairs.groupBy("leader").agg(F.ceil(F.count("*") / COMPARED).alias("groups"))
-    dealt_ = pairs.join(spread, "leader").withColumn("turn", F.pmod(F.xxhash64("class"), F.col("groups")))
-    both = dealt_.select("leader", "turn", "class").unionByName(
-        dealt_.select("leader", "turn", F.col("leader").alias("class")).distinct())
-    return both.join(sets, "class").groupBy("leader", "turn").applyInPandas(_compare(percent), "a long, b long")
-
-
-def _open_pairs(percent: int):
-    """A batch function: the pairs whose bitmaps leave room for enough overlap."""
-    def open_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tile, classes, sets = None, [], []
         for batch in batches:
-            most = np.array([most_shared(*x) for x in zip(batch["bits"], batch["size"], batch["other_bits"], batch["other"])], np.int64)
-            yield batch.loc[100 * most >= percent * (batch["size"] + batch["other"] - most), ["leader", "class"]]
-    return open_pairs
-
-
-def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (leader, class) that may overlap by ``percent``, judged by the sets' sizes and bitmaps."""
-    sizes, bits = classes.select("class", "size"), classes.select("class", "bits")
-    near = pairs.join(sizes, "class").join(sizes.select(F.col("class").alias("leader"), F.col("size").alias("other")), "leader").where(
-        100 * F.least("size", "other") >= percent * F.greatest("size", "other"))
-    both = near.join(bits, "class").join(bits.select(F.col("class").alias("leader"), F.col("bits").alias("other_bits")), "leader")
-    return both.mapInPandas(_open_pairs(percent), "leader long, class long")
-
-
-def _wanted_sets(texts: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-    """A pair-of-groups function: the sets of the wanted rows."""
-    of = {(d, t): text for d, t, text in zip(texts["doc"], texts["tie"], texts["text"])}
-    return pd.DataFrame({"class": wanted["class"], "shingles": [shingles(of[d, t]).tobytes() for d, t in zip(wanted["doc"], wanted["tie"])]})
-
-
-def _sets(rows: DataFrame, pairs: DataFrame, first: DataFrame) -> DataFrame:
-    """``class`` and ``shingles`` of every class in ``pairs``, from the text of its first row."""
-    home = F.pmod(F.xxhash64("doc", "tie"), F.lit(partitions(rows.sparkSession))).alias("part")
-    wanted = pairs.select(F.explode(F.array("leader", "class")).alias("class")).distinct().join(first, "class").select(
-        "class", "first.doc", "first.tie")
-    return rows.select(home, "*").groupBy("part").cogroup(wanted.select(home, "*").groupBy("part")).applyInPandas(
-        _wanted_sets, "class long, shingles binary")
+            links = []
+            for now, kind, text in zip(batch["tile"], batch["class"], batch["text"]):
+                if now != tile:
+                    links += links_of(classes, sets)
+                    tile, classes, sets = now, [], []
+                classes.append(kind)
+                sets.append(shingles(text))
+            yield pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+        yield pd.DataFrame(links_of(classes, sets), columns=["a", "b"], dtype=np.int64)
+    return compare
 
 
 def _linked(rows: DataFrame, percent: int) -> DataFrame:
@@ -246,32 +260,24 @@ def _linked(rows: DataFrame, percent: int) -> DataFrame:
     spark = rows.sparkSession
     text_batches(spark)
     parts = partitions(spark)
-    described = saved(rows.mapInPandas(_describe, "doc long, tie long, size long, class long, bits binary"), "shingle-sets")
-    total = described.agg(F.sum("size")).first()[0] or 0
-    often = rows.mapInPandas(_count(parts), "part int, short binary").groupBy("part").applyInPandas(
-        _frequent(max(RARE, total / FREQUENT)), "short long")
-    sent = spark.sparkContext.broadcast(np.sort(often.toPandas()["short"].to_numpy(np.uint32)))  # at most FREQUENT numbers
-    entries = saved(rows.mapInPandas(_index(sent, parts, percent), "part int, entry binary, class binary")
-                    .groupBy("part").applyInPandas(_entries, "group long, class long, leader long"), "index-entries")
-    first = saved(described.where("size > 0").groupBy("class").agg(
-        F.min(F.struct("doc", "tie")).alias("first"), F.first("size").alias("size"), F.first("bits").alias("bits")), "set-classes")
-    tried = saved(_possible(entries.where("class != leader").select("leader", "class").distinct(), first, percent), "compared")
-    links = saved(_similar(tried, _sets(rows, tried, first), percent), "links")
+    described = saved(rows.mapInPandas(_describe, "doc long, tie long, size long, class long"), "shingle-sets")
+    counts = saved(rows.mapInPandas(_count(parts), "part int, steps binary").groupBy("part").applyInPandas(
+        _repeated, "short long, n long"), "shingle-counts")
+    often = most_frequent(counts).toPandas().sort_values("short")
+    sent = spark.sparkContext.broadcast((often["short"].to_numpy(np.uint32), often["n"].to_numpy(np.int64)))
+    members = saved(rows.mapInPandas(_index(sent, parts, percent), "part int, entry binary, class binary, size binary")
+                    .groupBy("part").applyInPandas(_members(percent), "leader long, class long").distinct(), "index-members")
+    first = saved(described.where("size > 0").groupBy("class").agg(F.min(F.struct("doc", "tie")).alias("first")), "set-classes")
+    wanted = saved(_tiles(members).join(first, "class").select("tile", "class", "first.doc", "first.tie"), "tiles")
+    # A repeated row is one class with itself, so it may stand in a tile twice without harm.
+    links = saved(rows.join(wanted, ["doc", "tie"]).select("tile", "class", "text").repartition(parts, "tile")
+                  .sortWithinPartitions("tile").mapInPandas(_compare(percent), "a long, b long"), "links")
     grouped = connected_components(links)
-    # classes that still stand in different components of one index entry
-    placed = entries.select("group", "class").distinct().join(grouped, entries["class"] == grouped["node"], "left").select(
-        "group", "class", F.coalesce("component", "class").alias("component"))
-    several = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("group")
-    open_ = saved(placed.join(several, "group"), "open-entries")
-    other = open_.select("group", F.col("class").alias("leader"), F.col("component").alias("with"))
-    more = open_.join(other, "group").where("component > with").select(
-        F.least("leader", "class").alias("leader"), F.greatest("leader", "class").alias("class")).distinct().join(tried, ["leader", "class"], "left_anti")
-    more = saved(_possible(more, first, percent), "compared")
-    grouped = connected_components(links.unionByName(_similar(more, _sets(rows, more, first), percent)))
-    members = first.join(grouped, first["class"] == grouped["node"], "left").select(
-        "class", F.coalesce("component", "class").alias("component"), "first")
-    least = members.groupBy("component").agg(F.min("first").alias("first")).join(members.drop("first"), "component").select("class", "first")
-    return described.drop("bits").join(least, "class", "left").select(
+    placed = saved(first.join(grouped, first["class"] == grouped["node"], "left").select(
+        "class", F.coalesce("component", "class").alias("component"), "first"), "components")
+    smallest = saved(placed.groupBy("component").agg(F.min("first").alias("first")), "component-rows")
+    least = placed.drop("first").join(smallest, "component").select("class", "first")
+    return described.join(least, "class", "left").select(
         "doc", "tie", "size", F.when(F.col("size") > 0, F.col("first")).otherwise(F.struct("doc", "tie")).alias("first"))
 
 

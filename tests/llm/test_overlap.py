@@ -2,10 +2,11 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from covisit.llm.components import connected_components
-from covisit.llm.overlap import _bitmap, keep_one_of_each, link_documents, most_shared, shingles
+from covisit.llm.overlap import _from_steps, _steps, _tiles, keep_one_of_each, link_documents, most_frequent, shingles, spanning_links
 from tests.llm.helpers import documents, odd_rows, sentence
 
 
@@ -55,7 +56,44 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(21)} | {100 + i: 100 for i in range(9)}
 
 
-def test_bitmaps_never_rule_out_shared_elements():
-    for i in range(40):
-        a, b = (shingles(f"{sentence(i, 30 + 9 * i)} {sentence(100 + i + j, 5 + 40 * j)}".encode()) for j in range(2))
-        assert len(set(a.tolist()) & set(b.tolist())) <= most_shared(_bitmap(a), len(a), _bitmap(b), len(b)) <= min(len(a), len(b))
+@pytest.mark.parametrize("n", [2, 30, 300])
+def test_spanning_links_join_what_all_links_join(n):
+    texts = [sentence(i % 7, 60).split() for i in range(n)]
+    for i, words in enumerate(texts):
+        for k in range(i % 4):
+            words[(11 * i + 17 * k) % 60] = f"other{i}"
+    sets = [shingles(" ".join(words).encode()) for words in texts]
+
+    def joined(links):
+        root = list(range(n))
+        for a, b in links:
+            root = [root[a] if r == root[b] else r for r in root]
+        return {frozenset(i for i in range(n) if root[i] == r) for r in root}
+
+    kept = [set(x.tolist()) for x in sets]
+    every = [(i, j) for i in range(n) for j in range(i) if 100 * len(kept[i] & kept[j]) >= 75 * len(kept[i] | kept[j])]
+    links = spanning_links(sets)
+    assert joined(links) == joined(every)
+    assert len(links) == n - len(joined(every))
+
+
+def test_members_of_a_large_group_meet_in_a_tile(spark):
+    members = spark.createDataFrame([(1, i) for i in range(1, 701)] + [(9001, 9001), (9001, 9002)], "leader long, class long")
+    tiles = {}
+    for row in _tiles(members).collect():
+        tiles.setdefault(row.tile, []).append(row["class"])
+    met = {(a, b) for x in tiles.values() for a in x for b in x}
+    assert len(met) == 700 ** 2 + 4 and len(tiles) > 2
+    assert max(map(len, tiles.values())) < 400
+
+
+def test_packed_counts_come_back():
+    values = np.sort(np.random.default_rng(1).integers(0, 1 << 32, 1000, np.uint32))
+    assert (_from_steps(_steps(values)) == values).all()
+
+
+def test_most_frequent_keeps_the_largest_counts_within_its_bound(spark):
+    counts = spark.createDataFrame([(i, n) for i, n in enumerate([5, 5, 5, 5, 9, 40, 41, 1000])], "short long, n long")
+    assert sorted(r.n for r in most_frequent(counts, 5).collect()) == [9, 40, 41, 1000]
+    assert most_frequent(counts, 8).count() == 8
+    assert most_frequent(counts.limit(0), 8).count() == 0
