@@ -263,8 +263,8 @@ def _linked(rows: DataFrame, percent: int) -> DataFrame:
     described = saved(rows.mapInPandas(_describe, "doc long, tie long, size long, class long"), "shingle-sets")
     counts = saved(rows.mapInPandas(_count(parts), "part int, steps binary").groupBy("part").applyInPandas(
         _repeated, "short long, n long"), "shingle-counts")
-    often = most_frequent(counts).toPandas().sort_values("short")
-    sent = spark.sparkContext.broadcast((often["short"].to_numpy(np.uint32), often["n"].to_numpy(np.int64)))
+    often = most_frequent(counts).toArrow().sort_by("short")
+    sent = spark.sparkContext.broadcast((often["short"].to_numpy().astype(np.uint32), often["n"].to_numpy()))
     members = saved(rows.mapInPandas(_index(sent, parts, percent), "part int, entry binary, class binary, size binary")
                     .groupBy("part").applyInPandas(_members(percent), "leader long, class long").distinct(), "index-members")
     first = saved(described.where("size > 0").groupBy("class").agg(F.min(F.struct("doc", "tie")).alias("first")), "set-classes")
