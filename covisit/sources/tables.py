@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from covisit.sources import schemas
 
@@ -25,6 +27,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None if nothing was written there yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Open table ``name`` as a file stream.
 

@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from covisit.sources.tables import read_if_present
+
 
 def batch_folder(root: str, batch_id: int) -> str:
     """The folder of batch ``batch_id`` under ``root``."""
@@ -36,9 +37,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, up_to: int | None = None) -> DataFrame:
     """All rows of the log with their ``batch`` id (optionally only batches <= ``up_to``)."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(root)
-    except AnalysisException:
+    df = read_if_present(spark, root, full)
+    if df is None:
         return spark.createDataFrame([], full)
     return df if up_to is None else df.where(F.col("batch") <= up_to)
 
@@ -49,10 +49,7 @@ def _compacted_root(root: str) -> str:
 
 def _read_compacted(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
     full = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(_compacted_root(root))
-    except AnalysisException:
-        return None
+    return read_if_present(spark, _compacted_root(root), full)
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],

@@ -4,14 +4,16 @@ import datetime as dt
 import os
 import tempfile
 
-
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from covisit.operators import interactions as ix
 from covisit.operators import neighbors as nb
 from covisit.operators import profiles as pf
 from covisit.sources import stores
-from covisit.sources.tables import read_table
+from covisit.sources.tables import read_if_present, read_table
 
 
 def test_csv_export_round_trip_skips_every_header(spark):
@@ -89,3 +91,13 @@ def test_overlay_store_shadows_written_days(spark):
     got = sorted((r.user, r.day, r.interactions[0].item) for r in store.read().collect())
     assert got == [("u", d1, "a"), ("v", d2, "c"), ("w", d3, "d")]
     assert base.count() == 2
+
+
+def test_only_a_missing_path_counts_as_empty(spark):
+    root = tempfile.mkdtemp(prefix="present-")
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    assert read_if_present(spark, root + "/missing", schema) is None
+    spark.range(3).write.parquet(root + "/rows")
+    assert read_if_present(spark, root + "/rows", schema).count() == 3
+    with pytest.raises(AnalysisException):
+        read_if_present(spark, root + "/rows", T.StructType(schema.fields * 2)).count()
