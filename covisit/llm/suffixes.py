@@ -9,7 +9,8 @@ only where a repeat is possible:
    strings mostly share theirs, so a run of strings is one *unit*, exchanged as
    a few numbers.
 2. Units whose anchor occurs once in the corpus hold nothing repeated.  Units
-   that are equal as a whole are repeats of the earliest of them.
+   that are equal as a whole, by a 64-bit hash, are repeats of the earliest of
+   them.
 3. Units that share an anchor but differ overlap only in part.  Their texts
    are fetched, and the suffixes that start in them are sorted deep-shallow:
    word by word to a shallow depth, then groups with a longer common prefix in
@@ -34,7 +35,7 @@ SLICE, HELD = 1 << 20, 400_000
 #: Depth to which suffixes are sorted word by word.
 SHALLOW = 48
 
-_UNIT = {"gram": np.uint64, "unit": np.uint32, "doc": np.int64, "tie": np.int64, "start": np.uint32, "count": np.uint8, "before": np.uint8}
+_UNIT = {"gram": np.uint64, "unit": np.uint64, "doc": np.int64, "tie": np.int64, "start": np.uint32, "count": np.uint8, "before": np.uint8}
 _MARK = {"gram": np.uint64, "doc": np.int64, "tie": np.int64, "start": np.uint32, "count": np.uint8, "before": np.uint8, "open": np.bool_}
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -74,7 +75,7 @@ def find_units(data: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.nda
     wide, size = grams[2 * GRAM], count - 1 + length
     unit = (wide[start] + wide[start + (size - 2 * GRAM) // 2] * np.uint64(3) + wide[start + size - 2 * GRAM] * np.uint64(5)
             + ((anchor - start) * 1000 + size).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-    return at[anchor], (mixed(unit) >> np.uint64(32)).astype(np.uint32), start, count, anchor - start
+    return at[anchor], mixed(unit), start, count, anchor - start
 
 
 def _slices(texts: Iterator[tuple[int, int, bytes]], length: int) -> Iterator[list[tuple[int, int, int, bytes]]]:

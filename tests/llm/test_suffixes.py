@@ -1,5 +1,7 @@
 """Removal of repeated passages against a set of all strings."""
 
+import hashlib
+
 import numpy as np
 import pytest
 
@@ -27,6 +29,14 @@ def test_kept_bytes_equal_those_of_a_set_of_strings(spark, length):
     assert sorted(((r.doc_id, r.n_bytes, sum(x.end - x.start for x in r.removed), bytes(r.kept)) for r in found), key=str) == kept_texts(rows, length)
 
 
+def test_different_surroundings_of_a_shared_passage_stay(spark):
+    # made-up texts, chosen because half of the bits of their hashes agree
+    around = {i: [hashlib.sha256(f"{side} {i}".encode()).hexdigest() for side in ("before", "after")] for i in (121644, 271854, 192786, 226788)}
+    rows = [(i, f"{a} a passage that many texts share, in different surroundings {b}") for i, (a, b) in around.items()]
+    found = remove_repeats(documents(spark, rows), "doc_id", "text", 100).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == sorted(rows)
+
+
 def test_equal_rows_count_as_one_text_and_empty_tables_work(spark):
     text = sentence(5, 60)
     found = remove_repeats(documents(spark, [(1, text), (1, text), (2, text)]), "doc_id", "text", 100).collect()
