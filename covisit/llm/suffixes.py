@@ -73,8 +73,10 @@ def find_units(data: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.nda
     start, anchor = valid[first], anchors[first]
     count = np.diff(np.append(first, len(anchors)))
     wide, size = grams[2 * GRAM], count - 1 + length
-    unit = (wide[start] + wide[start + (size - 2 * GRAM) // 2] * np.uint64(3) + wide[start + size - 2 * GRAM] * np.uint64(5)
-            + ((anchor - start) * 1000 + size).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    unit = ((anchor - start) * 1000 + size).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    last = -(-(2 * length - GRAM) // (2 * GRAM)) - 1  # stretches, evenly spaced, that leave no gap in the longest unit
+    for i in range(last + 1):
+        unit += wide[start + (size - 2 * GRAM) * i // last] * np.uint64(2 * i + 1)
     return at[anchor], mixed(unit), start, count, anchor - start
 
 

@@ -37,6 +37,13 @@ def test_different_surroundings_of_a_shared_passage_stay(spark):
     assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == sorted(rows)
 
 
+def test_long_passages_that_differ_in_one_byte_are_told_apart(spark):
+    text = sentence(8, 100)
+    rows = [(i, text[:i] + "#" + text[i + 1:]) for i in range(0, len(text), 9)]
+    found = remove_repeats(documents(spark, rows), "doc_id", "text", 250).collect()
+    assert sorted((r.doc_id, r.n_bytes, sum(x.end - x.start for x in r.removed), bytes(r.kept)) for r in found) == sorted(kept_texts(rows, 250))
+
+
 def test_equal_rows_count_as_one_text_and_empty_tables_work(spark):
     text = sentence(5, 60)
     found = remove_repeats(documents(spark, [(1, text), (1, text), (2, text)]), "doc_id", "text", 100).collect()
