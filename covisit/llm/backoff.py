@@ -3,23 +3,26 @@
 Counting and scoring both work on packed arrays that are dealt out by word or
 by pair of words:
 
-* ``words``: the count of every word in the training texts.  The most frequent
-  ones form the vocabulary, whose size is bounded; the others share a class, in
-  which each keeps its own probability.
-* ``pairs``: the count of every pair of neighbouring vocabulary entries, in
-  parts.  Counts of up to ``DISCOUNTED`` are lowered as Good and Turing
-  estimate; the probability this frees in each context goes to the words not
-  seen there, in proportion to their own probability, so that every context
-  sums to one.
+* ``words``: the count of every word in the training texts.  Every task knows
+  the most frequent ones, the vocabulary, whose size is bounded.
+* ``pairs``: the count of every pair of neighbouring words, in parts.  Pairs of
+  vocabulary entries are short numbers.  A pair with a rare word is kept by its
+  hashes, in the part of each rare word in it, where all pairs of that word
+  meet; they are few, as the word is rare.  Counts of up to ``DISCOUNTED`` are
+  lowered as Good and Turing estimate; the probability this frees in each
+  context goes to the words not seen there, in proportion to their own
+  probability, so that every context sums to one.
 
 A token's probability is looked up as a pair, and where that was never seen,
-as the context's backoff weight times the word's own probability.
+as the context's backoff weight times the word's own probability.  If both words
+are rare, the part of each adds its factor.  Words never seen share one class.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from covisit.llm.common import NO_KEY, dealt, gathered, mixed, partitions, row_keys, runs, saved, table, text_batches, word_hashes
 from covisit.llm.language import held_out
 
-#: Most words in the vocabulary, and most frequent pairs that every task knows.
+#: Most words and most pairs that every task knows; the others are looked up in their parts.
 VOCABULARY, KNOWN_PAIRS = 200_000, 500_000
 #: Counts above this are trusted as they are.
 DISCOUNTED = 5
@@ -41,9 +44,12 @@ ROWS = 60_000
 
 #: The token behind the last word, and the bits that hold a vocabulary entry in a pair.
 _END, _BITS = np.uint64(1), 18
+#: Stands before the first word.
+_START = np.uint64(2)
 _PAIR = {"low": np.uint32, "high": np.uint8}
 _SUMS = ("rows", "tokens", "known", "base", "score")
-_QUESTION = ["part", "word", "low", "high", "owner", "docs", "ties", "sums"]
+_RARE = {"before": np.uint64, "after": np.uint64, "times": np.int64}
+_QUESTION = ["part", "word", "before", "context", "after", "low", "high", "owner", "docs", "ties", "sums"]
 
 
 @dataclass
@@ -60,19 +66,23 @@ class Model:
     pair_counts: np.ndarray | None = None
 
     def __post_init__(self):
-        self.log_own = np.log10((self.counts + (np.arange(len(self.counts)) == len(self.words))) / (self.total + 1))
+        self.log_own = np.log10(np.append(self.counts[:-1], 1) / (self.total + 1))
         #: a context's tokens: each token but an end has one after it, and each text begins with a start
         self.contexts = np.append(self.counts, 0).astype(np.float64)
         end = self.entries(np.array([_END]))[0]
         self.contexts[-1], self.contexts[end] = (self.counts[end], 0) if end < len(self.words) else (0, self.contexts[end])
 
     def entries(self, hashes: np.ndarray) -> np.ndarray:
-        """The vocabulary entry of each word; the last one stands for all other words."""
+        """The vocabulary entry of each word; the one behind the last stands for all other words."""
         if not len(self.words):
             return np.zeros(len(hashes), np.int64)
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, at, len(self.words))
 
+    def context_entries(self, hashes: np.ndarray) -> np.ndarray:
+        """The same for words before others, among which is the start of a text."""
+        return np.where(hashes == _START, len(self.words) + 1, self.entries(hashes))
+
     def pair_scores(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """log10 of the probability of each pair's second entry after its first; 0 counts back off."""
         context, entry = pairs >> _BITS, pairs & ((1 << _BITS) - 1)
@@ -134,6 +144,49 @@ def _pairs(entries: np.ndarray, owner: np.ndarray, start: int) -> np.ndarray:
     return before << _BITS | entries
 
 
+def _before(tokens: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The hash before each token."""
+    before = np.concatenate([[_START], tokens[:-1]]).astype(np.uint64)
+    before[runs(owner)] = _START
+    return before
+
+
+def _pair_hashes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return mixed(mixed(before) + after * np.uint64(0x9E3779B97F4A7C15))
+
+
+class RarePairs:
+    """The pairs with a rare word that one part holds, and what they say of the rare words at home there."""
+
+    def __init__(self, model: Model, part: int, parts: int, x: dict[str, np.ndarray]):
+        self.before, self.after, self.times = x["before"], x["after"], x["times"]
+        self.context, self.entry, rare = model.context_entries(self.before), model.entries(self.after), len(model.words)
+        self.of_after = (self.entry == rare) & (self.after % np.uint64(parts) == part)
+        self.of_before = (self.context == rare) & (self.before % np.uint64(parts) == part)
+        #: a pair whose words are both rare may be in two parts; it counts in that of the second
+        self.counted = self.of_after | (self.entry != rare)
+        after, at = np.unique(self.after, return_inverse=True)
+        self.own = np.bincount(at, self.times, len(after))[at] / (model.total + 1)  # right where of_after holds
+        self.own[self.entry != rare] = 10 ** model.log_own[self.entry[self.entry != rare]]
+
+    def contexts(self, model: Model, shares: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rare words at home here (sorted), their counts as contexts and log10 of their backoff weights."""
+        here, rare = self.of_before, len(model.words)
+        words, at = np.unique(self.before[here], return_inverse=True)
+        times = self.times[here]
+        count = np.bincount(at, times, len(words))
+        held = np.bincount(at, model.discounts[np.minimum(times, DISCOUNTED + 1)] * times, len(words))
+        own = np.bincount(at, np.where(self.entry[here] != rare, self.own[here], 0), len(words))
+        own += np.bincount(np.searchsorted(words, shares["context"]), shares["own"], len(words))
+        return words, count, np.log10(np.maximum(1 - held / count, 1e-12) / np.maximum(1 - own, 1e-12))
+
+
+def _rare_parts(batch: pd.DataFrame, model: Model, parts: int) -> Iterator[RarePairs]:
+    for i in range(len(batch)):
+        row = batch.iloc[i:i + 1]
+        yield RarePairs(model, int(row["part"].iloc[0]), parts, gathered(row, _RARE))
+
+
 def _split(pairs: np.ndarray) -> dict[str, np.ndarray]:
     return {"low": (pairs & 0xFFFFFFFF).astype(np.uint32), "high": (pairs >> 32).astype(np.uint8)}
 
@@ -201,28 +254,53 @@ def _count_pairs(texts: DataFrame, model: Model, parts: int) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, tokens, owner in _token_blocks(batches):
-            entries = sent.value.entries(tokens)
-            pair, n = _totals(_pairs(entries, owner, len(sent.value.words) + 1), np.ones(len(tokens), np.int64))
-            yield dealt(_pair_part(pair, parts), _split(pair) | {"n": n.astype(np.uint32)})
+            entries, rare = sent.value.entries(tokens), len(sent.value.words)
+            pair, before = _pairs(entries, owner, rare + 1), _before(tokens, owner)
+            second, first = entries == rare, pair >> _BITS == rare
+            pair, n = _totals(pair[~first & ~second], np.ones(int((~first & ~second).sum()), np.int64))
+            home, other = tokens % np.uint64(parts), before % np.uint64(parts)
+            first &= ~second | (home != other)  # one part needs a pair once
+            out = [dealt(_pair_part(pair, parts), _split(pair) | {"n": n.astype(np.uint32)}),
+                   dealt(np.concatenate([home[second], other[first]]), {name: np.concatenate([x[second], x[first]]) for name, x in (("before", before), ("after", tokens))})]
+            for table_ in out:
+                yield table_.reindex(columns=names[:-1]).fillna({name: b"" for name in names[1:-1]})
 
     def total(rows: pd.DataFrame) -> pd.DataFrame:
         x = gathered(rows, _PAIR | {"n": np.uint32})
         pair, n = _totals(_joined(x), x["n"])
-        found = _split(pair) | {"n": n.astype(np.uint32)}
+        x = gathered(rows, {"before": np.uint64, "after": np.uint64})
+        order = np.lexsort((x["after"], x["before"]))
+        before, after = x["before"][order], x["after"][order]
+        begins = np.union1d(runs(before), runs(after)).astype(np.int64)
+        found = _split(pair) | {"n": n.astype(np.uint32), "before": before[begins], "after": after[begins], "times": np.diff(np.append(begins, len(order)))}
         return pd.DataFrame([(rows["part"].iloc[0], *(v.tobytes() for v in found.values()))], columns=["part", *found])
 
-    schema = "part int, low binary, high binary, n binary"
-    return saved(texts.mapInPandas(count, schema).groupBy("part").applyInPandas(total, schema), "pair-counts")
+    names = ["part", "low", "high", "n", "before", "after", "times"]
+    schema = "part int, " + ", ".join(f"{name} binary" for name in names[1:])
+    return saved(texts.mapInPandas(count, schema.removesuffix(", times binary")).groupBy("part").applyInPandas(total, schema), "pair-counts")
+
+
+def _rare_shares(pairs: DataFrame, sent: Broadcast, parts: int) -> DataFrame:
+    """The own probability of each rare word seen after a rare one, sent to the part of the first."""
+    def shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for x in _rare_parts(batch, sent.value, parts):
+                used = x.of_after & (x.context == len(sent.value.words))
+                yield dealt(x.before[used] % np.uint64(parts), {"context": x.before[used], "own": x.own[used]})
+
+    return pairs.mapInPandas(shares, "part int, context binary, own binary")
 
 
 def _finish(model: Model, pairs: DataFrame) -> Model:
     """The model with its discounts, backoff weights and frequent pairs."""
     kinds, spark = _PAIR | {"n": np.uint32}, pairs.sparkSession
     size, parts = len(model.contexts), partitions(spark)
+    plain = spark.sparkContext.broadcast(model)
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = np.bincount(np.minimum(gathered(batch, kinds)["n"], DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+            n = np.concatenate([gathered(batch, kinds)["n"], *(x.times[x.counted] for x in _rare_parts(batch, plain.value, parts))]).astype(np.int64)
+            found = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
             yield pd.DataFrame({"count": np.arange(len(found)), "pairs": found})
 
     kept = {r["count"]: r["pairs"] for r in pairs.mapInPandas(tally, "count long, pairs long").groupBy("count").agg(F.sum("pairs").alias("pairs")).collect()}
@@ -233,10 +311,11 @@ def _finish(model: Model, pairs: DataFrame) -> Model:
         known, factor = sent.value
         for batch in batches:
             x = gathered(batch, kinds)
-            pair, n = _joined(x), x["n"].astype(np.int64)
-            context = pair >> _BITS
+            pair, rare = _joined(x), [(y, y.of_after & (y.context != len(known.words))) for y in _rare_parts(batch, known, parts)]
+            n = np.concatenate([x["n"], *(y.times[used] for y, used in rare)]).astype(np.int64)
+            context = np.concatenate([pair >> _BITS, *(y.context[used] for y, used in rare)])
             held = factor[np.minimum(n, DISCOUNTED + 1)] * n / known.contexts[context]
-            own = 10 ** known.log_own[pair & ((1 << _BITS) - 1)]
+            own = np.concatenate([10 ** known.log_own[pair & ((1 << _BITS) - 1)], *(y.own[used] for y, used in rare)])
             mass, other = np.bincount(context, held, size), np.bincount(context, own, size)
             some = np.flatnonzero(other)
             yield dealt(some % parts, {"context": some.astype(np.uint32), "mass": mass[some].astype(np.float64), "own": other[some]})
@@ -287,14 +366,17 @@ def _ask(sent: Broadcast, parts: int):
             n, entries = len(rows), model.entries(tokens)
             pair = _pairs(entries, owner, rare + 1)
             count = _found(model.pairs, model.pair_counts, pair)
-            common, here = entries < rare, count > 0
+            common, here, before = entries < rare, count > 0, _before(tokens, owner)
+            after_rare = pair >> _BITS == rare
+            away = ~here & common & ~after_rare
             sums = np.stack([np.bincount(owner, minlength=n), np.bincount(owner[common], minlength=n),
                              np.bincount(owner[common], np.log10(model.counts[entries[common]] + 1), n),
                              np.bincount(owner[here], model.pair_scores(pair[here], count[here]), n)], axis=1).astype(np.float64)
             docs, ties = (rows[name].to_numpy(np.int64) for name in ("doc", "tie"))
             out = [pd.DataFrame([(int(tokens[0] % np.uint64(parts)), docs.tobytes(), ties.tobytes(), sums.tobytes())], columns=["part", "docs", "ties", "sums"]),
-                   dealt(tokens[~common] % np.uint64(parts), {"word": tokens[~common], "owner": owner[~common].astype(np.uint16)}),
-                   dealt(_pair_part(pair[~here], parts), _split(pair[~here]) | {"owner": owner[~here].astype(np.uint16)})]
+                   dealt(tokens[~common] % np.uint64(parts), {"word": tokens[~common], "before": before[~common], "owner": owner[~common].astype(np.uint16)}),
+                   dealt(before[after_rare] % np.uint64(parts), {"context": before[after_rare], "after": tokens[after_rare], "owner": owner[after_rare].astype(np.uint16)}),
+                   dealt(_pair_part(pair[away], parts), _split(pair[away]) | {"owner": owner[away].astype(np.uint16)})]
             for table_ in out:
                 table_["docs"], table_["ties"] = docs.tobytes(), ties.tobytes()
                 yield table_.reindex(columns=_QUESTION).fillna({name: b"" for name in _QUESTION[1:]})
@@ -305,17 +387,34 @@ def _answer(sent: Broadcast, parts: int):
     """A pair-of-groups function: what the words and pairs of one part add to each document's sums."""
     def answer(asked: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         model, out = sent.value, []
-        known = gathered(counts, {"word": np.uint64, "words": np.int64, "low": np.uint32, "high": np.uint8, "pairs": np.uint32})
-        pairs = _joined(known)
-        others = int(model.counts[-1]) + model.distinct - len(model.words) + 1
+        known = gathered(counts, {"word": np.uint64, "words": np.int64, "low": np.uint32, "high": np.uint8, "pairs": np.uint32} | _RARE | {"context": np.uint64, "own": np.float64})
+        pairs, rare = _joined(known), len(model.words)
+        if len(asked):
+            seldom = RarePairs(model, int(asked["part"].iloc[0]), parts, known)
+            contexts, context_counts, weights = seldom.contexts(model, known)
+            keys = _pair_hashes(seldom.before, seldom.after)
+            order = np.argsort(keys)
+            keys, times = keys[order], seldom.times[order]
         for row in asked.itertuples():
             docs, ties, owner = np.frombuffer(row.docs, np.int64), np.frombuffer(row.ties, np.int64), np.frombuffer(row.owner, np.uint16)
             sums, n = np.frombuffer(row.sums).reshape(-1, 4), len(docs)
             rows = np.full(n, int(len(sums) > 0))
             if row.word:
-                found = _found(known["word"], known["words"], np.frombuffer(row.word, np.uint64))
-                own = np.log10(found + 1)
-                sums = np.stack([np.zeros(n), np.bincount(owner, found > 0, n), np.bincount(owner, own, n), np.bincount(owner, own - np.log10(others), n)], axis=1)
+                word, before = np.frombuffer(row.word, np.uint64), np.frombuffer(row.before, np.uint64)
+                found, seen = _found(known["word"], known["words"], word), _found(keys, times, _pair_hashes(before, word))
+                context = model.context_entries(before)
+                score = np.where(seen > 0, np.log10(model.discounts[np.minimum(seen, DISCOUNTED + 1)] * np.maximum(seen, 1) / np.maximum(model.contexts[context], 1)),
+                                 model.weights[context])
+                score = np.where(context != rare, score, 0) + np.where(seen > 0, 0, np.log10(np.maximum(found, 1) / (model.total + 1)))
+                sums = np.stack([np.zeros(n), np.bincount(owner, found > 0, n), np.bincount(owner, np.log10(found + 1), n), np.bincount(owner, score, n)], axis=1)
+            elif row.context:
+                before, after = np.frombuffer(row.context, np.uint64), np.frombuffer(row.after, np.uint64)
+                seen, entry = _found(keys, times, _pair_hashes(before, after)), model.entries(after)
+                at = np.searchsorted(contexts, before)
+                at = np.where(np.append(contexts, _START)[at] == before, at, len(contexts))  # contexts never seen back off in full
+                score = np.where(seen > 0, np.log10(model.discounts[np.minimum(seen, DISCOUNTED + 1)] * np.maximum(seen, 1) / np.append(context_counts, 1)[at]),
+                                 np.append(weights, 0)[at] + np.where(entry != rare, model.log_own[entry], 0))
+                sums = np.stack([np.zeros(n), np.zeros(n), np.zeros(n), np.bincount(owner, score, n)], axis=1)
             elif row.low:
                 pair = _joined({"low": np.frombuffer(row.low, np.uint32), "high": np.frombuffer(row.high, np.uint8)})
                 score = model.pair_scores(pair, _found(pairs, known["pairs"], pair))
@@ -356,9 +455,9 @@ def score_texts(docs: DataFrame, key: str, text: str, trains: Column) -> DataFra
     model = _vocabulary(words)
     pairs = _count_pairs(learned, model, parts)
     sent = spark.sparkContext.broadcast(_finish(model, pairs))
-    none = F.lit(b"")
-    counts = words.select("part", "word", F.col("n").alias("words"), none.alias("low"), none.alias("high"), none.alias("pairs")).unionByName(
-        pairs.select("part", none.alias("word"), none.alias("words"), "low", "high", F.col("n").alias("pairs")))
+    names = ["word", "words", "low", "high", "pairs", *_RARE, "context", "own"]
+    tables = [words.withColumnRenamed("n", "words"), pairs.withColumnRenamed("n", "pairs"), _rare_shares(pairs, sent, parts)]
+    counts = reduce(DataFrame.unionByName, [x.select("part", *(name if name in x.columns else F.lit(b"").alias(name) for name in names)) for x in tables])
     asked = rows.mapInPandas(_ask(sent, parts), "part int, " + ", ".join(f"{name} binary" for name in _QUESTION[1:]))
     sums = asked.groupBy("part").cogroup(counts.groupBy("part")).applyInPandas(
         _answer(sent, parts), "part int, doc binary, tie binary, " + ", ".join(f"{name} binary" for name in _SUMS))
