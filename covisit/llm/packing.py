@@ -54,10 +54,8 @@ def fit_repeats(uses: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 def _fitted(left: np.ndarray, size: int) -> list[tuple[list[tuple[int, int]], int]]:
     """Sequences by fitted patterns, as ([(length, how many), ...], repeats); takes them out of ``left``."""
-    classes = min(CLASSES, size)
-    width = size // classes
-    if width * classes != size:
-        return []
+    width = -(-size // CLASSES)
+    classes = -(-size // width)  # the highest one may be narrower
     of = -(-np.arange(size + 1) // width)  # lengths are rounded up to their class
     uses = patterns(classes)
     repeats = fit_repeats(uses, np.bincount(of, left, classes + 1)[1:])

@@ -3,11 +3,12 @@
 import zlib
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from covisit.llm.packing import pack_documents, plan_sequences
+from covisit.llm.packing import _fitted, pack_documents, plan_sequences
 from covisit.llm.tokens import WordEncoder, tokenizer_path
 from covisit.llm.wavelet import WaveletMatrix, read_documents, write_token_shards
 from tests.llm.helpers import documents, odd_rows
@@ -85,3 +86,17 @@ def test_a_plan_uses_every_piece_once(counts):
         for n, k in members:
             used[n] = used.get(n, 0) + k * times
     assert used == counts
+
+
+@pytest.mark.parametrize("size", [50, 100, 129, 640, 1000])
+def test_every_sequence_size_gets_patterns(size):
+    left = np.random.default_rng(size).integers(20, 60, size + 1)
+    left[0] = 0
+    counts = {n: int(k) for n, k in enumerate(left) if k}
+    assert _fitted(left, size) and (left >= 0).all()
+    placed = dict.fromkeys(counts, 0)
+    for members, times in plan_sequences(counts, size):
+        assert sum(n * k for n, k in members) <= size
+        for n, k in members:
+            placed[n] += k * times
+    assert placed == counts
