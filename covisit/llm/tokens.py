@@ -38,34 +38,29 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
-    def _latin(self, word: bytes) -> bytes | None:
-        """The ids of a word of Latin letters; None for any other word."""
+    @staticmethod
+    def _letters(word: bytes) -> str | None:
+        """A word of Latin letters as the vocabulary writes it; None for any other word."""
         if word.isalpha():
-            letters = word.decode()
-        else:
-            letters = word.decode(errors="replace")
-            if not letters.isalpha() or max(letters) > "\u024f" or "\u0130" in letters:
-                return None
-            letters = letters.lower().encode().decode("latin-1").translate(_BYTE_CHARS)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+            return word.decode()
+        letters = word.decode(errors="replace")
+        if not letters.isalpha() or max(letters) > "\u024f" or "\u0130" in letters:
+            return None
+        return letters.lower().encode().decode("latin-1").translate(_BYTE_CHARS)
 
     def _word(self, word: bytes) -> bytes:
         body = word.rstrip(_MARKS)
-        if not body:
+        letters = self._letters(body)
+        if letters is None:  # its last letters may join the marks behind them
             return self._whole(word)
-        ids = self.known.get(body) or self._latin(body)
-        if ids is None:
-            return self._whole(word)
-        if len(body) < len(word):
-            marks = word[len(body):]
-            if body.decode(errors="replace").isalpha():
-                self.known[body] = ids
-            else:
-                return self._whole(word)
-            if marks not in self.known:
-                self.known[marks] = self._whole(marks)
-            ids += self.known[marks]
-        return ids
+        if body not in self.known:
+            self.known[body] = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+        marks = word[len(body):]
+        if not marks:
+            return self.known[body]
+        if marks not in self.known:
+            self.known[marks] = self._whole(marks)
+        return self.known[body] + self.known[marks]
 
     def _whole(self, text: bytes) -> bytes:
         return array("I", self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()

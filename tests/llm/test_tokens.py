@@ -20,12 +20,17 @@ def token_ids(text, end):
     return np.array(Tokenizer.from_file(tokenizer_path()).encode(text or "", add_special_tokens=False).ids + [end], np.uint32)
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=1000, deadline=None)
 @given(st.text(alphabet="aAbéÉßİΣς'’.,-<|endoftx>\n\t  \x1c\x85\u00a0\u0301日🙂12", max_size=40))
 def test_ids_by_word_equal_ids_of_the_whole_text(text):
     assert ENCODER.encode(text.encode()).tolist() == ENCODER.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", ["ALİ ALİ.", "ALİ. ALİ ALİ.", "İ İ<", "é é, É."])
+def test_ids_do_not_depend_on_words_seen_before(text):
+    assert WordEncoder(tokenizer_path()).encode(text.encode()).tolist() == ENCODER.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_shards_give_back_every_text_in_order(spark, tmp_path):
     rows = [r for r in odd_rows() if r[0] not in (None, 17, 18)]
     write_token_shards(documents(spark, rows), "doc_id", "text", tokenizer_path(), 2, str(tmp_path / "shards"), shard_tokens=3000)
