@@ -132,3 +132,16 @@ def keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
 def row_keys(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``doc``, ``tie`` and the ``text`` bytes of every row, as ``keyed`` tells them apart."""
     return keyed(docs, key, text).select(F.col("_doc").alias("doc"), F.col("_tie").alias("tie"), F.col(text).cast("binary").alias("text"))
+
+
+def parts_for(spark: SparkSession, size: int, most: int) -> int:
+    """The number of parts for ``size`` bytes or rows in all, so that a part holds about ``most`` however large the data."""
+    return max(partitions(spark), -(-size // most))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
