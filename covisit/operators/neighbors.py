@@ -1,7 +1,9 @@
 """Similarity pairs -> neighbour lists and capped, best-first serving rows.
 
 Ordering everywhere is similarity descending, then neighbour ascending
-(string order), so ties have one stable order.  Top-k cuts use
+(string order), so ties have one stable order.  Similarities are compared at
+``RANK_DIGITS`` significant digits, so that equal cosines tie whatever order
+their products were summed in.  Top-k cuts use
 ``row_number`` with a literal bound, which Spark plans as a
 ``WindowGroupLimit`` that keeps only k rows per item in every map task
 before the shuffle; a best seller with thousands of neighbours therefore
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from covisit.functions.ranks import RANK_DIGITS, rounded
+
 
 def mirror_pairs(sims: DataFrame) -> DataFrame:
     """(item_a, item_b, s) -> edges (item, neighbor, s) in both directions.
@@ -33,9 +37,9 @@ def explode_neighbor_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
         "item", F.col("e.item").alias("neighbor"), F.col("e.similarity").cast("double").alias("similarity"), *keep)
 
 
-def rank_neighbors(edges: DataFrame, k: int | None) -> DataFrame:
+def rank_neighbors(edges: DataFrame, k: int | None, digits: int = RANK_DIGITS) -> DataFrame:
     """Rank each item's edges best first; keep ranks 1..k (all when k is None)."""
-    order = Window.partitionBy("item").orderBy(F.col("similarity").desc(), F.col("neighbor").asc())
+    order = Window.partitionBy("item").orderBy(rounded("similarity", digits).desc(), F.col("neighbor").asc())
     ranked = edges.withColumn("rank", F.row_number().over(order))
     if k is not None:
         ranked = ranked.where(F.col("rank") <= int(k))
@@ -47,7 +51,7 @@ def neighbor_lists(edges: DataFrame) -> DataFrame:
 
     The size of the catalogue bounds a list.
     """
-    keyed = F.struct((-F.col("similarity")).alias("k"), F.col("neighbor").alias("item"), F.col("similarity"))
+    keyed = F.struct((-rounded("similarity")).alias("k"), F.col("neighbor").alias("item"), F.col("similarity"))
     return (edges.groupBy("item")
             .agg(F.sort_array(F.collect_list(keyed)).alias("xs"))
             .select("item", F.transform("xs", lambda x: F.struct(x["item"].alias("item"),

@@ -12,13 +12,10 @@ size is measured)::
     entries --join stats on item--> [sample by p] --group by key--> pairs
     pairs --partial+final agg by the pair key--> dot / (q_a * q_b)
 
-The pair key is two ``xxhash64`` item hashes when one aggregate over the
-item table proves them collision-free and the table small enough to
-broadcast (the hashes are then resolved with a broadcast join); otherwise it
-is the two item strings, with ``q`` carried through the aggregation so that
-no join follows it.  Products are summed first and divided once; with action
-weights that are multiples of 0.5 the sums are exact in any order, so
-results and tie orders do not depend on partitioning.
+The pair key is the two item strings, with ``q`` carried through the
+aggregation so that no join follows it.  Products are summed first and divided
+once; with action weights that are multiples of 0.5 the sums are exact in any
+order.
 
 Sampling follows DIMSUM (Zadeh & Carlsson, arXiv:1304.1467): with ``n``
 items and threshold ``t``, ``gamma = sqrt(10 ln(n) / t)``; entry (u, i) is

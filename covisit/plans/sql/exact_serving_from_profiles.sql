@@ -20,7 +20,7 @@ dots AS (
     UNION ALL SELECT item_b, item_a, similarity FROM sims
 )
 , ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY item ORDER BY similarity DESC, neighbor ASC) AS rk FROM edges
+    SELECT *, row_number() OVER (PARTITION BY item ORDER BY round(similarity, 12) DESC, neighbor ASC) AS rk FROM edges
 )
 SELECT item, list(neighbor ORDER BY rk) AS items, list(similarity ORDER BY rk) AS scores
 FROM ranked WHERE rk <= 20 GROUP BY item

@@ -135,7 +135,10 @@ EXTRACTED_INTERACTIONS = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("user", T.StringType()),
     T.StructField("productSku", T.StringType()), T.StructField("type", T.IntegerType())])
 
+SERVING_SNAPSHOTS = T.StructType([T.StructField("snapshot_day", T.DateType()), *SERVING_STORE.fields])
+
 TABLES = {
+    "serving_snapshots": SERVING_SNAPSHOTS,
     "extracted_interactions": EXTRACTED_INTERACTIONS,
     "web_sessions": WEB_SESSIONS,
     "interaction_exports": INTERACTION_EXPORTS,

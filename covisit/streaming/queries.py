@@ -1,7 +1,7 @@
 """Table-level runs of the streaming jobs over a data folder.
 
-Each run streams one table of ``data_dir`` (one file per trigger) through
-its job until it has caught up, under a new folder of the shared working
+Each run streams one table of ``data_dir`` through its job until it has
+caught up, under a new folder of the shared working
 root, and returns the job's output table.
 """
 

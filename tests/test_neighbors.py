@@ -1,7 +1,7 @@
 import random
 
-
 from covisit.operators import neighbors as nb
+from covisit.operators.similarity import item_cosine
 from covisit.sources import schemas
 
 
@@ -63,3 +63,11 @@ def test_a_long_list_is_one_row(spark):
     assert len(rows) == 1 and len(rows[0].similarity_items) == 25_000
     assert rows[0].similarity_items[0].item == "n24999"
     assert nb.serving_rows(edges, 20).count() == 1
+
+
+def test_equal_cosines_tie(spark):
+    # two users view a and b and buy c: both cosines with a are 1, though their sums differ in the last bit
+    seen = spark.createDataFrame([(u, i, s) for u in ("u1", "u2") for i, s in (("a", 0.5), ("b", 0.5), ("c", 6.0))], "user string, item string, score double")
+    edges = nb.mirror_pairs(item_cosine(seen)).where("item = 'a'")
+    assert [r.neighbor for r in nb.rank_neighbors(edges, 2).orderBy("rank").collect()] == ["b", "c"]
+    assert [x.item for x in nb.neighbor_lists(edges).first().similarity_items] == ["b", "c"]
