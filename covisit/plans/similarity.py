@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from covisit.operators import neighbors as nb
 from covisit.operators import profiles as pf
 from covisit.operators import similarity as sim
+from covisit.operators.large_profiles import cosine_of_all
 from covisit.plans import defaults as D
 from covisit.session import materialize, work_dir
 from covisit.sources.stores import read_neighbor_matrix, write_neighbor_matrix
@@ -93,6 +94,12 @@ def cosine_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.item_cosine(kept)
 
 
+def cosine_all_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact item cosine over the merged profiles of all users with two items or more, the largest included."""
+    entries = stored_entries(spark, data_dir).where("score > 0")
+    return cosine_of_all(materialize(pf.merge_profiles(entries).select("user", "item", "score")))
+
+
 def cosine_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact item cosine where each stored user-day profile of 2 to 20 items is a row."""
     rows = materialize(stored_entries(spark, data_dir).select("user", "day", "item", "score"))
