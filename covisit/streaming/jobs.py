@@ -9,11 +9,14 @@ current state of the job's output table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from covisit.functions.weights import DEFAULT_WEIGHTS, Weights
 from covisit.operators import interactions as ix
@@ -182,33 +185,47 @@ ENTRIES = T.StructType([
 ])
 
 
-def start_publish_neighbors(matrix_rows: DataFrame, folder: str, output: str, checkpoint: str, k: int | None = 20,
+_BEST = "items array<string>, scores array<double>"
+
+
+def best_neighbors(rows: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` neighbours so far of every item that a stream of (item, neighbor, similarity) touches.
+
+    The state of an item is its current list, so it never holds more than
+    ``k`` entries, however many neighbours arrive.  Similarity descends, ties
+    go to the smaller neighbour (null first), and repeats count each time.  A
+    row with a null similarity only tells that the item exists.
+    """
+    def order(entry: tuple[str | None, float]) -> tuple:
+        return -entry[1], entry[0] is not None, entry[0] or ""
+
+    def merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = list(zip(*state.get)) if state.exists else []
+        for batch in batches:
+            some = batch[batch["similarity"].notna()]
+            names = [None if pd.isna(x) else x for x in some["neighbor"]]
+            held = sorted([*held, *zip(names, some["similarity"].tolist())], key=order)[:k]
+        best = [x for x, _ in held], [x for _, x in held]
+        state.update(best)
+        yield pd.DataFrame({"item": [key[0]], "items": [best[0]], "scores": [best[1]]})
+
+    return rows.groupBy("item").applyInPandasWithState(merge, f"item string, {_BEST}", _BEST, "update", GroupStateTimeout.NoTimeout)
+
+
+def start_publish_neighbors(matrix_rows: DataFrame, folder: str, output: str, checkpoint: str, k: int = 20,
                             available_now: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
-    """Upsert capped serving entries for the items of each arriving batch of matrix rows.
+    """Upsert serving entries of the best ``k`` neighbours for the items of each arriving batch of matrix rows.
 
-    A streaming aggregation pools every item's elements in checkpointed state
-    (``collect_list`` per item); in update mode each batch emits only the
-    items it touched, with all their elements so far.  ``foreachBatch`` cuts
-    those to the best ``k`` (similarity descending, neighbour ascending) and
-    writes them to the upsert log ``output/entries``.
+    Each batch writes the items it touched to the upsert log ``output/entries``.
     """
-    counted = nb.latest_matrix_rows(matrix_rows, folder)
-    element = F.struct((-F.col("e.similarity").cast("double")).alias("k"), F.col("e.item").alias("neighbor"),
-                       F.col("e.similarity").cast("double").alias("similarity"))
-    pooled = (counted.select("item", F.explode_outer("similarity_items").alias("e"))
-              .groupBy("item").agg(F.collect_list(F.when(F.col("e").isNotNull(), element)).alias("elements")))
+    rows = nb.latest_matrix_rows(matrix_rows, folder).select("item", F.explode_outer("similarity_items").alias("e")).select(
+        "item", F.col("e.item").alias("neighbor"), F.col("e.similarity").cast("double").alias("similarity"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        ordered = F.sort_array("elements")
-        top = F.slice(ordered, 1, int(k)) if k is not None else ordered
-        entries = batch.select(
-            "item",
-            F.transform(top, lambda x: x["neighbor"]).alias("items"),
-            F.transform(top, lambda x: x["similarity"]).alias("scores"),
-            F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("updated_at"))
+        entries = batch.withColumn("updated_at", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
         _upsert(entries, output + "/entries", batch_id, ENTRIES, ["item"], compact_every)
 
-    return _writer(pooled, checkpoint, available_now).outputMode("update").foreachBatch(publish).start()
+    return _writer(best_neighbors(rows, k), checkpoint, available_now).outputMode("update").foreachBatch(publish).start()
 
 
 def read_published(spark: SparkSession, serving: DataFrame, output: str) -> DataFrame:

@@ -8,11 +8,13 @@ root, and returns the job's output table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covisit.plans import defaults as D
 from covisit.session import work_dir
 from covisit.sources.tables import read_table, stream_table
 from covisit.streaming import jobs
+from covisit.streaming.sessions import read_sessions, start_build_sessions
 
 
 def stream_extract_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +59,13 @@ def stream_publish_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.run_until_caught_up(query)
     table = jobs.read_published(spark, read_table(spark, data_dir, "serving_store"), root + "/serving")
     return table.select("item", "kind", "items", "scores", "published")
+
+
+def stream_build_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the event log into users' sessions, with pauses of at most 30 minutes, and return them."""
+    root = work_dir(spark, "stream_build_sessions")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    ts = F.from_utc_timestamp(F.col("ts").cast("timestamp"), zone)  # the log's times have no zone and mean UTC
+    events = stream_table(spark, data_dir, "events").withColumn("ts", ts)
+    jobs.run_until_caught_up(start_build_sessions(events, root + "/sessions", root + "/checkpoint"))
+    return read_sessions(spark, root + "/sessions")
