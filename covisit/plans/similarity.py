@@ -18,6 +18,7 @@ from covisit.operators import similarity as sim
 from covisit.operators.large_profiles import cosine_of_all
 from covisit.plans import defaults as D
 from covisit.session import materialize, work_dir
+from covisit.sources.buckets import bucketed_by_user
 from covisit.sources.stores import read_neighbor_matrix, write_neighbor_matrix
 from covisit.sources.tables import read_table
 
@@ -94,6 +95,11 @@ def cosine_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.item_cosine(kept)
 
 
+def cosine_bucketed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same as ``cosine_exact``, over merged profiles that are stored in buckets of users."""
+    return cosine_from_scores(bucketed_by_user(merged_profiles(spark, data_dir).select("user", "item", "score"), "bucketed_profiles"))
+
+
 def cosine_all_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact item cosine over the merged profiles of all users with two items or more, the largest included."""
     entries = stored_entries(spark, data_dir).where("score > 0")

@@ -71,6 +71,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def partition_count(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared root."""
     return os.path.join(checkpoint_root(spark), "covisit", job, uuid.uuid4().hex)
