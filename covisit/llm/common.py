@@ -117,21 +117,27 @@ def gathered(rows: pd.DataFrame, kinds: dict[str, type]) -> dict[str, np.ndarray
     return {name: np.frombuffer(b"".join(rows[name]), kind) for name, kind in kinds.items()}
 
 
-def keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``docs`` with ``_doc`` and ``_tie``, which tell its rows apart.
+def keyed(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, bool]:
+    """``docs`` as one column ``row``, with ``doc`` and ``tie``, which tell the rows apart; and whether keys repeat.
 
-    ``_doc`` is the key, an integer; null keys become the smallest number.
-    ``_tie`` is 0 unless keys repeat; it is then a hash of the text, so that
+    ``doc`` is the key, an integer; null keys become the smallest number.
+    ``tie`` is 0 unless keys repeat; it is then a hash of the text, so that
     only rows with equal keys and texts are the same.
     """
     doc = F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY))
     repeated = not docs.groupBy(doc).agg(F.count("*").alias("n")).where("n > 1").isEmpty()
-    return docs.withColumns({"_doc": doc, "_tie": F.xxhash64(text) if repeated else F.lit(0).cast("long")})
+    tie = F.xxhash64(text) if repeated else F.lit(0).cast("long")
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), doc.alias("doc"), tie.alias("tie")), repeated
+
+
+def keys_of(marked: DataFrame, text: str) -> DataFrame:
+    """``doc``, ``tie`` and the ``text`` bytes of rows that ``keyed`` marked."""
+    return marked.select("doc", "tie", F.col(f"row.`{text}`").cast("binary").alias("text"))
 
 
 def row_keys(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``doc``, ``tie`` and the ``text`` bytes of every row, as ``keyed`` tells them apart."""
-    return keyed(docs, key, text).select(F.col("_doc").alias("doc"), F.col("_tie").alias("tie"), F.col(text).cast("binary").alias("text"))
+    return keys_of(keyed(docs, key, text)[0], text)
 
 
 def parts_for(spark: SparkSession, size: int, most: int) -> int:

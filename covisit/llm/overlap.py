@@ -20,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covisit.llm.common import NO_KEY, dealt, gathered, keyed, mixed, partitions, row_keys, runs, saved, table, text_batches, word_hashes
+from covisit.llm.common import NO_KEY, dealt, gathered, keyed, keys_of, mixed, partitions, row_keys, runs, saved, table, text_batches, word_hashes
 from covisit.llm.components import connected_components
 
 #: Words per shingle, and the least overlap (intersection by union) in hundredths.
@@ -175,8 +175,8 @@ def _index(sent, parts: int, percent: int):
     return index
 
 
-def _members(percent: int):
-    """A group function: the classes that share an index entry and have near enough sizes, under their leaders."""
+def _members(parts: int, percent: int):
+    """A group function: the classes that share an index entry and have near enough sizes, packed by their leaders."""
     def members(rows: pd.DataFrame) -> pd.DataFrame:
         x = gathered(rows, {"entry": np.uint32, "class": np.int64, "size": np.uint32})
         order = np.lexsort((x["class"], x["size"], x["entry"]))
@@ -190,10 +190,17 @@ def _members(percent: int):
         sizes = np.diff(np.append(begins, len(entry)))
         leader = np.repeat(np.minimum.reduceat(kind, begins), sizes)
         several = np.repeat(sizes > 1, sizes)
-        return pd.DataFrame({"leader": leader[several], "class": kind[several]}).drop_duplicates()
+        found = np.unique(np.stack([leader[several], kind[several]], axis=1), axis=0)
+        return dealt(found[:, 0].view(np.uint64) % np.uint64(parts), {"leader": found[:, 0], "class": found[:, 1]})
     return members
 
 
+def _once(rows: pd.DataFrame) -> pd.DataFrame:
+    """A group function: each leader with each of its classes, which mostly share several index entries, once."""
+    x = gathered(rows, {"leader": np.int64, "class": np.int64})
+    return pd.DataFrame(np.unique(np.stack([x["leader"], x["class"]], axis=1), axis=0), columns=["leader", "class"])
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """``tile`` and ``class``, such that any two classes of one leader share a tile."""
     n = F.count("*")
@@ -266,7 +273,8 @@ def _linked(rows: DataFrame, percent: int) -> DataFrame:
     often = most_frequent(counts).toArrow().sort_by("short")
     sent = spark.sparkContext.broadcast((often["short"].to_numpy().astype(np.uint32), often["n"].to_numpy()))
     members = saved(rows.mapInPandas(_index(sent, parts, percent), "part int, entry binary, class binary, size binary")
-                    .groupBy("part").applyInPandas(_members(percent), "leader long, class long").distinct(), "index-members")
+                    .groupBy("part").applyInPandas(_members(parts, percent), "part int, leader binary, class binary")
+                    .groupBy("part").applyInPandas(_once, "leader long, class long"), "index-members")
     first = saved(described.where("size > 0").groupBy("class").agg(F.min(F.struct("doc", "tie")).alias("first")), "set-classes")
     wanted = saved(_tiles(members).join(first, "class").select("tile", "class", "first.doc", "first.tie"), "tiles")
     # A repeated row is one class with itself, so it may stand in a tile twice without harm.
@@ -297,12 +305,18 @@ def link_documents(docs: DataFrame, key: str, text: str, percent: int = PERCENT)
 
 
 def keep_one_of_each(docs: DataFrame, key: str, text: str, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with only the row of the smallest key of each component, and all rows without words."""
-    marked = keyed(docs, key, text)
-    rows = marked.select(F.col("_doc").alias("doc"), F.col("_tie").alias("tie"), F.col(text).cast("binary").alias("text"))
-    others = _linked(rows, percent).where("first != struct(doc, tie)").select(F.col("doc").alias("_doc"), F.col("tie").alias("_tie"))
-    kept = marked.join(others, ["_doc", "_tie"], "left_anti")
-    return kept.select(docs.columns)
+    """``docs`` with only the row of the smallest key of each component, and all rows without words.
+
+    Of rows that are equal in key and text one stays.
+    """
+    marked, repeated = keyed(docs, key, text)
+    others = _linked(keys_of(marked, text), percent).where("first != struct(doc, tie)").select("doc", "tie")
+    kept = marked.join(others, ["doc", "tie"], "left_anti")
+    if repeated:
+        same = Window.partitionBy("doc", "tie").orderBy("doc")
+        worded = F.coalesce(F.col(f"row.`{text}`").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+        kept = kept.withColumn("n", F.row_number().over(same)).where((F.col("n") == 1) | ~worded)
+    return kept.select("row.*")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.llm.common import NO_KEY, dealt, gathered, keyed, mixed, partitions, row_keys, runs, saved, table, text_batches
+from covisit.llm.common import NO_KEY, dealt, gathered, keyed, keys_of, mixed, partitions, row_keys, runs, saved, table, text_batches
 
 #: Bytes whose hash can be an anchor; no string may be shorter than twice that.
 GRAM = 32
@@ -347,13 +347,12 @@ def shorten_texts(docs: DataFrame, key: str, text: str, length: int) -> DataFram
     Characters of which a part was removed go as well, and so do rows of which
     nothing but white space is left.
     """
-    marked = keyed(docs, key, text)
-    rows = marked.select(F.col("_doc").alias("doc"), F.col("_tie").alias("tie"), F.col(text).cast("binary").alias("text"))
-    shorter = _without_repeats(rows, length).where(F.size("removed") > 0).dropDuplicates(["doc", "tie"]).select(
-        F.col("doc").alias("_doc"), F.col("tie").alias("_tie"),
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("_kept"))
-    joined = marked.join(shorter, ["_doc", "_tie"], "left")
-    return joined.where("_kept is null or trim(_kept) != ''").withColumn(text, F.coalesce("_kept", text)).select(docs.columns)
+    marked, _ = keyed(docs, key, text)
+    shorter = _without_repeats(keys_of(marked, text), length).where(F.size("removed") > 0).dropDuplicates(["doc", "tie"]).select(
+        "doc", "tie", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("kept"))
+    joined = marked.join(shorter, ["doc", "tie"], "left").where("kept is null or trim(kept) != ''")
+    own = {c: F.col(f"row.`{c}`") for c in docs.columns}
+    return joined.select(*((F.coalesce("kept", x) if c == text else x).alias(c) for c, x in own.items()))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

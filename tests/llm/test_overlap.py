@@ -45,9 +45,11 @@ def test_empty_table(spark):
 
 def test_one_row_of_each_component_stays(spark):
     rows = [(1, sentence(1, 50)), (2, sentence(1, 50)), (3, sentence(2, 50)), (4, None), (5, "")]
-    kept = keep_one_of_each(documents(spark, rows), "doc_id", "text")
-    assert kept.columns == documents(spark, rows).columns
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5]
+    for more, expected in ([], [1, 3, 4, 5]), ([rows[0], rows[2], rows[3]], [1, 3, 4, 4, 5]):
+        docs = documents(spark, rows + more).withColumnsRenamed({"shard": "doc", "part": "row"})
+        kept = keep_one_of_each(docs, "doc_id", "text")
+        assert kept.columns == docs.columns
+        assert sorted((r.doc_id, r.doc, r.tie) for r in kept.collect()) == [(i, 7, 3) for i in expected]
 
 
 def test_components_of_a_chain_and_a_star(spark):
