@@ -38,7 +38,7 @@ VOCABULARY, KNOWN_PAIRS = 200_000, 500_000
 #: Counts above this are trusted as they are.
 DISCOUNTED = 5
 #: Tokens that a task holds before it sends them.
-HELD = 1_000_000
+HELD = 500_000
 #: Rows that it holds at most, short of one batch; a row's number in its block takes 16 bits.
 ROWS = 60_000
 
@@ -67,10 +67,12 @@ class Model:
 
     def __post_init__(self):
         self.log_own = np.log10(np.append(self.counts[:-1], 1) / (self.total + 1))
-        #: a context's tokens: each token but an end has one after it, and each text begins with a start
+        # a context's tokens: each token but an end has one after it, and each text begins with a start
         self.contexts = np.append(self.counts, 0).astype(np.float64)
         end = self.entries(np.array([_END]))[0]
         self.contexts[-1], self.contexts[end] = (self.counts[end], 0) if end < len(self.words) else (0, self.contexts[end])
+        #: one more than a context's tokens, so that words never seen there keep a share even if all others are frequent
+        self.contexts += 1
 
     def entries(self, hashes: np.ndarray) -> np.ndarray:
         """The vocabulary entry of each word; the one behind the last stands for all other words."""
@@ -96,7 +98,7 @@ class Model:
 def good_turing(kinds: np.ndarray) -> np.ndarray:
     """The discount of each count from 0 to DISCOUNTED + 1, given how many pairs have each count.
 
-    Counts keep their value where the estimate is not a discount, as with little data.
+    Where the estimate is not a discount, as with little data, counts lose half an occurrence.
     """
     factor, n = np.ones(DISCOUNTED + 2), kinds.astype(float)
     if n[1] > 0:
@@ -174,7 +176,7 @@ class RarePairs:
         here, rare = self.of_before, len(model.words)
         words, at = np.unique(self.before[here], return_inverse=True)
         times = self.times[here]
-        count = np.bincount(at, times, len(words))
+        count = np.bincount(at, times, len(words)) + 1
         held = np.bincount(at, model.discounts[np.minimum(times, DISCOUNTED + 1)] * times, len(words))
         own = np.bincount(at, np.where(self.entry[here] != rare, self.own[here], 0), len(words))
         own += np.bincount(np.searchsorted(words, shares["context"]), shares["own"], len(words))
