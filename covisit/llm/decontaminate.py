@@ -10,21 +10,23 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.llm.common import kept_rows, table, text_batches
+from covisit.llm.common import NO_KEY, kept_rows, row_keys, saved, table, text_batches
 
 #: Words per window.
 WINDOW = 10
-#: The items are sent to every task; more bytes of text than this are refused.
-MAX_ITEM_BYTES = 256 << 20
+#: Bytes of item texts that are searched at a time.  Every task holds their index, about 120 times as large.
+GROUP_BYTES = 1 << 20
 #: Letters, digits and all bytes outside ASCII are kept; A-Z become a-z and the rest white space.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
+_ROWS = "doc long, tie long, runs array<struct<start: long, end: long>>, items array<string>"
 _HITS = "n_words long, n_hit long, runs array<struct<start: long, end: long>>, items array<string>"
 
 
@@ -73,14 +75,26 @@ def build_indexes(items: Iterable[tuple[str, bytes | None]], window: int = WINDO
     return list(found.values())
 
 
-def _sent(items: DataFrame, item_id: str, item_text: str) -> Broadcast:
-    """The items' ids and texts, for every task; their size is checked first."""
-    benchmark = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).cast("binary").alias("text")).where(
-        "id is not null and text is not null")
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"the items hold {size} bytes of text; search at most {MAX_ITEM_BYTES} at a time")
-    return items.sparkSession.sparkContext.broadcast([(r.id, bytes(r.text)) for r in benchmark.collect()])
+def _groups(items: DataFrame, item_id: str, item_text: str) -> Iterator[Broadcast]:
+    """The items' ids and texts for every task, in groups of about ``GROUP_BYTES``; always one group at least.
+    """
+    said = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).cast("binary").alias("text")).where("id is not null and text is not null")
+    size = said.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = max(1, -(-size // GROUP_BYTES))
+    for i in range(count):
+        rows = said.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == i).collect()
+        yield items.sparkSession.sparkContext.broadcast([(r.id, bytes(r.text)) for r in rows])
+
+
+def merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """The maximal runs that overlapping or adjoining spans make up."""
+    runs: list[list[int]] = []
+    for start, end in sorted(spans):
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([start, end])
+    return runs
 
 
 def covered(text: list[bytes], indexes: list[PassageIndex]) -> tuple[list[list[int]], set[str]]:
@@ -90,13 +104,7 @@ def covered(text: list[bytes], indexes: list[PassageIndex]) -> tuple[list[list[i
         for start, names in index.find(text):
             spans.append((start, start + index.length))
             items |= names
-    runs: list[list[int]] = []
-    for start, end in sorted(spans):
-        if runs and start <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], end)
-        else:
-            runs.append([start, end])
-    return runs, items
+    return merged(spans), items
 
 
 def find_passages(docs: DataFrame, key: str, text: str, items: DataFrame, item_id: str, item_text: str,
@@ -110,10 +118,12 @@ def find_passages(docs: DataFrame, key: str, text: str, items: DataFrame, item_i
     as one.  Repeated rows are each judged.
     """
     text_batches(docs.sparkSession)
-    sent = _sent(items, item_id, item_text)
+    first, *others = _groups(items, item_id, item_text)
+    if others:
+        return _found_in_groups(docs, key, text, [first, *others], window)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        indexes = build_indexes(sent.value, window)
+        indexes = build_indexes(first.value, window)
         for batch in batches:
             out = []
             for row, body in zip(batch["key"], batch["text"]):
@@ -126,15 +136,48 @@ def find_passages(docs: DataFrame, key: str, text: str, items: DataFrame, item_i
     return rows.mapInPandas(search, f"key {rows.schema['key'].dataType.simpleString()}, {_HITS}").withColumnRenamed("key", key)
 
 
-def drop_contaminated(docs: DataFrame, text: str, items: DataFrame, item_id: str, item_text: str, window: int = WINDOW) -> DataFrame:
-    """The rows of ``docs`` in which no window of ``items`` occurs, with all their columns."""
-    sent = _sent(items, item_id, item_text)
+def _found_in_groups(docs: DataFrame, key: str, text: str, groups: list[Broadcast], window: int) -> DataFrame:
+    """The result of ``find_passages`` for items that are searched group after group; only rows with hits are put together."""
+    rows = row_keys(docs, key, text)
+
+    def search(sent: Broadcast):
+        def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            indexes = build_indexes(sent.value, window)
+            for batch in batches:
+                hits = [(doc, tie, *covered(words(body), indexes)) for doc, tie, body in zip(batch["doc"], batch["tie"], batch["text"])]
+                yield pd.DataFrame([(doc, tie, [{"start": a, "end": b} for a, b in runs], sorted(items)) for doc, tie, runs, items in hits if runs],
+                                   columns=["doc", "tie", "runs", "items"])
+        return found
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[["doc", "tie"]].assign(n_words=[len(words(body)) for body in batch["text"]])
+
+    def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            runs = [merged((x["start"], x["end"]) for x in spans) if spans is not None else [] for spans in batch["runs"]]
+            yield pd.DataFrame({"key": batch["doc"], "n_words": batch["n_words"], "n_hit": [sum(b - a for a, b in x) for x in runs],
+                                "runs": [[{"start": a, "end": b} for a, b in x] for x in runs], "items": batch["items"]})
 
-    def keep():
-        indexes = build_indexes(sent.value, window)
-        return lambda texts: [not any(next(index.find(said), None) for index in indexes) for said in map(words, texts)]
+    hits = saved(reduce(DataFrame.unionByName, [saved(rows.mapInPandas(search(sent), _ROWS), "passage-hits") for sent in groups]).groupBy("doc", "tie").agg(
+        F.flatten(F.collect_list("runs")).alias("runs"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")), "passages")
+    found = rows.mapInPandas(count, "doc long, tie long, n_words long").join(hits, ["doc", "tie"], "left").withColumn(
+        "items", F.coalesce("items", F.array().cast("array<string>")))
+    kind = docs.schema[key].dataType.simpleString()
+    return found.mapInPandas(joined, f"key long, {_HITS}").withColumn("key", F.nullif("key", F.lit(NO_KEY)).cast(kind)).withColumnRenamed("key", key)
 
-    return kept_rows(docs, text, keep)
+
+def drop_contaminated(docs: DataFrame, text: str, items: DataFrame, item_id: str, item_text: str, window: int = WINDOW) -> DataFrame:
+    """The rows of ``docs`` in which no window of ``items`` occurs, with all their columns."""
+    def keep(sent: Broadcast):
+        def wanted():
+            indexes = build_indexes(sent.value, window)
+            return lambda texts: [not any(next(index.find(said), None) for index in indexes) for said in map(words, texts)]
+        return wanted
+
+    for i, sent in enumerate(_groups(items, item_id, item_text)):
+        docs = kept_rows(saved(docs, "clean-so-far") if i else docs, text, keep(sent))  # so that a task holds one index at a time
+    return docs
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

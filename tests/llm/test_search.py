@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from covisit.llm import decontaminate
 from covisit.llm.decontaminate import drop_contaminated, find_passages
 from covisit.llm.reputation import RULES, host_reputation, matching_rule, url_parts
 from covisit.llm.sharding import assign_shards
@@ -17,7 +19,9 @@ def said(text):
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
 
-def test_passages_equal_those_of_a_plain_search(spark):
+@pytest.mark.parametrize("group", [1 << 20, 100])
+def test_passages_equal_those_of_a_plain_search(spark, monkeypatch, group):
+    monkeypatch.setattr(decontaminate, "GROUP_BYTES", group)
     rows, passage = odd_rows(), sentence(2, 60)
     items = [(1, passage), (2, "One, two!"), (3, None), (4, "..."), (5, "X"), (6, " ".join(passage.split()[5:18]) + " other"), (7, sentence(99, 30)), (None, passage)]
     expected = []
