@@ -36,7 +36,7 @@ LONGEST, LEAST, BEST = 5, 100, 2000
 BITS = 1 << 27
 #: Tokens or distinct words that a task holds before it sends them, and tokens that a part is sized for.
 HELD, PART_TOKENS = 1_000_000, 2_000_000
-#: Pieces that a long stripe is dealt into.
+#: Pieces that a long stripe, and a group with many phrases, is dealt into.
 PIECES = 16
 
 #: A-Z become a-z, and the marks that end a piece of text become full stops.
@@ -211,7 +211,8 @@ def collocations(docs: DataFrame, group: str, text: str, longest: int = LONGEST,
     wide = {name: F.col(name).cast("decimal(19,0)") for name in ("a", "l", "r", "n")}  # products may pass 64 bits
     scored = (cuts.join(phrases.select("group", F.col("phrase").alias("first"), F.col("n").alias("l")), ["group", "first"])
               .join(phrases.select("group", F.col("phrase").alias("rest"), F.col("n").alias("r")), ["group", "rest"])
-              .join(totals.withColumnRenamed("total", "n"), "group")
+              .withColumn("piece", F.pmod(F.xxhash64("phrase"), F.lit(PIECES)).cast("int"))  # one group may hold most phrases
+              .join(totals.select("group", F.col("total").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))).alias("piece")), ["group", "piece"])
               .select("group", "phrase", "a", "cut", "l", "r", "n", (F.lit(1000).cast("decimal(4,0)") * wide["a"] * wide["n"]).alias("up"), (wide["l"] * wide["r"]).alias("down"))
               .withColumn("score", F.expr("up div down")))
     weakest = scored.groupBy("group", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("at"))
