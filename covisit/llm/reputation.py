@@ -6,6 +6,9 @@ of the registered domain, whose posterior is the prior of the host.  How
 strongly each level shrinks is estimated from the spread of the rates between
 the members of one parent (beta-binomial, method of moments).  A url is
 blocked when the lower bound of its host's bad rate exceeds a limit.
+
+Anyone can register a name under a public suffix such as ``com`` or ``co.uk``,
+so names under one suffix share no more than its prior.
 """
 
 from __future__ import annotations
@@ -15,13 +18,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.llm.common import table
+from covisit.llm.common import saved, table
 
 #: Action, host and path prefix of each rule.
 RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
          ("block", "net", "/es/"), ("block", "net", "/fr/"))
 #: Bad rate above which a host is blocked, and how many standard deviations below its mean the bound lies.
 MAX_BAD, DEVIATIONS = 0.5, 1.64
+#: Labels that form a public suffix together with a country's two letters, as in ``co.uk``.
+SECOND_LEVEL = ("ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "nom", "or", "org")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -56,17 +61,40 @@ def _shrunk(level: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
         "rate", (F.col("bad") + strength * F.col("prior")) / (F.col("n") + strength)).withColumn("weight", F.col("n") + strength).drop("prior")
 
 
-def host_reputation(outcomes: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
+def registered_domains(hosts: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
+    """``hosts`` (distinct ``host``) with the public ``suffix`` of each and its registered ``domain``, one label longer.
+
+    ``suffixes`` is a table of public suffixes (``suffix``, such as ``co.uk``);
+    the longest that fits a host counts, and its last label if none does.
+    Without a table, a country's two letters with a label of ``SECOND_LEVEL``
+    before them are a suffix, and the last label otherwise.  A host that is
+    itself a suffix is its own domain.
+    """
+    if suffixes is None:
+        second = F.substring_index(F.substring_index("host", ".", -2), ".", 1)
+        both = F.col("host").rlike(r"\.[a-z]{2}$") & second.isin(*SECOND_LEVEL)
+        hosts = hosts.withColumn("labels", F.when(both, 2).otherwise(1))
+    else:
+        tails = hosts.select("host", F.explode(F.sequence(F.lit(1), F.size(F.split("host", r"\.")))).alias("labels"))
+        fitting = tails.withColumn("suffix", F.expr("substring_index(host, '.', -labels)")).join(suffixes.select("suffix"), "suffix", "left_semi")
+        longest = fitting.groupBy("host").agg(F.max("labels").alias("labels"))
+        hosts = hosts.join(longest, "host", "left").fillna(1, "labels")
+    return (hosts.withColumn("suffix", F.expr("substring_index(host, '.', -labels)"))
+            .withColumn("domain", F.expr("substring_index(host, '.', -labels - 1)")).drop("labels"))
+
+
+def host_reputation(outcomes: DataFrame, deviations: float = DEVIATIONS, suffixes: DataFrame | None = None) -> DataFrame:
     """Posterior bad rate of every host: ``host``, ``n``, ``bad``, ``rate`` and its ``lower_bound``.
 
     ``outcomes`` holds ``host`` and ``bad`` (true, false, or null for a page
-    without a label, which still gives its host a row).  The registered domain
-    is the last two labels of a host, the suffix the last one; null hosts count
-    as the empty host.  Without any label every rate is one half.
+    without a label, which still gives its host a row); repeated rows count each
+    time.  ``suffixes`` is a table of public suffixes, see
+    ``registered_domains``.  Null hosts count as the empty host.  Without any
+    label every rate is one half, and without outcomes there are no rows.
     """
     hosts = outcomes.select(F.coalesce("host", F.lit("")).alias("host"), "bad").groupBy("host").agg(
         F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"))
-    hosts = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
+    hosts = saved(registered_domains(hosts, suffixes), "host-outcomes")  # every level reads it
     sums = F.sum("n").alias("n"), F.sum("bad").alias("bad")
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums).withColumn("all", F.lit(1))
