@@ -16,6 +16,8 @@ from covisit.sources.tables import table_path
 
 #: Rows per Arrow batch for texts; the default of 10,000 would hold 10,000 whole documents in memory.
 TEXT_ROWS = 500
+#: Bytes of text whose tokens or passages one part of a packed exchange holds, about.
+PART_BYTES = 32 << 20
 #: Stands for a null key.
 NO_KEY = -(1 << 63)
 
@@ -145,6 +147,12 @@ def parts_for(spark: SparkSession, size: int, most: int) -> int:
     return max(partitions(spark), -(-size // most))
 
 
+def text_parts(texts: DataFrame) -> int:
+    """The number of parts for the bytes of the column ``text``."""
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    return parts_for(texts.sparkSession, size, PART_BYTES)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores before it if ``df`` has such a column already."""
     taken = {c.lower() for c in df.columns}

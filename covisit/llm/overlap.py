@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covisit.llm.common import NO_KEY, dealt, gathered, keyed, keys_of, mixed, partitions, row_keys, runs, saved, table, text_batches, word_hashes
+from covisit.llm.common import NO_KEY, dealt, gathered, keyed, keys_of, mixed, row_keys, runs, saved, table, text_batches, text_parts, word_hashes
 from covisit.llm.components import connected_components
 
 #: Words per shingle, and the least overlap (intersection by union) in hundredths.
@@ -266,7 +266,7 @@ def _linked(rows: DataFrame, percent: int) -> DataFrame:
         raise ValueError(f"percent must be from 75 to 100, not {percent}")
     spark = rows.sparkSession
     text_batches(spark)
-    parts = partitions(spark)
+    parts = text_parts(rows)
     described = saved(rows.mapInPandas(_describe, "doc long, tie long, size long, class long"), "shingle-sets")
     counts = saved(rows.mapInPandas(_count(parts), "part int, steps binary").groupBy("part").applyInPandas(
         _repeated, "short long, n long"), "shingle-counts")

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.llm.common import NO_KEY, dealt, gathered, keyed, keys_of, mixed, partitions, row_keys, runs, saved, table, text_batches
+from covisit.llm.common import NO_KEY, dealt, gathered, keyed, keys_of, mixed, row_keys, runs, saved, table, text_batches, text_parts
 
 #: Bytes whose hash can be an anchor; no string may be shorter than twice that.
 GRAM = 32
@@ -314,7 +314,7 @@ def _without_repeats(rows: DataFrame, length: int) -> DataFrame:
     if not 2 * GRAM <= length <= 250:
         raise ValueError(f"length must be from {2 * GRAM} to 250, not {length}")
     text_batches(rows.sparkSession)
-    parts = partitions(rows.sparkSession)
+    parts = text_parts(rows)
     units = rows.mapInPandas(_units(length, parts), _packed_schema(_UNIT))
     marks = saved(units.groupBy("part").applyInPandas(_match(parts), _packed_schema(_MARK)), "repeat-marks")
     texts = rows.mapInPandas(_at_home(parts), "part int, doc long, tie long, text binary")

@@ -5,6 +5,8 @@ import hashlib
 import numpy as np
 import pytest
 
+from covisit.llm import common
+from covisit.llm.overlap import link_documents
 from covisit.llm.suffixes import BlindTrie, remove_repeats, shorten_texts, sort_suffixes
 from tests.llm.helpers import documents, odd_rows, sentence
 
@@ -74,3 +76,14 @@ def test_blind_trie_orders_distinct_strings():
     for text in texts:
         trie.add(text)
     assert list(trie.ordered()) == sorted(set(texts))
+
+
+def test_more_and_smaller_parts_change_nothing(spark, monkeypatch):
+    docs = documents(spark, odd_rows())
+    found = []
+    for size in (32 << 20, 4000):
+        monkeypatch.setattr(common, "PART_BYTES", size)
+        removed = sorted((r.doc_id or -1, r.n_bytes, r.kept) for r in remove_repeats(docs, "doc_id", "text", 100).collect())
+        linked = sorted((r.doc_id or -1, r.n_shingles, r.component or -1) for r in link_documents(docs, "doc_id", "text").collect())
+        found.append((removed, linked))
+    assert found[0] == found[1]
