@@ -23,14 +23,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.llm.common import NO_KEY, dealt, gathered, mixed, partitions, row_keys, runs, saved, table, text_batches, word_hashes
+from covisit.llm.common import NO_KEY, dealt, gathered, mixed, runs, saved, table, text_batches, text_parts, word_hashes
 from covisit.llm.language import held_out
 
 #: Most words and most pairs that every task knows; the others are looked up in their parts.
@@ -47,9 +48,10 @@ _END, _BITS = np.uint64(1), 18
 #: Stands before the first word.
 _START = np.uint64(2)
 _PAIR = {"low": np.uint32, "high": np.uint8}
-_SUMS = ("rows", "tokens", "known", "base", "score")
+_SUMS = ("tokens", "known", "base", "score")
+_ADDED = {"owner": np.uint16, "known": np.uint32, "base": np.float64, "score": np.float64}
 _RARE = {"before": np.uint64, "after": np.uint64, "times": np.int64}
-_QUESTION = ["part", "word", "before", "context", "after", "low", "high", "owner", "docs", "ties", "sums"]
+_QUESTION = ["part", "word", "before", "context", "after", "low", "high", "owner", "docs", "sums"]
 
 
 @dataclass
@@ -183,10 +185,15 @@ class RarePairs:
         return words, count, np.log10(np.maximum(1 - held / count, 1e-12) / np.maximum(1 - own, 1e-12))
 
 
-def _rare_parts(batch: pd.DataFrame, model: Model, parts: int) -> Iterator[RarePairs]:
-    for i in range(len(batch)):
-        row = batch.iloc[i:i + 1]
-        yield RarePairs(model, int(row["part"].iloc[0]), parts, gathered(row, _RARE))
+def _each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all batches one by one: each holds a whole part, and a batch of them would fill the memory."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.iloc[i:i + 1]
+
+
+def _rare(row: pd.DataFrame, model: Model, parts: int) -> RarePairs:
+    return RarePairs(model, int(row["part"].iloc[0]), parts, gathered(row, _RARE))
 
 
 def _split(pairs: np.ndarray) -> dict[str, np.ndarray]:
@@ -220,8 +227,8 @@ def _count_words(texts: DataFrame, parts: int) -> DataFrame:
 def _often(packed: DataFrame, kinds: dict[str, type], value, most: int) -> int:
     """The smallest count that at most ``most`` of the packed keys reach; the histogram has few rows."""
     def histogram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts, keys = np.unique(np.minimum(value(gathered(batch, kinds)), 1 << 20), return_counts=True)
+        for row in _each(batches):
+            counts, keys = np.unique(np.minimum(value(gathered(row, kinds)), 1 << 20), return_counts=True)
             yield pd.DataFrame({"count": counts, "keys": keys})
 
     found = packed.mapInPandas(histogram, "count long, keys long").groupBy("count").agg(F.sum("keys").alias("keys")).orderBy(F.desc("count"))
@@ -285,23 +292,24 @@ def _count_pairs(texts: DataFrame, model: Model, parts: int) -> DataFrame:
 def _rare_shares(pairs: DataFrame, sent: Broadcast, parts: int) -> DataFrame:
     """The own probability of each rare word seen after a rare one, sent to the part of the first."""
     def shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for x in _rare_parts(batch, sent.value, parts):
-                used = x.of_after & (x.context == len(sent.value.words))
-                yield dealt(x.before[used] % np.uint64(parts), {"context": x.before[used], "own": x.own[used]})
+        for row in _each(batches):
+            x = _rare(row, sent.value, parts)
+            used = x.of_after & (x.context == len(sent.value.words))
+            yield dealt(x.before[used] % np.uint64(parts), {"context": x.before[used], "own": x.own[used]})
 
     return pairs.mapInPandas(shares, "part int, context binary, own binary")
 
 
-def _finish(model: Model, pairs: DataFrame) -> Model:
+def _finish(model: Model, pairs: DataFrame, parts: int) -> Model:
     """The model with its discounts, backoff weights and frequent pairs."""
     kinds, spark = _PAIR | {"n": np.uint32}, pairs.sparkSession
-    size, parts = len(model.contexts), partitions(spark)
+    size = len(model.contexts)
     plain = spark.sparkContext.broadcast(model)
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            n = np.concatenate([gathered(batch, kinds)["n"], *(x.times[x.counted] for x in _rare_parts(batch, plain.value, parts))]).astype(np.int64)
+        for row in _each(batches):
+            rare = _rare(row, plain.value, parts)
+            n = np.concatenate([gathered(row, kinds)["n"], rare.times[rare.counted]]).astype(np.int64)
             found = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
             yield pd.DataFrame({"count": np.arange(len(found)), "pairs": found})
 
@@ -311,16 +319,16 @@ def _finish(model: Model, pairs: DataFrame) -> Model:
 
     def used(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, factor = sent.value
-        for batch in batches:
-            x = gathered(batch, kinds)
-            pair, rare = _joined(x), [(y, y.of_after & (y.context != len(known.words))) for y in _rare_parts(batch, known, parts)]
-            n = np.concatenate([x["n"], *(y.times[used] for y, used in rare)]).astype(np.int64)
-            context = np.concatenate([pair >> _BITS, *(y.context[used] for y, used in rare)])
-            held = factor[np.minimum(n, DISCOUNTED + 1)] * n / known.contexts[context]
-            own = np.concatenate([10 ** known.log_own[pair & ((1 << _BITS) - 1)], *(y.own[used] for y, used in rare)])
-            mass, other = np.bincount(context, held, size), np.bincount(context, own, size)
-            some = np.flatnonzero(other)
-            yield dealt(some % parts, {"context": some.astype(np.uint32), "mass": mass[some].astype(np.float64), "own": other[some]})
+        mass, other = np.zeros(size), np.zeros(size)
+        for row in _each(batches):
+            x, rare = gathered(row, kinds), _rare(row, known, parts)
+            pair, here = _joined(x), rare.of_after & (rare.context != len(known.words))
+            for n, context, own in ((x["n"], pair >> _BITS, 10 ** known.log_own[pair & ((1 << _BITS) - 1)]),
+                                    (rare.times[here], rare.context[here], rare.own[here])):
+                mass += np.bincount(context, factor[np.minimum(n, DISCOUNTED + 1)] * n / known.contexts[context], size)
+                other += np.bincount(context, own, size)
+        some = np.flatnonzero(other)
+        yield dealt(some % parts, {"context": some.astype(np.uint32), "mass": mass[some], "own": other[some]})
 
     def summed(rows: pd.DataFrame) -> pd.DataFrame:
         x = gathered(rows, {"context": np.uint32, "mass": np.float64, "own": np.float64})
@@ -337,8 +345,8 @@ def _finish(model: Model, pairs: DataFrame) -> Model:
     least = _often(pairs, kinds, lambda x: x["n"], KNOWN_PAIRS)
 
     def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            x = gathered(batch, kinds)
+        for row in _each(batches):
+            x = gathered(row, kinds)
             often = x["n"] >= least
             yield pd.DataFrame([(_joined(x)[often].tobytes(), x["n"][often].tobytes())], columns=["pair", "n"])
 
@@ -355,16 +363,22 @@ def _found(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarr
     return np.where(keys[at] == wanted, counts[at], 0).astype(np.int64)
 
 
+def _home(block: int, parts: int) -> int:
+    """The part in which the sums of a block of documents are added up."""
+    return int(mixed(np.array([block], np.uint64))[0] % np.uint64(parts))
+
+
 def _ask(sent: Broadcast, parts: int):
     """A batch function: scores by what every task knows, and questions about the other words and pairs.
 
-    Each output row is packed for one part.  ``sums`` holds the tokens, known
-    tokens, base score and score of each of its documents.
+    Each question is packed for one part and names its documents by their
+    places in a numbered block.  One more row per block lists their keys, with
+    the tokens, known tokens, base score and score of each so far.
     """
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = sent.value
+        model, first = sent.value, TaskContext.get().partitionId() << 32
         rare = len(model.words)
-        for rows, tokens, owner in _token_blocks(batches):
+        for block, (rows, tokens, owner) in enumerate(_token_blocks(batches), first):
             n, entries = len(rows), model.entries(tokens)
             pair = _pairs(entries, owner, rare + 1)
             count = _found(model.pairs, model.pair_counts, pair)
@@ -374,19 +388,17 @@ def _ask(sent: Broadcast, parts: int):
             sums = np.stack([np.bincount(owner, minlength=n), np.bincount(owner[common], minlength=n),
                              np.bincount(owner[common], np.log10(model.counts[entries[common]] + 1), n),
                              np.bincount(owner[here], model.pair_scores(pair[here], count[here]), n)], axis=1).astype(np.float64)
-            docs, ties = (rows[name].to_numpy(np.int64) for name in ("doc", "tie"))
-            out = [pd.DataFrame([(int(tokens[0] % np.uint64(parts)), docs.tobytes(), ties.tobytes(), sums.tobytes())], columns=["part", "docs", "ties", "sums"]),
+            out = [pd.DataFrame([(_home(block, parts), rows["doc"].to_numpy(np.int64).tobytes(), sums.tobytes())], columns=["part", "docs", "sums"]),
                    dealt(tokens[~common] % np.uint64(parts), {"word": tokens[~common], "before": before[~common], "owner": owner[~common].astype(np.uint16)}),
                    dealt(before[after_rare] % np.uint64(parts), {"context": before[after_rare], "after": tokens[after_rare], "owner": owner[after_rare].astype(np.uint16)}),
                    dealt(_pair_part(pair[away], parts), _split(pair[away]) | {"owner": owner[away].astype(np.uint16)})]
             for table_ in out:
-                table_["docs"], table_["ties"] = docs.tobytes(), ties.tobytes()
-                yield table_.reindex(columns=_QUESTION).fillna({name: b"" for name in _QUESTION[1:]})
+                yield table_.reindex(columns=_QUESTION).fillna({name: b"" for name in _QUESTION[1:]}).assign(block=block)
     return ask
 
 
 def _answer(sent: Broadcast, parts: int):
-    """A pair-of-groups function: what the words and pairs of one part add to each document's sums."""
+    """A pair-of-groups function: what the words and pairs of one part add to the sums of each block's documents."""
     def answer(asked: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         model, out = sent.value, []
         known = gathered(counts, {"word": np.uint64, "words": np.int64, "low": np.uint32, "high": np.uint8, "pairs": np.uint32} | _RARE | {"context": np.uint64, "own": np.float64})
@@ -397,47 +409,62 @@ def _answer(sent: Broadcast, parts: int):
             keys = _pair_hashes(seldom.before, seldom.after)
             order = np.argsort(keys)
             keys, times = keys[order], seldom.times[order]
-        for row in asked.itertuples():
-            docs, ties, owner = np.frombuffer(row.docs, np.int64), np.frombuffer(row.ties, np.int64), np.frombuffer(row.owner, np.uint16)
-            sums, n = np.frombuffer(row.sums).reshape(-1, 4), len(docs)
-            rows = np.full(n, int(len(sums) > 0))
+
+        def added(row) -> tuple[np.ndarray, np.ndarray]:
+            """Of each token asked for: its count if its word is at home here (else 0), and its score."""
             if row.word:
                 word, before = np.frombuffer(row.word, np.uint64), np.frombuffer(row.before, np.uint64)
                 found, seen = _found(known["word"], known["words"], word), _found(keys, times, _pair_hashes(before, word))
                 context = model.context_entries(before)
                 score = np.where(seen > 0, np.log10(model.discounts[np.minimum(seen, DISCOUNTED + 1)] * np.maximum(seen, 1) / np.maximum(model.contexts[context], 1)),
                                  model.weights[context])
-                score = np.where(context != rare, score, 0) + np.where(seen > 0, 0, np.log10(np.maximum(found, 1) / (model.total + 1)))
-                sums = np.stack([np.zeros(n), np.bincount(owner, found > 0, n), np.bincount(owner, np.log10(found + 1), n), np.bincount(owner, score, n)], axis=1)
-            elif row.context:
+                return found, np.where(context != rare, score, 0) + np.where(seen > 0, 0, np.log10(np.maximum(found, 1) / (model.total + 1)))
+            if row.context:
                 before, after = np.frombuffer(row.context, np.uint64), np.frombuffer(row.after, np.uint64)
                 seen, entry = _found(keys, times, _pair_hashes(before, after)), model.entries(after)
                 at = np.searchsorted(contexts, before)
                 at = np.where(np.append(contexts, _START)[at] == before, at, len(contexts))  # contexts never seen back off in full
                 score = np.where(seen > 0, np.log10(model.discounts[np.minimum(seen, DISCOUNTED + 1)] * np.maximum(seen, 1) / np.append(context_counts, 1)[at]),
                                  np.append(weights, 0)[at] + np.where(entry != rare, model.log_own[entry], 0))
-                sums = np.stack([np.zeros(n), np.zeros(n), np.zeros(n), np.bincount(owner, score, n)], axis=1)
-            elif row.low:
-                pair = _joined({"low": np.frombuffer(row.low, np.uint32), "high": np.frombuffer(row.high, np.uint8)})
-                score = model.pair_scores(pair, _found(pairs, known["pairs"], pair))
-                sums = np.stack([np.zeros(n), np.zeros(n), np.zeros(n), np.bincount(owner, score, n)], axis=1)
-            used = (sums != 0).any(axis=1) | (rows > 0)
-            out.append((docs[used], ties[used], rows[used], *sums[used].T))
-        doc, tie, *sums = (np.concatenate(x) for x in zip(*out)) if out else [np.zeros(0, np.int64)] * 7
-        home = mixed(doc.view(np.uint64) ^ mixed(tie.view(np.uint64))) % np.uint64(parts)
-        return dealt(home, {"doc": doc, "tie": tie} | {name: np.asarray(x, np.float64) for name, x in zip(_SUMS, sums)})
+                return np.zeros(len(score), np.int64), score
+            pair = _joined({"low": np.frombuffer(row.low, np.uint32), "high": np.frombuffer(row.high, np.uint8)})
+            return np.zeros(len(pair), np.int64), model.pair_scores(pair, _found(pairs, known["pairs"], pair))
+
+        for block, rows in groupby(asked.sort_values("block").itertuples(), lambda row: row.block):
+            docs, sums, owners, founds, scores = b"", b"", [], [], []
+            for row in rows:
+                if row.docs:
+                    docs, sums = row.docs, row.sums
+                else:
+                    found, score = added(row)
+                    owners.append(np.frombuffer(row.owner, np.uint16))
+                    founds.append(found)
+                    scores.append(score)
+            owner, at = np.unique(np.concatenate(owners or [np.zeros(0, np.uint16)]), return_inverse=True)
+            found, score = np.concatenate(founds or [np.zeros(0)]), np.concatenate(scores or [np.zeros(0)])
+            values = owner, np.bincount(at, found > 0, len(owner)), np.bincount(at, np.log10(found + 1), len(owner)), np.bincount(at, score, len(owner))
+            out.append((_home(block, parts), block, docs, sums, *(x.astype(kind).tobytes() for x, kind in zip(values, _ADDED.values()))))
+        return pd.DataFrame(out, columns=["part", "block", "docs", "sums", *_ADDED])
     return answer
 
 
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
-    """A group function: the whole sums of every document; equal rows share theirs evenly."""
-    x = gathered(rows, {"doc": np.int64, "tie": np.int64} | {name: np.float64 for name in _SUMS})
-    order = np.lexsort((x["tie"], x["doc"]))
-    x = {name: values[order] for name, values in x.items()}
-    begins = np.flatnonzero(np.concatenate([[True], (x["doc"][1:] != x["doc"][:-1]) | (x["tie"][1:] != x["tie"][:-1])])[:len(order)])
-    sums = {name: np.add.reduceat(x[name], begins) for name in _SUMS}
-    times = sums["rows"].astype(np.int64)
-    return pd.DataFrame({"doc": np.repeat(x["doc"][begins], times)} | {name: np.repeat(sums[name] / times, times) for name in _SUMS[1:]})
+    """A group function: the whole sums of every document of the blocks at home in one part."""
+    docs, totals = [np.zeros(0, np.int64)], [np.zeros((0, len(_SUMS)))]
+    for _, block in rows.groupby("block"):
+        listed = block[block["docs"].str.len() > 0].iloc[0]
+        total = np.frombuffer(listed["sums"]).reshape(-1, len(_SUMS)).copy()
+        x = gathered(block, _ADDED)
+        for i, name in enumerate(_SUMS[1:], 1):
+            total[:, i] += np.bincount(x["owner"], x[name], len(total))
+        docs.append(np.frombuffer(listed["docs"], np.int64))
+        totals.append(total)
+    return pd.DataFrame({"doc": np.concatenate(docs)} | dict(zip(_SUMS, np.concatenate(totals).T)))
+
+
+def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``doc``, the key or what stands for a null one, and the ``text`` bytes of every row."""
+    return docs.select(F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(NO_KEY)).alias("doc"), F.col(f"`{text}`").cast("binary").alias("text"))
 
 
 def score_texts(docs: DataFrame, key: str, text: str, trains: Column) -> DataFrame:
@@ -448,22 +475,24 @@ def score_texts(docs: DataFrame, key: str, text: str, trains: Column) -> DataFra
     ``n_tokens``, ``n_known`` (tokens that the training texts hold),
     ``train_tokens``, ``base_score`` (add-one word probabilities) and ``score``.
     A null text is an empty one.  Without training texts every word is unknown.
+    Rows are told apart by their places, so ``docs`` should be a stored table,
+    which gives them in the same order to a task that has to run again.
     """
     spark = docs.sparkSession
     text_batches(spark)
-    parts = partitions(spark)
-    rows, learned = row_keys(docs, key, text), row_keys(docs.where(trains), key, text)
+    rows, learned = _texts(docs, key, text), _texts(docs.where(trains), key, text)
+    parts = text_parts(rows)
     words = _count_words(learned, parts)
     model = _vocabulary(words)
     pairs = _count_pairs(learned, model, parts)
-    sent = spark.sparkContext.broadcast(_finish(model, pairs))
+    sent = spark.sparkContext.broadcast(_finish(model, pairs, parts))
     names = ["word", "words", "low", "high", "pairs", *_RARE, "context", "own"]
     tables = [words.withColumnRenamed("n", "words"), pairs.withColumnRenamed("n", "pairs"), _rare_shares(pairs, sent, parts)]
     counts = reduce(DataFrame.unionByName, [x.select("part", *(name if name in x.columns else F.lit(b"").alias(name) for name in names)) for x in tables])
-    asked = rows.mapInPandas(_ask(sent, parts), "part int, " + ", ".join(f"{name} binary" for name in _QUESTION[1:]))
+    asked = rows.mapInPandas(_ask(sent, parts), "part int, " + ", ".join(f"{name} binary" for name in _QUESTION[1:]) + ", block long")
     sums = asked.groupBy("part").cogroup(counts.groupBy("part")).applyInPandas(
-        _answer(sent, parts), "part int, doc binary, tie binary, " + ", ".join(f"{name} binary" for name in _SUMS))
-    scored = sums.groupBy("part").applyInPandas(_add_up, "doc long, " + ", ".join(f"{name} double" for name in _SUMS[1:]))
+        _answer(sent, parts), "part int, block long, docs binary, sums binary, " + ", ".join(f"{name} binary" for name in _ADDED))
+    scored = sums.groupBy("part").applyInPandas(_add_up, "doc long, " + ", ".join(f"{name} double" for name in _SUMS))
     base = F.col("base") - F.col("tokens") * float(np.log10(model.total + model.distinct + 1))
     return scored.select(F.nullif("doc", F.lit(NO_KEY)).alias(key), F.round("tokens").cast("long").alias("n_tokens"),
                          F.round("known").cast("long").alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
