@@ -10,7 +10,8 @@ only where a repeat is possible:
    a few numbers.
 2. Units whose anchor occurs once in the corpus hold nothing repeated.  Units
    that are equal as a whole, by a 64-bit hash, are repeats of the earliest of
-   them.
+   them.  Each task settles its own copies first and sends the anchor's part only
+   the earliest, so a passage that a third of the corpus shares stays small there.
 3. Units that share an anchor but differ overlap only in part.  Their texts
    are fetched, and the suffixes that start in them are sorted deep-shallow:
    word by word to a shallow depth, then groups with a longer common prefix in
@@ -80,6 +81,27 @@ def find_units(data: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.nda
     return at[anchor], mixed(unit), start, count, anchor - start
 
 
+def _again(keys: np.ndarray) -> np.ndarray:
+    """Which keys occur more than once."""
+    order = np.argsort(keys, kind="stable")
+    same = keys[order][1:] == keys[order][:-1]
+    again = np.zeros(len(keys), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    return again
+
+
+def _by_age(x: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Units ordered by anchor, hash and age, and which are the earliest of their hash."""
+    order = np.lexsort((x["start"], x["tie"], x["doc"], x["unit"], x["gram"]))
+    x = {name: values[order] for name, values in x.items()}
+    once = np.ones(len(order), bool)  # equal rows give each unit twice
+    once[1:] = np.any([x[name][1:] != x[name][:-1] for name in ("gram", "unit", "doc", "tie", "start")], axis=0)
+    x = {name: values[once] for name, values in x.items()}
+    first = np.ones(len(x["gram"]), bool)
+    first[1:] = (x["gram"][1:] != x["gram"][:-1]) | (x["unit"][1:] != x["unit"][:-1])
+    return x, first
+
+
 def _slices(texts: Iterator[tuple[int, int, bytes]], length: int) -> Iterator[list[tuple[int, int, int, bytes]]]:
     """Pieces of texts (doc, tie, offset, bytes) of about ``SLICE`` bytes in all; pieces of one text overlap."""
     held, n = [], 0
@@ -96,16 +118,21 @@ def _slices(texts: Iterator[tuple[int, int, bytes]], length: int) -> Iterator[li
 
 
 def _units(length: int, parts: int):
-    """A batch function: the units of all texts, packed by anchor."""
+    """A batch function: the units of all texts, packed by anchor; ``late`` ones, packed by text, are known to be repeats."""
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, int, bytes]]:
         for batch in batches:
             for doc, tie, text in zip(batch["doc"], batch["tie"], batch["text"]):
                 if text is not None and len(text) >= length:
                     yield doc, tie, text
 
-    def pack(held: list[dict[str, np.ndarray]]) -> pd.DataFrame:
+    def pack(held: list[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
         joined = {name: np.concatenate([x[name] for x in held]).astype(kind) for name, kind in _UNIT.items()}
-        return dealt((joined["gram"] >> np.uint64(8)) % np.uint64(parts), joined)
+        again = _again(joined["gram"] ^ joined["unit"])
+        copies, first = _by_age({name: values[again] for name, values in joined.items()})
+        sent = {name: np.concatenate([values[~again], copies[name][first]]) for name, values in joined.items()}
+        yield dealt((sent["gram"] >> np.uint64(8)) % np.uint64(parts), sent).assign(late=False)
+        late = {name: values[~first] for name, values in copies.items() if name != "unit"}
+        yield dealt(_homes(late["doc"], late["tie"], parts), late).assign(unit=b"", late=True)
 
     def units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n = [], 0
@@ -120,10 +147,10 @@ def _units(length: int, parts: int):
             held.append({"gram": gram, "unit": unit, "doc": doc, "tie": tie, "start": start - begins[piece] + offset, "count": count, "before": before})
             n += len(gram)
             if n >= HELD:
-                yield pack(held)
+                yield from pack(held)
                 held, n = [], 0
         if held:
-            yield pack(held)
+            yield from pack(held)
     return units
 
 
@@ -142,27 +169,17 @@ def _at_home(parts: int):
 def _match(parts: int):
     """A group function: units whose anchor occurs again, marked as repeats or as open."""
     def match(rows: pd.DataFrame) -> pd.DataFrame:
-        x = gathered(rows, _UNIT)
-        order = np.argsort(x["gram"], kind="stable")
-        gram = x["gram"][order]
-        again = np.zeros(len(gram), bool)
-        again[1:] = gram[1:] == gram[:-1]
-        again[:-1] |= again[1:]
-        x = {name: values[order[again]] for name, values in x.items()}
-        order = np.lexsort((x["start"], x["tie"], x["doc"], x["unit"], x["gram"]))
-        x = {name: values[order] for name, values in x.items()}
-        once = np.ones(len(order), bool)  # equal rows give each unit twice
-        once[1:] = np.any([x[name][1:] != x[name][:-1] for name in ("gram", "unit", "doc", "tie", "start")], axis=0)
-        x = {name: values[once] for name, values in x.items()}
-        new_gram = np.ones(len(x["gram"]), bool)
-        new_gram[1:] = x["gram"][1:] != x["gram"][:-1]
-        first = new_gram.copy()
-        first[1:] |= x["unit"][1:] != x["unit"][:-1]
-        kinds = np.add.reduceat(first, np.flatnonzero(new_gram), dtype=np.int64) if len(first) else np.zeros(0, int)
-        several = kinds[np.cumsum(new_gram) - 1] > 1
-        used = ~first | several
+        x = gathered(rows[~rows["late"]], _UNIT)
+        again = _again(x["gram"])
+        x, first = _by_age({name: values[again] for name, values in x.items()})
+        begins = runs(x["gram"])
+        kinds = np.add.reduceat(first, begins, dtype=np.int64) if len(first) else np.zeros(0, int)
+        used = ~first | np.repeat(kinds > 1, np.diff(np.append(begins, len(first))))
         x["open"] = first
-        return dealt(_homes(x["doc"][used], x["tie"][used], parts), {name: x[name][used] for name in _MARK})
+        late = gathered(rows[rows["late"]], {name: kind for name, kind in _MARK.items() if name != "open"})
+        late["open"] = np.zeros(len(late["doc"]), bool)
+        marks = {name: np.concatenate([x[name][used], late[name]]) for name in _MARK}
+        return dealt(_homes(marks["doc"], marks["tie"], parts), marks)
     return match
 
 
@@ -315,7 +332,7 @@ def _without_repeats(rows: DataFrame, length: int) -> DataFrame:
         raise ValueError(f"length must be from {2 * GRAM} to 250, not {length}")
     text_batches(rows.sparkSession)
     parts = text_parts(rows)
-    units = rows.mapInPandas(_units(length, parts), _packed_schema(_UNIT))
+    units = rows.mapInPandas(_units(length, parts), _packed_schema(_UNIT) + ", late boolean")
     marks = saved(units.groupBy("part").applyInPandas(_match(parts), _packed_schema(_MARK)), "repeat-marks")
     texts = rows.mapInPandas(_at_home(parts), "part int, doc long, tie long, text binary")
     kinds = {name: kind for name, kind in _MARK.items() if name != "open"}

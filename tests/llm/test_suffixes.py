@@ -3,9 +3,10 @@
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from covisit.llm import common
+from covisit.llm import common, suffixes
 from covisit.llm.overlap import link_documents
 from covisit.llm.suffixes import BlindTrie, remove_repeats, shorten_texts, sort_suffixes
 from tests.llm.helpers import documents, odd_rows, sentence
@@ -87,3 +88,15 @@ def test_more_and_smaller_parts_change_nothing(spark, monkeypatch):
         linked = sorted((r.doc_id or -1, r.n_shingles, r.component or -1) for r in link_documents(docs, "doc_id", "text").collect())
         found.append((removed, linked))
     assert found[0] == found[1]
+
+
+def test_copies_in_one_task_reach_their_anchors_once():
+    def sent(copies):
+        batch = pd.DataFrame({"doc": range(copies), "tie": 0, "text": [sentence(6, 200).encode()] * copies})
+        rows = pd.concat(suffixes._units(100, 4)(iter([batch])))
+        return [common.gathered(rows[rows["late"] == late], {"doc": np.int64})["doc"] for late in (False, True)]
+
+    one, none = sent(1)
+    first, late = sent(500)
+    assert len(none) == 0 and len(first) == len(one) and set(first) == {0}
+    assert len(late) == 499 * len(one) and set(late) == set(range(1, 500))
