@@ -145,16 +145,19 @@ def learn_languages(docs: DataFrame, key: str, text: str, lang: str, usable: Col
 
     The texts with the smallest hashes of their keys are taken, so the sample
     depends neither on the order of rows nor on how they are stored.  Null
-    texts and languages teach nothing.
+    texts and languages teach nothing, and of rows with equal keys and languages
+    one does.
     """
     rows = docs.where(usable & F.col(lang).isNotNull() & F.col(text).isNotNull())
-    draw = Window.partitionBy("lang").orderBy("draw", "key")
-    chosen = rows.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.xxhash64(key).alias("draw")).withColumn(
-        "n", F.row_number().over(draw)).where(F.col("n") <= LEARNED).select("key")
-    taken = rows.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).cast("binary").alias("text")).join(
-        F.broadcast(chosen), "key", "left_semi")  # at most LEARNED keys per language
+    keys = rows.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.xxhash64(key).alias("draw"))
+    # Hashes are spread evenly, so those below this share of their range hold about four times the keys wanted.
+    share = keys.groupBy("lang").agg((4 * LEARNED / F.approx_count_distinct("draw")).alias("share"))
+    near = keys.join(F.broadcast(share), "lang").where(F.col("draw") / 2.0 ** 64 + 0.5 <= F.col("share")).select("lang", "draw", "key").distinct()
+    chosen = near.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "key"))).where(F.col("n") <= LEARNED)
+    taken = rows.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).join(
+        F.broadcast(chosen), ["key", "lang"], "left_semi").groupBy("key", "lang").agg(F.min("text").cast("binary").alias("text"))  # at most LEARNED texts per language
     samples: dict[str, list[bytes]] = {}
-    for row in sorted(taken.collect(), key=lambda r: r.key):
+    for row in sorted(taken.collect(), key=lambda r: (r.lang, r.key)):
         samples.setdefault(row.lang, []).append(bytes(row.text))
     return LanguageModels(samples)
 
