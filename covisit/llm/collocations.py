@@ -55,8 +55,8 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 
 
 def _seed(group: str) -> np.uint64:
-    """Sets the words of each group apart."""
-    return np.uint64(xxhash.xxh3_64_intdigest(group.encode()))
+    """Sets the words of each group apart; hashed unlike words, as a word may be the name of a group."""
+    return np.uint64(xxhash.xxh3_64_intdigest(group.encode(), seed=1))
 
 
 def _joined(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:

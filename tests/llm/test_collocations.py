@@ -59,3 +59,10 @@ def test_tables_without_phrases(spark):
     docs = spark.createDataFrame([("en", None), ("en", ""), (None, ". , .")], "lang string, text string")
     assert collocations(docs, "lang", "text", 5, 1).count() == 0
     assert collocations(docs.limit(0), "lang", "text").count() == 0
+
+
+def test_words_that_are_also_names_of_groups(spark):
+    texts = {"es": "de es casa de es verde ", "de": "es de haus es de klein ", "en": "en de en es en ", None: "und es und de und "}
+    rows = [(lang, text * 4) for lang, text in texts.items()]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert sorted(tuple(r) for r in collocations(docs, "lang", "text", 5, 3).collect()) == sorted(plain(rows, 5, 3, 2000))
