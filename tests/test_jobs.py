@@ -1,16 +1,23 @@
 """Jobs started from arguments, profiles in buckets, and erasure of visitors."""
 
 import datetime as dt
+import re
 
 import pytest
 
+from covisit.operators.large_profiles import cosine_of_all
+from covisit.operators.late import without_replaced
+from covisit.operators.neighbors import mirror_pairs
 from covisit.operators.profiles import filter_profile_size
-from covisit.operators.similarity import item_pairs
+from covisit.operators.recommend import recommend_from_edges
+from covisit.operators.similarity import item_cosine, item_pairs
 from covisit.plans.erasure import VISITOR_COLUMNS, erase_visitors
 from covisit.plans.submit import day_exports, parse_arguments
 from covisit.sources.buckets import bucketed_by_user
 from covisit.sources.stores import export_csv
 from covisit.sources.tables import read_table
+from covisit.plans.reports import seed_average
+from covisit.session import TASK_ROWS, spread
 from tests.helpers import matrix_4x4
 
 PATHS = ["--source_uri=/in/{}", "--inter_uri=/p", "--neighbor_uri=/n"]
@@ -53,3 +60,29 @@ def test_only_rows_of_erased_visitors_go(spark, odd, tmp_path):
         gone = {r[0]: r[1] for r in before.where(before[column].isin(ids)).groupBy(column).count().collect()}
         assert {v: n for (v, source), n in receipt.items() if source == name} == gone
         assert left.exceptAll(before).isEmpty() and left.count() == before.count() - sum(gone.values())
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_are_not_exchanged(spark):
+    scores = matrix_4x4(spark)
+    for found in (item_cosine(scores), cosine_of_all(scores, block=2), seed_average(scores, 0.5, 3)):
+        assert not re.search(r"hashpartitioning\(item_a#\d+, item_b", _plan(found))
+
+
+def test_candidates_are_not_exchanged(spark):
+    scores = matrix_4x4(spark)
+    assert "Generate posexplode(arrays_zip" in _plan(recommend_from_edges(scores, mirror_pairs(item_cosine(scores)))).split("Exchange")[0]
+
+
+def test_parts_grow_with_the_rows_they_hold(spark):
+    assert spread(matrix_4x4(spark), 40 * TASK_ROWS, "user").rdd.getNumPartitions() == 40
+
+
+def test_lines_are_not_exchanged_to_drop_replaced_files(spark):
+    lines = spark.createDataFrame([("a.csv.gz", 1), ("a-retry.csv.gz", 1)], "file_name string, line_no long")
+    kept = without_replaced(lines)
+    assert [r.file_name for r in kept.collect()] == ["a-retry.csv.gz"]
+    assert "SortMergeJoin" not in _plan(kept)
