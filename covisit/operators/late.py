@@ -24,4 +24,5 @@ def replaced_files(exports: DataFrame) -> DataFrame:
 
 def without_replaced(exports: DataFrame) -> DataFrame:
     """The export lines that count once: a retry replaces the file of the same name without ``-retry``."""
-    return exports.join(replaced_files(exports), "file_name", "left_anti").select(exports.columns)
+    replaced = F.broadcast(replaced_files(exports))  # one row per retry, so the lines need no exchange
+    return exports.join(replaced, "file_name", "left_anti").select(exports.columns)

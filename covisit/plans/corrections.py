@@ -31,10 +31,10 @@ def correct_days(exports: DataFrame, store: ProfileStore, weights: Weights = DEF
     """
     days = [r.export_day for r in late_days(exports).collect()]  # one row per day
     lines = without_replaced(exports.where(F.col("export_day").isin(days)))
-    scores = materialize(ix.user_item_scores(lines, weights).select("user", "day", "item", "score"))
+    scores = ix.user_item_scores(lines, weights).select("user", "day", "item", "score")
     before = pf.explode_profiles(store.read().where(F.col("day").isin(days))).groupBy("user", "day", "item").agg(F.max("score").alias("stored_score"))
     compared = materialize(scores.join(before, ["user", "day", "item"], "left"))
-    store.write_days(ix.nest_profiles(scores))
+    store.write_days(ix.nest_profiles(compared))
     return compared
 
 
