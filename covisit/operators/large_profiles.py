@@ -19,24 +19,25 @@ from covisit.operators import similarity as sim
 BLOCK = 200
 
 
-def blocked_pairs(entries: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Every pair of items of every user with the score product; ``item_a`` < ``item_b``.
+def blocked_stripes(entries: DataFrame, block: int = BLOCK) -> DataFrame:
+    """The stripes (see ``sim.stripes``) of every user's profile, none longer than a block.
 
     ``entries`` has ``user``, ``item`` (once per user), ``score``, ``q`` and the user's ``n_items``.
+    Items stand in the order of a hash, and blocks are ranges of it.  So all
+    users pair two items the same way round, however many blocks they have.
     """
-    blocks = F.ceil(F.col("n_items") / block)
-    placed = entries.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("item"), "blocks"))
-    inside = sim.item_pairs(placed, ["user", "own"], carry=("q",)).drop("user", "own")
+    fields = ["at", "item", "score", "q"]
+    placed = (entries.withColumn("at", F.xxhash64("item").bitwiseAND((1 << 31) - 1)).withColumn("blocks", F.ceil(F.col("n_items") / block))
+              .withColumn("own", F.shiftright(F.col("at") * F.col("blocks"), 31)))
+    inside = sim.stripes(placed, ["user", "own"], fields)
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    spread = placed.where("blocks > 1").select("user", "item", "score", "q", "own", others).where("own != other")
-    entry, low = F.struct("item", "score", "q"), F.least("own", "other")
-    tiles = spread.groupBy("user", low.alias("low"), F.greatest("own", "other").alias("high")).agg(
-        F.collect_list(F.when(F.col("own") == low, entry)).alias("xs"), F.collect_list(F.when(F.col("own") != low, entry)).alias("ys"))
-    crossed = tiles.select("ys", F.explode("xs").alias("x")).select("x", F.explode("ys").alias("y")).select(
-        F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))  # structs are ordered by item
-    across = crossed.select(F.col("x.item").alias("item_a"), F.col("y.item").alias("item_b"), (F.col("x.score") * F.col("y.score")).alias("product"),
-                            F.col("x.q").alias("q_a"), F.col("y.q").alias("q_b"))
-    return inside.unionByName(across)
+    met = placed.where("blocks > 1").select("user", "own", F.struct(*fields).alias("entry"), others).where("own != other")
+    tiles = met.groupBy("user", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(
+        F.collect_list(F.when(F.col("own") < F.col("other"), F.col("entry"))).alias("xs"),
+        F.collect_list(F.when(F.col("own") > F.col("other"), F.col("entry"))).alias("ys")).where(F.size("ys") > 0)
+    across = tiles.select("ys", F.explode("xs").alias("x")).select(
+        *[F.col(f"x.{f}").alias(f"{f}_a") for f in fields], "ys")
+    return inside.unionByName(across).drop("at_a")
 
 
 def cosine_of_all(scores: DataFrame, min_items: int = 2, block: int = BLOCK) -> DataFrame:
@@ -46,6 +47,6 @@ def cosine_of_all(scores: DataFrame, min_items: int = 2, block: int = BLOCK) ->
     """
     kept = pf.filter_profile_size(scores, min_items, None)
     norms = sim.item_norms(kept).select("item", F.col("norm").alias("q"))
-    pairs = blocked_pairs(kept.join(norms, "item"), block)
-    return pairs.groupBy("item_a", "item_b", "q_a", "q_b").agg(F.sum("product").alias("dot")).select(
-        "item_a", "item_b", (F.col("dot") / (F.col("q_a") * F.col("q_b"))).alias("similarity"))
+    pairs = sim.dealt_pairs(blocked_stripes(kept.join(norms, "item"), block), sim.pair_count(pf.profile_sizes(kept)))
+    return pairs.groupBy("item_a", "item_b", "q_a", "q_b").agg(F.sum(F.col("score_a") * F.col("score_b")).alias("dot")).select(
+        F.least("item_a", "item_b").alias("item_a"), F.greatest("item_a", "item_b").alias("item_b"), (F.col("dot") / (F.col("q_a") * F.col("q_b"))).alias("similarity"))
