@@ -9,7 +9,7 @@ from covisit.operators import interactions as ix
 from covisit.operators.large_profiles import cosine_of_all
 from covisit.operators.similarity import item_cosine
 from covisit.plans.similarity import cosine_from_scores
-from covisit.plans.window_similarity import SlidingSimilarity
+from covisit.plans.window_similarity import SlidingSimilarity, pair_changes
 from covisit.sources import schemas
 from tests.helpers import entries
 
@@ -49,6 +49,14 @@ def test_each_run_equals_a_matrix_computed_afresh(spark, tmp_path, monkeypatch):
     assert pairs > 40 and matrix.similarities(run).count() == 0
 
 
+def test_only_pairs_of_changed_items_are_made(spark):
+    rows = [("u", f"i{k}", 2.0, 5.0 if k == 4 else 2.0) for k in range(9)] + [("comes", "a", None, 1.0), ("comes", "b", 3.0, 3.0)]
+    rows += [("stays", "a", 1.0, 1.0), ("stays", "b", 1.0, 1.0)]
+    found = {(r.item_a, r.item_b): (r.dot, r.users) for r in pair_changes(spark.createDataFrame(rows, "user string, item string, old double, new double"), 2, 10).collect()}
+    changed = {tuple(sorted(("i4", f"i{k}"))): (6.0, 0) for k in range(9)} | {("i4", "i4"): (21.0, 0)}
+    assert found == changed | {("a", "a"): (1.0, 1), ("a", "b"): (3.0, 1), ("b", "b"): (9.0, 1)}
+
+
 def test_large_profiles_in_blocks_equal_whole_ones(spark):
     rng = random.Random(2)
     rows = [("reseller", f"i{i:03}", float(rng.randint(1, 9))) for i in range(150)] + [("one", "i001", 5.0)]
