@@ -9,9 +9,11 @@ far fewer sets share than either alone.
 Documents with equal sets are one *class* and are compared once.  The classes
 of an index entry, cut where sizes differ too much for a link, are gathered
 under the smallest of them, their *leader*.  What one leader gathers is dealt
-into tiles of bounded size, such that any two members meet in one.  A tile
-compares whole sets and returns only the links that its components need.
-So no link between components is lost, and no step makes a row for each pair.
+into tiles of bounded size, such that any two members meet in one.  There short
+*sketches* of the sets show which of them cannot be linked.  The others are
+compared as whole sets, and return only the links that their components need.
+So texts are moved only where a link is likely, no link between components is
+lost, and no step makes a row for each pair.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ HELD = 1_000_000
 #: Sets in half a tile.  Beyond 1,800 sets under one leader, tiles grow with the root of their number,
 #: as each set is sent to as many tiles as there are halves.
 TILE = 128
+#: Bits that mark the documents whose texts are compared, for each of them and at most; every task holds them.
+MARKS, MOST_MARKS = 16, 1 << 28
 
 _FACTORS = mixed(np.arange(11, 11 + WORDS, dtype=np.uint64)) | np.uint64(1)
 
@@ -58,6 +62,17 @@ def _set_class(found: np.ndarray) -> int:
     return int(np.sum(mixed(found + np.uint64(1)), dtype=np.uint64).view(np.int64)) if len(found) else 0
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """Bits that tell for each remainder of the hashes whether an odd number has it; at least as many as hashes.
+
+    Two sets differ in at least as many elements as their sketches do in bits.
+    """
+    if not len(found):
+        return b""
+    bits = max(64, 1 << (len(found) - 1).bit_length())
+    return np.packbits((np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
 def _short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
@@ -79,11 +94,12 @@ def index_entries(found: np.ndarray, frequent: np.ndarray, often: np.ndarray, pe
     if len(single) > spare or not common.any():
         return single
     # Of n elements in the union at most (100 - percent) % differ, and each breaks one neighbourhood
-    # besides its own, so this many pairs of neighbours are shared.
+    # besides its own.  If no rare element is shared, all of them are among those that differ, and break none.
+    # So this many pairs of neighbours are shared.
     rest, count = found[common], often[at[common]]
     pairs = mixed(rest[:-1] * _FACTORS[0] + rest[1:] * _FACTORS[1])
     pairs = pairs[np.lexsort((pairs, np.minimum(count[:-1], count[1:])))]  # the rarest first
-    shared = max(1, -(-len(found) * (2 * percent - 100) // 100) - 1)
+    shared = max(1, -(-len(found) * (2 * percent - 100) // 100) - 1 + len(single))
     return np.concatenate([single, pairs[:max(0, len(pairs) - shared + 1)]])
 
 
@@ -141,10 +157,11 @@ def most_frequent(counts: DataFrame, most: int = FREQUENT) -> DataFrame:
 
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The size and class of every row's set."""
+    """The size, class and sketch of every row's set."""
     for batch in batches:
         sets = [shingles(text) for text in batch["text"]]
-        yield pd.DataFrame({"doc": batch["doc"], "tie": batch["tie"], "size": [len(x) for x in sets], "class": [_set_class(x) for x in sets]})
+        yield pd.DataFrame({"doc": batch["doc"], "tie": batch["tie"], "size": [len(x) for x in sets], "class": [_set_class(x) for x in sets],
+                            "sketch": [sketch(x) for x in sets]})
 
 
 def _index(sent, parts: int, percent: int):
@@ -211,6 +228,75 @@ def _tiles(members: DataFrame) -> DataFrame:
     return spread.select(F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "class")
 
 
+def _folded(sketches: np.ndarray, width: int) -> np.ndarray:
+    """Sketches (rows of bytes) of the same sets with ``width`` bytes, the same number or half as many."""
+    return sketches if sketches.shape[-1] == width else sketches[..., :width] ^ sketches[..., width:]
+
+
+def likely_groups(sizes: np.ndarray, sketches: list[bytes], percent: int = PERCENT) -> np.ndarray:
+    """A group number for every set: sets of different groups are not linked, as their sketches differ too much."""
+    width, group = np.array([len(x) for x in sketches]), np.full(len(sketches), -1)
+    alike = {w: (at := np.flatnonzero(width == w), np.frombuffer(b"".join(sketches[i] for i in at), np.uint8).reshape(-1, w)) for w in np.unique(width).tolist()}
+    for first in range(len(sketches)):
+        if group[first] >= 0:
+            continue
+        group[first], queue = first, [first]
+        while queue:
+            one = queue.pop()
+            own = np.frombuffer(sketches[one], np.uint8)
+            for w in (len(own) // 2, len(own), len(own) * 2):  # linked sets have sizes within a factor of 4/3
+                if w not in alike:
+                    continue
+                at, others = alike[w]
+                left = group[at] < 0
+                if not left.any():
+                    continue
+                at, least = at[left], min(w, len(own))
+                differ = np.bitwise_count(_folded(others[left], least) ^ _folded(own, least)).sum(axis=1, dtype=np.int64)
+                near = at[(100 + percent) * differ <= (100 - percent) * (sizes[one] + sizes[at])]
+                group[near] = first
+                queue += near.tolist()
+    return group
+
+
+def _likely(percent: int):
+    """A batch function over rows sorted by tile: the sets that may have links there, under tiles named by the sets in them."""
+    names = ["tile", "class", "doc", "tie"]
+
+    def likely_in(rows: pd.DataFrame) -> pd.DataFrame:
+        group = likely_groups(rows["size"].to_numpy(), rows["sketch"].tolist(), percent)
+        several = np.bincount(group, minlength=len(group))[group] > 1
+        kind = mixed(rows["class"].to_numpy().view(np.uint64))
+        total = np.zeros(len(group), np.uint64)
+        np.add.at(total, group, kind)
+        return rows.assign(tile=mixed(total[group]).view(np.int64))[several][names]
+
+    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            if not len(rows):
+                continue
+            begins = runs(rows["tile"].to_numpy())
+            found = [likely_in(rows.iloc[a:b]) for a, b in zip(begins, begins[1:])]
+            rest = rows.iloc[begins[-1]:]
+            if found:
+                yield pd.concat(found)
+        if rest is not None:
+            yield likely_in(rest)
+    return likely
+
+
+def _marked_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``doc`` and ``tie`` are not in ``wanted``, so that their texts stay where they are."""
+    bits = min(MOST_MARKS, max(1 << 15, 1 << (MARKS * wanted.count()).bit_length()))
+    at = F.pmod(F.xxhash64("doc", "tie"), F.lit(bits))
+    place, bit = F.shiftright(at, 15), at.bitwiseAND((1 << 15) - 1)
+    marks = wanted.groupBy(place.alias("place")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    return rows.withColumn("place", place).join(F.broadcast(marks), "place").where(F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1).select(rows.columns)
+
+
 def spanning_links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
     """Positions of linked sets: enough links to join each component of the given sets, and no more."""
     _, element = np.unique(np.concatenate(sets), return_inverse=True)
@@ -267,7 +353,7 @@ def _linked(rows: DataFrame, percent: int) -> DataFrame:
     spark = rows.sparkSession
     text_batches(spark)
     parts = text_parts(rows)
-    described = saved(rows.mapInPandas(_describe, "doc long, tie long, size long, class long"), "shingle-sets")
+    described = saved(rows.mapInPandas(_describe, "doc long, tie long, size long, class long, sketch binary"), "shingle-sets")
     counts = saved(rows.mapInPandas(_count(parts), "part int, steps binary").groupBy("part").applyInPandas(
         _repeated, "short long, n long"), "shingle-counts")
     often = most_frequent(counts).toArrow().sort_by("short")
@@ -275,10 +361,13 @@ def _linked(rows: DataFrame, percent: int) -> DataFrame:
     members = saved(rows.mapInPandas(_index(sent, parts, percent), "part int, entry binary, class binary, size binary")
                     .groupBy("part").applyInPandas(_members(parts, percent), "part int, leader binary, class binary")
                     .groupBy("part").applyInPandas(_once, "leader long, class long"), "index-members")
-    first = saved(described.where("size > 0").groupBy("class").agg(F.min(F.struct("doc", "tie")).alias("first")), "set-classes")
-    wanted = saved(_tiles(members).join(first, "class").select("tile", "class", "first.doc", "first.tie"), "tiles")
+    first = saved(described.where("size > 0").groupBy("class").agg(F.min(F.struct("doc", "tie", "size", "sketch")).alias("x")).select(
+        "class", F.struct("x.doc", "x.tie").alias("first"), "x.size", "x.sketch"), "set-classes")
+    tiles = _tiles(members).join(first, "class").select("tile", "class", "first.doc", "first.tie", "size", "sketch")
+    wanted = saved(tiles.repartition("tile").sortWithinPartitions("tile").mapInPandas(
+        _likely(percent), "tile long, class long, doc long, tie long").distinct(), "tiles")
     # A repeated row is one class with itself, so it may stand in a tile twice without harm.
-    links = saved(rows.join(wanted, ["doc", "tie"]).select("tile", "class", "text").repartition(parts, "tile")
+    links = saved(_marked_rows(rows, wanted).join(wanted, ["doc", "tie"]).select("tile", "class", "text").repartition(parts, "tile")
                   .sortWithinPartitions("tile").mapInPandas(_compare(percent), "a long, b long"), "links")
     grouped = connected_components(links)
     placed = saved(first.join(grouped, first["class"] == grouped["node"], "left").select(

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from covisit.llm.components import connected_components
-from covisit.llm.overlap import _from_steps, _steps, _tiles, keep_one_of_each, link_documents, most_frequent, shingles, spanning_links
+from covisit.llm.overlap import (_from_steps, _marked_rows, _steps, _tiles, index_entries, keep_one_of_each, likely_groups, link_documents, most_frequent,
+                                 shingles, sketch, spanning_links)
 from tests.llm.helpers import documents, odd_rows, sentence
 
 
@@ -99,3 +100,50 @@ def test_most_frequent_keeps_the_largest_counts_within_its_bound(spark):
     assert sorted(r.n for r in most_frequent(counts, 5).collect()) == [9, 40, 41, 1000]
     assert most_frequent(counts, 8).count() == 8
     assert most_frequent(counts.limit(0), 8).count() == 0
+
+
+def similar_sets(rng, n, change):
+    """Two made-up sets of hashes that differ in about ``change`` of their elements."""
+    every = np.unique(rng.integers(0, 1 << 63, 2 * n).astype(np.uint64))
+    own = rng.random(len(every))
+    return every[own < 1 - change / 2], every[own > change / 2]
+
+
+@pytest.mark.parametrize("rare", [0, 0.1, 0.2, 0.9])
+def test_linked_sets_share_an_index_entry(rare):
+    rng = np.random.default_rng(5)
+    linked = 0
+    for n in [3, 8, 20, 60, 200] * 40:
+        a, b = similar_sets(rng, n, rng.choice([0.05, 0.2, 0.25]))
+        both = np.union1d(a, b)
+        frequent = np.unique((both[rng.random(len(both)) >= rare] >> np.uint64(32)).astype(np.uint32))
+        often = rng.integers(5, 50, len(frequent))
+        shared = len(np.intersect1d(a, b))
+        if 100 * shared >= 75 * len(both):
+            linked += 1
+            assert len(np.intersect1d(index_entries(a, frequent, often), index_entries(b, frequent, often)))
+    assert linked > 50
+
+
+def test_rare_shingles_save_index_entries():
+    found = np.sort(np.random.default_rng(6).integers(0, 1 << 63, 400).astype(np.uint64))
+    frequent = np.sort((found[80:] >> np.uint64(32)).astype(np.uint32))  # 80 rare ones, where a linked set may lack 100
+    assert len(index_entries(found, frequent, np.full(len(frequent), 9))) <= 400 // 2 + 2
+
+
+def test_sketches_part_only_sets_without_links():
+    rng = np.random.default_rng(7)
+    sets = [x for n in [2, 30, 33, 64, 400] for change in [0.1, 0.25, 0.4, 1.5] for x in similar_sets(rng, n, change) if len(x)]
+    group = likely_groups(np.array([len(x) for x in sets]), [sketch(x) for x in sets])
+    for i, j in spanning_links(sets):
+        assert group[i] == group[j]
+    assert len(np.unique(group)) > len(sets) // 3
+
+
+def test_marks_keep_wanted_rows_and_drop_most_others(spark):
+    rows = spark.range(20_000).selectExpr("id as doc", "0L as tie", "'x' as text")
+    wanted = rows.where("doc % 100 = 7").select("doc", "tie")
+    kept = _marked_rows(rows, wanted)
+    assert kept.columns == rows.columns and kept.count() < 2_500
+    assert kept.join(wanted, ["doc", "tie"]).count() == 200
+    assert _marked_rows(rows, wanted.limit(0)).count() == 0
