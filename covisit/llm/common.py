@@ -16,6 +16,8 @@ from covisit.sources.tables import table_path
 
 #: Rows per Arrow batch for texts; the default of 10,000 would hold 10,000 whole documents in memory.
 TEXT_ROWS = 500
+#: Bytes per Arrow batch, about: rows that hold a whole part each would otherwise be copied together.
+BATCH_BYTES = 4 << 20
 #: Bytes of text whose tokens or passages one part of a packed exchange holds, about.
 PART_BYTES = 32 << 20
 #: Stands for a null key.
@@ -32,16 +34,20 @@ def text_batches(spark: SparkSession) -> None:
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if int(spark.conf.get(name)) > TEXT_ROWS or int(spark.conf.get(name)) <= 0:
         spark.conf.set(name, TEXT_ROWS)
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, BATCH_BYTES)
 
 
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder on shared storage and read it back.
 
     Several steps then read the rows without computing them again, and a lost
-    executor costs only the reads of its own tasks.
+    executor costs only the reads of its own tasks.  Zstandard works on small
+    buffers, where Snappy keeps one outside the heap for each large value.
     """
     path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
