@@ -101,3 +101,11 @@ def test_only_a_missing_path_counts_as_empty(spark):
     assert read_if_present(spark, root + "/rows", schema).count() == 3
     with pytest.raises(AnalysisException):
         read_if_present(spark, root + "/rows", T.StructType(schema.fields * 2)).count()
+
+
+def test_tasks_write_the_lists_that_they_hold(spark, tmp_path):
+    lists = spark.range(30, numPartitions=3).selectExpr(
+        "cast(id as string) as item", "array(struct('x' as item, 0.5D as similarity)) as similarity_items")
+    stores.write_neighbor_matrix(lists, str(tmp_path / "matrix"))
+    assert len(list((tmp_path / "matrix").glob("*.parquet"))) == 3  # one exchange more would merge them
+    assert stores.read_neighbor_matrix(spark, str(tmp_path / "matrix")).count() == 30
