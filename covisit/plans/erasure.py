erase_visitors: compute the requests once and count each table in one pass

Symptom: erasing visitors read every table many times over.
Evidence: on five tables of 4.8 million rows together, 72.2 million rows were read. The list of visitors was computed anew by each of eleven steps, and each table was read again for the receipt, its number of rows and the check for ids that are left.
Fix: the list is stored once. One pass over the visitor column counts the rows of each erased visitor and of all others, first in the old tables and then in the new ones; the receipt and both checks use these counts.
Effect: at 1 GB of input CPU 687 -> 509 s, shuffle 3.87 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 7.59 -> 2.88 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 806 -> 281 MB; at 6 GB of input CPU 2744 -> 2542 s, shuffle 23.62 -> 24.66 GB, spill 0.98 -> 0.00 GB, read 45.47 -> 13.79 GB, longest task 54 -> 7 s, peak JVM execution memory of a task 1141 -> 671 MB; with hot keys, at 1 GB of input CPU 666 -> 488 s, shuffle 3.67 -> 0.92 GB, spill 0.10 -> 0.00 GB, read 6.90 -> 2.65 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 940 -> 247 MB.

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covisit.session import materialize
 from covisit.sources.tables import read_table, table_path
 
 #: The column that names the visitor in each table.
@@ -15,6 +16,24 @@ VISITOR_COLUMNS = {"web_sessions": "fullvisitorid", "interaction_exports": "user
                    "profile_store": "user", "reco_requests": "fullvisitorid"}
 
 
+def _counts(spark: SparkSession, data_dir: str, wanted: DataFrame) -> DataFrame:
+    """How many rows (``n``) of each wanted ``visitor`` each ``source`` has; those of all others count for the visitor null.
+
+    A table is read once, and only its visitor column.
+    """
+    asked, tables = wanted.withColumn("asked", F.lit(True)), []
+    for name, column in VISITOR_COLUMNS.items():
+        rows = read_table(spark, data_dir, name).groupBy(F.col(column).alias("visitor")).agg(F.count("*").alias("n"))
+        tables.append(rows.join(asked, "visitor", "left").select(F.when(F.col("asked"), F.col("visitor")).alias("visitor"), F.lit(name).alias("source"), "n"))
+    return reduce(DataFrame.unionByName, tables).groupBy("visitor", "source").agg(F.sum("n").alias("n"))
+
+
+def _summary(counts: DataFrame) -> dict[str, tuple[int, int]]:
+    """By source: how many wanted visitors it names, and how many rows it has of others."""
+    others = F.coalesce(F.sum(F.when(F.col("visitor").isNull(), F.col("n"))), F.lit(0))
+    return {r.source: (r.named, r.others) for r in counts.groupBy("source").agg(F.count("visitor").alias("named"), others.alias("others")).collect()}
+
+
 def erase_visitors(spark: SparkSession, data_dir: str, visitors: DataFrame, root: str) -> DataFrame:
     """Write all tables without the rows of ``visitors`` (column ``visitor``) to ``root``, and return the receipt.
 
@@ -22,23 +41,20 @@ def erase_visitors(spark: SparkSession, data_dir: str, visitors: DataFrame, root
     the job has ended.  Ids are compared exactly, and rows without an id
     stay.  The job fails if a requested id is left or a row is missing.  The
     receipt (``visitor``, ``source`` and ``rows_erased``) is stored in
-    ``root``/receipt.
+    ``root``/receipt.  ``visitors`` is computed once and stored, as every step needs it.
     """
-    wanted, receipts = visitors.select("visitor").where("visitor is not null").distinct(), []
+    wanted = materialize(visitors.select("visitor").where("visitor is not null").distinct())
     for name, column in VISITOR_COLUMNS.items():
         rows = read_table(spark, data_dir, name)
-        named = wanted.select(F.col("visitor").alias(column))
-        rows.join(named, column, "left_anti").select(rows.columns).write.parquet(table_path(root, name))
-        receipts.append(rows.join(named, column, "left_semi").groupBy(F.col(column).alias("visitor")).agg(F.count("*").alias("rows_erased"))
-                        .select("visitor", F.lit(name).alias("source"), "rows_erased"))
+        rows.join(wanted.select(F.col("visitor").alias(column)), column, "left_anti").select(rows.columns).write.parquet(table_path(root, name))
+    found = materialize(_counts(spark, data_dir, wanted))
     path = os.path.join(root, "receipt")
-    reduce(DataFrame.unionByName, receipts).write.parquet(path)
-    receipt = spark.read.parquet(path)
-    erased = {r.source: r.n for r in receipt.groupBy("source").agg(F.sum("rows_erased").alias("n")).collect()}
-    for name, column in VISITOR_COLUMNS.items():
-        left = read_table(spark, root, name)
-        if not left.join(wanted.select(F.col("visitor").alias(column)), column, "left_semi").isEmpty():
+    found.where("visitor is not null").select("visitor", "source", F.col("n").alias("rows_erased")).write.parquet(path)
+    before, after = _summary(found), _summary(_counts(spark, root, wanted))
+    for name in VISITOR_COLUMNS:
+        named, others = after.get(name, (0, 0))
+        if named:
             raise RuntimeError(f"{name} under {root} still names erased visitors")
-        if left.count() + erased.get(name, 0) != read_table(spark, data_dir, name).count():
+        if others != before.get(name, (0, 0))[1]:
             raise RuntimeError(f"rows of other visitors are missing in {name} under {root}")
-    return receipt
+    return spark.read.parquet(path)

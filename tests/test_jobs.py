@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from covisit.operators.large_profiles import cosine_of_all
 from covisit.operators.late import without_replaced
@@ -13,9 +14,10 @@ from covisit.operators.recommend import recommend_from_edges
 from covisit.operators.similarity import item_cosine, item_pairs
 from covisit.plans.erasure import VISITOR_COLUMNS, erase_visitors
 from covisit.plans.submit import day_exports, parse_arguments
+from covisit.sources import schemas
 from covisit.sources.buckets import bucketed_by_user
 from covisit.sources.stores import export_csv
-from covisit.sources.tables import read_table
+from covisit.sources.tables import read_table, table_path
 from covisit.plans.reports import seed_average
 from covisit.session import TASK_ROWS, spread
 from tests.helpers import matrix_4x4
@@ -62,6 +64,33 @@ def test_only_rows_of_erased_visitors_go(spark, odd, tmp_path):
         assert left.exceptAll(before).isEmpty() and left.count() == before.count() - sum(gone.values())
 
 
+def test_requests_for_erasure_are_computed_once(spark, odd, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(visitor):
+        computed.add(1)
+        return visitor
+
+    asked = spark.createDataFrame([("u1",), ("u2",), (None,)], "visitor string")
+    visitors = asked.select(F.udf(seen, "string").asNondeterministic()("visitor").alias("visitor"))
+    erase_visitors(spark, odd, visitors, str(tmp_path))
+    assert computed.value == 3
+
+
+def test_rows_without_a_visitor_stay_and_repeated_rows_go(spark, tmp_path):
+    source, root = str(tmp_path / "source"), str(tmp_path / "root")
+    for name, column in VISITOR_COLUMNS.items():
+        ids = spark.createDataFrame([("a",), ("a",), ("a ",), ("",), (None,), (None,)], f"`{column}` string")
+        others = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TABLES[name] if f.name != column]
+        ids.select(column, *others).write.parquet(table_path(source, name))
+    visitors = spark.createDataFrame([("a",), ("a",), (None,)], "visitor string")
+    receipt = erase_visitors(spark, source, visitors, root).collect()
+    assert sorted(tuple(r) for r in receipt) == sorted(("a", name, 2) for name in VISITOR_COLUMNS)
+    for name, column in VISITOR_COLUMNS.items():
+        left = [r[0] for r in read_table(spark, root, name).select(column).collect()]
+        assert sorted(left, key=str) == ["", None, None, "a "]
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
