@@ -2,8 +2,11 @@
 
 import pytest
 
+from covisit.operators.similarity import item_cosine
 from covisit.plans import exports, extract, recommend, refresh, serving, similarity, training
 from covisit.plans.reports import similarity_accuracy
+from covisit.sources.stores import ProfileStore
+from covisit.sources.tables import read_table
 
 NO_PYTHON = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 NO_CROSS = ["CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -52,3 +55,18 @@ def test_sampling_count_is_a_scalar_subquery(spark, sf0001):
 def test_training_rejects_unknown_algorithm(spark, sf0001):
     with pytest.raises(ValueError):
         training.similarities(refresh.explode_profiles(spark, sf0001), "als")
+
+
+@pytest.mark.parametrize("algorithm", training.ALGORITHMS)
+def test_training_filters_profiles_once(spark, sf0001, tmp_path, monkeypatch, algorithm):
+    compared = []
+
+    def cosine(entries, **options):
+        compared.append((entries, entries.storageLevel.useDisk))
+        return item_cosine(entries, **options)
+
+    monkeypatch.setattr(training.sim, "item_cosine", cosine)
+    store = ProfileStore(spark, str(tmp_path / "store"), base=read_table(spark, sf0001, "profile_store"))
+    edges = training.train(spark, read_table(spark, sf0001, "interaction_exports"), store, str(tmp_path / "matrix"), algorithm)
+    [(entries, held)] = compared
+    assert held and not entries.storageLevel.useDisk and not edges.isEmpty()

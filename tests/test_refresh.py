@@ -2,6 +2,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from covisit.operators import interactions as ix
 from covisit.plans.refresh import plan_refresh, refresh_daily_profiles, refresh_profiles
@@ -85,3 +86,17 @@ def test_a_second_run_keeps_written_days_and_reports(spark, sf0001, tmp_path):
     built = spark.read.parquet(str(tmp_path / "report")).where("status = 'built'").count()
     assert built > 0 and refresh_daily_profiles(spark, sf0001, str(tmp_path)).count() == first
     assert spark.read.parquet(str(tmp_path / "report")).where("status = 'built'").count() == 0
+
+
+def test_export_lines_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(user):
+        read.add(1)
+        return user
+
+    exports = _exports(spark)
+    counted = exports.withColumn("user", F.udf(seen, "string").asNondeterministic()("user"))
+    result = refresh_profiles(spark, counted, _store(spark), AS_OF, 3, 1)
+    assert [r[2] for r in result.report] == [0, 4, 7]
+    assert read.value == exports.count()
